@@ -235,7 +235,13 @@ SELECT entity_id, quarter, geo, geo_ordinal, plan_revenue, actual_revenue, varia
 FROM raw"""
 
 
-REVENUE_BRIDGE_SQL = _revenue_bridge_sql()
+_REVENUE_BRIDGE_BY_GEO_SQL = _revenue_bridge_sql()
+
+REVENUE_BRIDGE_SQL = f"""
+SELECT entity_id, quarter, geo, plan_revenue, actual_revenue, variance, volume_effect,
+       price_effect, fx_effect
+FROM ({_REVENUE_BRIDGE_BY_GEO_SQL}) b
+"""
 
 REVENUE_BRIDGE_TOTALS_SQL = f"""
 SELECT entity_id, quarter, sum(plan_revenue) AS plan_revenue,
@@ -301,7 +307,7 @@ SELECT entity_id, quarter,
        max(variance) AS best_variance,
        first(geo ORDER BY variance, geo_ordinal) AS worst_geo,
        min(variance) AS worst_variance
-FROM ({REVENUE_BRIDGE_SQL}) b WHERE variance IS NOT NULL GROUP BY entity_id, quarter
+FROM ({_REVENUE_BRIDGE_BY_GEO_SQL}) b WHERE variance IS NOT NULL GROUP BY entity_id, quarter
 """
 
 PERIOD_EVENT_NOTES_SQL = """

@@ -415,7 +415,11 @@ WITH {_SCENARIO_KEYS_SQL},
 g AS (SELECT DISTINCT * FROM monthly_tracks)
 SELECT g.entity_id,
        CAST(year(g.date) * 10000 + month(g.date) * 100 + day(g.date) AS INT) AS date_key,
-       k.scenario_key, g.*
+       k.scenario_key, cash, accounts_receivable, ppe_net, other_assets, total_assets,
+       accounts_payable, deferred_revenue, total_liabilities, retained_earnings,
+       paid_in_capital, total_equity, balance_check, cfo, cfi, cff, net_change_in_cash,
+       depreciation, sbc, capex, total_mau_m, cloud_customers, cloud_arpu_annual, device_units,
+       marketing_spend, gross_logo_adds, churn_rate, compute_units, infra_unit_cost
 FROM g JOIN scenario_keys k ON k.label = g.scenario
 """
 

@@ -102,3 +102,11 @@ def row_counts(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
             F.lit(name).alias("table_name"), "row_count")
         out = one if out is None else out.unionByName(one)
     return out
+
+
+def write_report(spark: SparkSession, name: str, df: DataFrame) -> str:
+    """Overwrite a side report table under the shared work folder; return its path."""
+    from ledgerline.sources.tables import work_dir
+    path = work_dir(spark, "reports", name)
+    df.write.mode("overwrite").parquet(path)
+    return path
