@@ -254,6 +254,19 @@ def model_predictions(series: DataFrame, h: int = 6, models=MODEL_FAMILIES,
             .applyInPandas(_model_rows(tuple(models), h, backtest), PREDICTION_SCHEMA))
 
 
+def materialized_predictions(series: DataFrame, h: int = 6, models=MODEL_FAMILIES
+                             ) -> DataFrame:
+    """Model predictions computed once and checkpointed to the shared folder.
+
+    Scoring, blending and the bands all read the predictions; the
+    checkpoint keeps the fits from running once per reader and cuts the
+    lineage, so a lost executor does not refit every series.
+    """
+    from ledgerline.sources.tables import work_dir
+    work_dir(series.sparkSession)
+    return model_predictions(series, h, models).checkpoint()
+
+
 def single_model_forecast(series: DataFrame, model: str, h: int = 6) -> DataFrame:
     """Refit forecasts of one model family with 'YYYY-MM' periods, failures dropped."""
     p = model_predictions(series, h, (model,), backtest=False)
