@@ -250,7 +250,13 @@ def model_predictions(series: DataFrame, h: int = 6, models=MODEL_FAMILIES,
     that model and phase, so failures can be reported.
     """
     cols = ["entity_id", "date", "y", "mi"] + [c for c in DRIVER_COLUMNS if c in series.columns]
-    return (series.select(*cols).groupBy("entity_id")
+    # Series are tiny in bytes but costly to fit, so the partition count is
+    # pinned to the cluster's parallelism: adaptive coalescing would
+    # otherwise pack every series into one task.
+    spark = series.sparkSession
+    n = max(spark.sparkContext.defaultParallelism * 2,
+            int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return (series.select(*cols).repartition(n, "entity_id").groupBy("entity_id")
             .applyInPandas(_model_rows(tuple(models), h, backtest), PREDICTION_SCHEMA))
 
 

@@ -59,8 +59,14 @@ def distinct_gold(gold: DataFrame) -> DataFrame:
     de-duplication, quarter aggregates and per-track windows downstream
     reuse one exchange. A track holds at most its horizon of months, so
     the track key cannot concentrate a large share of rows in one task.
+
+    The short label columns join the de-duplication key (copies agree on
+    them too), so for the usual numeric projections every carried column
+    is fixed-width and the de-duplication runs as a hash aggregate rather
+    than a sort of each partition.
     """
-    return gold.repartition(*TRACK_KEY).dropDuplicates(list(GOLD_KEY))
+    labels = [c for c in ("quarter", "mode") if c in gold.columns]
+    return gold.repartition(*TRACK_KEY).dropDuplicates(list(GOLD_KEY) + labels)
 
 
 def work_dir(spark: SparkSession, *parts: str) -> str:
