@@ -111,49 +111,54 @@ def trend_seasonal(t: np.ndarray, month: np.ndarray, y: np.ndarray, h: int,
 
 
 class _Tree:
-    """A regression tree of bounded depth fitted to gradients by exact greedy splits."""
+    """A regression tree of bounded depth fitted to gradients by exact greedy splits.
+
+    Rows are kept in a per-feature order computed once per model; a node is
+    a row mask, so no node sorts again.
+    """
 
     def __init__(self, depth: int):
         self.depth = depth
-        self.nodes: list = []
-
-    def fit(self, X: np.ndarray, g: np.ndarray, features: np.ndarray) -> "_Tree":
-        self.nodes = []
-        self._grow(X, g, np.arange(g.size), features, 0)
-        leaf = [n[0] == "leaf" for n in self.nodes]
-        self._leaf = np.asarray(leaf)
-        self._value = np.asarray([n[1] if n[0] == "leaf" else 0.0 for n in self.nodes])
-        self._feat = np.asarray([0 if n[0] == "leaf" else n[1] for n in self.nodes])
-        self._thr = np.asarray([0.0 if n[0] == "leaf" else n[2] for n in self.nodes])
-        self._left = np.asarray([0 if n[0] == "leaf" else n[3] for n in self.nodes])
-        self._right = np.asarray([0 if n[0] == "leaf" else n[4] for n in self.nodes])
+
+    def fit(self, X: np.ndarray, g: np.ndarray, mask: np.ndarray, features: np.ndarray,
+            order: np.ndarray) -> "_Tree":
+        self._nodes: list = []
+        self._grow(X, g, mask, features, order[:, features], 0)
+        n = self._nodes
+        self._leaf = np.asarray([x[0] == "leaf" for x in n])
+        self._value = np.asarray([x[1] if x[0] == "leaf" else 0.0 for x in n])
+        self._feat = np.asarray([0 if x[0] == "leaf" else x[1] for x in n])
+        self._thr = np.asarray([0.0 if x[0] == "leaf" else x[2] for x in n])
+        self._left = np.asarray([0 if x[0] == "leaf" else x[3] for x in n])
+        self._right = np.asarray([0 if x[0] == "leaf" else x[4] for x in n])
         return self
 
-    def _grow(self, X, g, idx, features, d) -> int:
-        node = len(self.nodes)
-        self.nodes.append(None)
-        gi = g[idx]
-        cnt, total = idx.size, gi.sum()
+    def _grow(self, X, g, mask, features, order, d) -> int:
+        node = len(self._nodes)
+        self._nodes.append(None)
+        cnt = int(mask.sum())
+        total = float(g[mask].sum())
         if d >= self.depth or cnt < 2:
-            self.nodes[node] = ("leaf", float(gi.mean()))
+            self._nodes[node] = ("leaf", total / max(cnt, 1))
             return node
-        # Score every split of every candidate feature at once.
-        Xs = X[np.ix_(idx, features)]
-        order = np.argsort(Xs, axis=0, kind="mergesort")
-        xs = np.take_along_axis(Xs, order, axis=0)
-        csum = np.cumsum(gi[order], axis=0)[:-1]
+        # Rows of this node in each feature's order, scored for every split.
+        inside = mask[order]
+        rows = order.T[inside.T].reshape(order.shape[1], cnt).T
+        xs = X[rows, features[None, :]]
+        csum = np.cumsum(g[rows], axis=0)[:-1]
         left_n = np.arange(1, cnt)[:, None]
         gain = csum ** 2 / left_n + (total - csum) ** 2 / (cnt - left_n)
         gain[xs[1:] <= xs[:-1]] = -np.inf
         i, j = np.unravel_index(int(np.argmax(gain)), gain.shape)
         if not np.isfinite(gain[i, j]) or gain[i, j] <= total ** 2 / cnt + 1e-12:
-            self.nodes[node] = ("leaf", float(gi.mean()))
+            self._nodes[node] = ("leaf", total / cnt)
             return node
+        f = int(features[j])
         thr = (xs[i, j] + xs[i + 1, j]) / 2.0
-        rows = idx[order[:, j]]
-        left = self._grow(X, g, rows[:i + 1], features, d + 1)
-        right = self._grow(X, g, rows[i + 1:], features, d + 1)
-        self.nodes[node] = ("split", int(features[j]), thr, left, right)
+        goes_left = X[:, f] <= thr
+        left = self._grow(X, g, mask & goes_left, features, order, d + 1)
+        right = self._grow(X, g, mask & ~goes_left, features, order, d + 1)
+        self._nodes[node] = ("split", f, thr, left, right)
         return node
 
     def predict(self, X: np.ndarray) -> np.ndarray:
@@ -179,10 +184,13 @@ def boosted_trees(X: np.ndarray, y: np.ndarray, n_trees: int = 300, depth: int =
     trees = []
     n_rows = max(1, int(round(row_sample * n)))
     n_cols = max(1, int(round(col_sample * p)))
+    order = np.argsort(X, axis=0, kind="mergesort")
     for _ in range(n_trees):
         rows = rng.choice(n, n_rows, replace=False)
         cols = np.sort(rng.choice(p, n_cols, replace=False))
-        tree = _Tree(depth).fit(X[rows], (y - pred)[rows], cols)
+        mask = np.zeros(n, dtype=bool)
+        mask[rows] = True
+        tree = _Tree(depth).fit(X, y - pred, mask, cols, order)
         pred = pred + learning_rate * tree.predict(X)
         trees.append(tree)
 

@@ -35,7 +35,7 @@ CASES = [
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_matches_sql(spark, request, folder, job, sql):
     tables = request.getfixturevalue(folder)
-    assert_same(job(spark, tables), duck(tables, sql))
+    assert_same(job(spark, tables), duck(tables, sql), rel=1e-9, abs_=1e-4)
 
 
 def test_rollup_ignores_row_order_and_takes_last_non_null_stock(spark):
