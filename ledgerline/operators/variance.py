@@ -1,11 +1,11 @@
 """Actual-versus-plan variance: revenue and pay bridges, P&L variance, notes.
 
 Every operator here compares two tracks per entity and quarter. Both
-tracks are filtered at the scan, then hash-partitioned once on
-``(entity_id, quarter)``; the de-duplication (the key includes the
-quarter, which the date determines) and every aggregate below reuse that
-partitioning. A group holds at most the quarter's months of two tracks,
-however many what-ifs an entity has.
+tracks are filtered at the scan (the predicate reaches the Parquet
+reader), copies are dropped with a map-side partial aggregate, and each
+aggregate below combines map-side before its shuffle. A group holds at
+most the quarter's months of two tracks, however many what-ifs an entity
+has.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ _EPS = 1e-9
 def two_tracks(gold: DataFrame, actual_label: str, plan_label: str) -> DataFrame:
     """Distinct rows of the two compared tracks with a boolean ``_is_actual``."""
     g = gold.filter(F.col("scenario").isin(actual_label, plan_label))
-    g = g.repartition(*EQ_KEY).dropDuplicates(["entity_id", "quarter", "scenario", "date"])
+    g = g.dropDuplicates(["entity_id", "quarter", "scenario", "date"])
     return g.withColumn("_is_actual", F.col("scenario") == actual_label)
 
 

@@ -39,10 +39,13 @@ CSV_READ_OPTIONS = dict(CSV_OPTIONS, nullValue="\u0000", emptyValue="", multiLin
 def write_gold(gold: DataFrame, path: str) -> None:
     """Overwrite the gold table at ``path``, partitioned by track, repeats dropped.
 
-    Rows are clustered by track before the write, so each task writes
-    whole tracks and each track partition folder gets few files.
+    Rows are range-partitioned on (scenario, entity, date) before the
+    write: each task covers a contiguous run of tracks, so a track folder
+    gets few files, and a track label holding a large share of rows is
+    split over several tasks by its entity and date bounds.
     """
     (distinct_gold(gold).select(*gold_columns())
+     .repartitionByRange("scenario", "entity_id", "date")
      .sortWithinPartitions("scenario", "entity_id", "date")
      .write.mode("overwrite").partitionBy("scenario").parquet(path))
 

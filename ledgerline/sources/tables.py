@@ -13,7 +13,7 @@ import tempfile
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.sources.schemas import GOLD_KEY, REQUIRED, SCHEMAS, TRACK_KEY
+from ledgerline.sources.schemas import GOLD_KEY, REQUIRED, SCHEMAS
 
 
 class MissingTableError(FileNotFoundError):
@@ -52,21 +52,18 @@ def read_table(spark: SparkSession, tables_dir: str, name: str,
 
 
 def distinct_gold(gold: DataFrame) -> DataFrame:
-    """Gold rows with exact repeats counted once, clustered by track.
-
-    Repeated rows share ``(entity_id, scenario, date)``, so dropping on
-    that key is exact. Hash-partitioning on the track key first lets the
-    de-duplication, quarter aggregates and per-track windows downstream
-    reuse one exchange. A track holds at most its horizon of months, so
-    the track key cannot concentrate a large share of rows in one task.
-
-    The short label columns join the de-duplication key (copies agree on
-    them too), so for the usual numeric projections every carried column
-    is fixed-width and the de-duplication runs as a hash aggregate rather
-    than a sort of each partition.
+    """Gold rows with exact repeats counted once.
+
+    Repeated rows share ``(entity_id, scenario, date)`` and agree on every
+    other column, so dropping on that key is exact. The drop is planned as
+    a partial aggregate in every map task before the shuffle, so even a row
+    repeated across a large share of the table crosses the network at most
+    once per map task. The short label columns join the key: every carried
+    column is then fixed-width and the aggregate stays hash-based instead
+    of sorting.
     """
     labels = [c for c in ("quarter", "mode") if c in gold.columns]
-    return gold.repartition(*TRACK_KEY).dropDuplicates(list(GOLD_KEY) + labels)
+    return gold.dropDuplicates(list(GOLD_KEY) + labels)
 
 
 def work_dir(spark: SparkSession, *parts: str) -> str:
