@@ -152,10 +152,18 @@ def usage_revenue(entities: DataFrame, geo_drivers: DataFrame) -> DataFrame:
 
 
 def entity_scenario_months(entities: DataFrame, knobs: DataFrame) -> DataFrame:
-    """Entity drivers fanned out over applicable scenarios and months."""
-    fan = scenarios_per_entity(entities, knobs)
-    spine = month_spine(entities).select("entity_id", "t", "date", "month")
-    return fan.join(spine, "entity_id")
+    """Entity drivers fanned out over applicable scenarios and months.
+
+    Months are generated from each (entity, scenario) row itself rather
+    than joined from a month table, so an entity with many scenarios
+    causes no skewed join.
+    """
+    e = entities.filter(F.col("start_month").isNotNull() & (F.col("horizon_months") > 0))
+    fan = scenarios_per_entity(e, knobs)
+    m = fan.withColumn("t", F.explode(F.sequence(F.lit(0), F.col("horizon_months") - 1)))
+    m = m.withColumn("t", F.col("t").cast("int"))
+    m = m.withColumn("date", F.add_months("start_month", F.col("t")))
+    return m.withColumn("month", F.month("date"))
 
 
 def _spend(t: Column) -> Column:
@@ -257,7 +265,7 @@ def _function_months(entities: DataFrame, function_drivers: DataFrame,
     m = entity_scenario_months(entities.select("entity_id", "start_month", "horizon_months"),
                                knobs)
     fd = function_drivers.dropDuplicates(["entity_id", "function_code"])
-    return m.join(fd, "entity_id")
+    return m.join(small_side(fd), "entity_id")
 
 
 def workforce_cost(entities: DataFrame, function_drivers: DataFrame,

@@ -200,7 +200,8 @@ def fact_headcount(gold: DataFrame, scenario_keys: DataFrame, code_lists: DataFr
              .dropDuplicates(["entity_id", "_code"]))
     keyed = long.join(F.broadcast(_member_keys(code_lists, "function", "function_key")),
                       "_code")
-    return (keyed.join(rates, ["entity_id", "_code"], "left")
+    from ledgerline.operators.planning import small_side
+    return (keyed.join(small_side(rates), ["entity_id", "_code"], "left")
             .select("entity_id", "date_key", "scenario_key", "function_key", "headcount",
                     "cash_comp", (F.col("cash_comp") * F.col("sbc_pct")).alias("sbc")))
 
