@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.columns import ratio
-from ledgerline.operators.scenarios import hiring_growth, scenarios_per_entity
+from ledgerline.operators.scenarios import effective_knobs, hiring_growth, scenarios_per_entity
 from ledgerline.operators.warehouse import month_spine
 
 # Seasonal factors of a newly entered market, January to December.
@@ -166,12 +166,12 @@ def entity_scenario_months(entities: DataFrame, knobs: DataFrame) -> DataFrame:
     return m.withColumn("month", F.month("date"))
 
 
-def _spend(t: Column) -> Column:
+def marketing_spend_path(t: Column) -> Column:
     return monthly_growth("marketing_spend", "marketing_growth", t, offset=0) * F.col(
         "marketing_spend_mult")
 
 
-def _gross_adds(spend: Column) -> Column:
+def gross_adds(spend: Column) -> Column:
     return (F.col("base_logo_adds")
             * (1 + F.col("marketing_alpha") * F.log1p(ratio(spend, "marketing_ref_spend")))
             * F.col("macro_index"))
@@ -180,15 +180,15 @@ def _gross_adds(spend: Column) -> Column:
 def marketing_response(entities: DataFrame, knobs: DataFrame) -> DataFrame:
     """Paid marketing spend and the gross new customers it buys, per scenario."""
     m = entity_scenario_months(entities, knobs)
-    spend = _spend(F.col("t"))
+    spend = marketing_spend_path(F.col("t"))
     return m.select("entity_id", "scenario_code", "t", "date", spend.alias("spend"),
-                    _gross_adds(spend).alias("gross_adds"))
+                    gross_adds(spend).alias("gross_adds"))
 
 
-def _customer_path() -> Column:
+def customer_path() -> Column:
     """Customers per month, folded from the opening base over the horizon."""
     ts = F.sequence(F.lit(0), F.col("horizon_months") - 1)
-    adds = F.transform(ts, lambda t: _gross_adds(_spend(t)))
+    adds = F.transform(ts, lambda t: gross_adds(marketing_spend_path(t)))
     keep = 1 - F.col("churn_rate") - F.col("churn_add")
     start = F.struct(F.col("cloud_customers").cast("double").alias("c"),
                      F.array().cast("array<double>").alias("path"))
@@ -207,14 +207,14 @@ def _track_rows(entities: DataFrame, knobs: DataFrame) -> DataFrame:
 
 def customer_rollforward(entities: DataFrame, knobs: DataFrame) -> DataFrame:
     """Subscription customers per month under churn and marketing-driven adds."""
-    tr = _track_rows(entities, knobs).withColumn("_path", _customer_path())
+    tr = _track_rows(entities, knobs).withColumn("_path", customer_path())
     x = tr.select("entity_id", "scenario_code", "start_month",
                   F.posexplode("_path").alias("t", "customers"))
     return x.select("entity_id", "scenario_code", F.col("t").cast("int").alias("t"),
                     F.add_months("start_month", F.col("t")).alias("date"), "customers")
 
 
-def _launch(t: Column) -> Column:
+def launch_uplift(t: Column) -> Column:
     return F.when(F.col("product_launch"),
                   1 + LAUNCH_UPLIFT * F.least(F.lit(1.0), t / 12.0)).otherwise(F.lit(1.0))
 
@@ -223,19 +223,19 @@ def subscription_revenue(entities: DataFrame, knobs: DataFrame) -> DataFrame:
     """Monthly subscription revenue per entity and scenario."""
     c = customer_rollforward(entities, knobs)
     e = entities.select("entity_id", "contract_value_annual", "contract_growth")
-    k = _knob_values(knobs)
+    k = knob_values(knobs)
     j = c.join(small_side(e), "entity_id").join(small_side(k), "scenario_code")
     cv = monthly_growth("contract_value_annual", "contract_growth")
-    rev = F.col("customers") * cv / 12 * F.col("macro_index") * _launch(F.col("t"))
+    rev = F.col("customers") * cv / 12 * F.col("macro_index") * launch_uplift(F.col("t"))
     return j.select("entity_id", "scenario_code", "t", "date", rev.alias("cloud_revenue"))
 
 
-def _knob_values(knobs: DataFrame) -> DataFrame:
-    from ledgerline.operators.scenarios import effective_knobs
+def knob_values(knobs: DataFrame) -> DataFrame:
+    """Effective macro index and launch switch per scenario."""
     return effective_knobs(knobs).select("scenario_code", "macro_index", "product_launch")
 
 
-def _ramp_revenue(t: Column, ramp: Column, month: Column) -> Column:
+def ramp_revenue(t: Column, ramp: Column, month: Column) -> Column:
     season = F.element_at(F.array(*[F.lit(s) for s in NEW_MARKET_SEASON]), month)
     share = F.least(F.lit(1.0), ratio(t.cast("double"), ramp.cast("double")))
     return NEW_MARKET_USERS * share * NEW_MARKET_ARPU * season / 12
@@ -245,7 +245,7 @@ def market_ramp(entities: DataFrame, knobs: DataFrame) -> DataFrame:
     """Revenue of a newly entered market for scenarios that switch on expansion."""
     m = entity_scenario_months(entities.select("entity_id", "start_month", "horizon_months"),
                                knobs.filter(F.col("new_geo")))
-    rev = _ramp_revenue(F.col("t"), F.col("new_geo_ramp_months"), F.col("month"))
+    rev = ramp_revenue(F.col("t"), F.col("new_geo_ramp_months"), F.col("month"))
     return m.select("entity_id", "scenario_code", "t", "date", rev.alias("new_geo_revenue"))
 
 

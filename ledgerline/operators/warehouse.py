@@ -18,6 +18,11 @@ from ledgerline.sources.tables import distinct_gold
 DIM_COLUMNS = ("dimension", "key", "code", "name", "parent")
 CODE_DIMENSIONS = ("geo", "function", "segment", "account")
 CASH_FLOW_FACT = ("cfo", "cfi", "cff", "net_change_in_cash", "depreciation", "sbc", "capex")
+# The 17 ledger accounts of the P&L fact, each a gold column.
+LEDGER_ACCOUNTS = ("ads_revenue", "cloud_revenue", "new_geo_revenue", "device_revenue",
+                   "revenue", "cogs", "gross_profit", "rnd_expense", "snm_expense",
+                   "gna_expense", "operating_income", "sbc", "interest_income", "tax",
+                   "net_income", "platform_operating_income", "frontier_operating_income")
 # Segment keys of the two segment operating-income accounts.
 SEGMENT_ACCOUNTS = {"platform_operating_income": 1, "frontier_operating_income": 2}
 
@@ -146,7 +151,7 @@ def fact_pl(gold: DataFrame, scenario_keys: DataFrame, code_lists: DataFrame) ->
     """Ledger fact: one row per track-month and account of the declared list."""
     accounts = code_dimension(code_lists, "account").select(
         F.col("code").alias("_code"), F.col("key").alias("account_key"))
-    account_cols = [c for c in _gold_pl_accounts()]
+    account_cols = list(LEDGER_ACCOUNTS)
     g = _keyed_gold(gold, scenario_keys, account_cols)
     members = F.array(*[F.struct(F.lit(c).alias("_code"), F.col(c).alias("amount"))
                         for c in account_cols])
@@ -159,14 +164,6 @@ def fact_pl(gold: DataFrame, scenario_keys: DataFrame, code_lists: DataFrame) ->
                     "account_key", "amount"))
 
 
-def _gold_pl_accounts() -> tuple[str, ...]:
-    """The 17 ledger accounts, each a gold column."""
-    return ("ads_revenue", "cloud_revenue", "new_geo_revenue", "device_revenue", "revenue",
-            "cogs", "gross_profit", "rnd_expense", "snm_expense", "gna_expense",
-            "operating_income", "sbc", "interest_income", "tax", "net_income",
-            "platform_operating_income", "frontier_operating_income")
-
-
 def fact_revenue(gold: DataFrame, scenario_keys: DataFrame, code_lists: DataFrame,
                  geos=GEOS) -> DataFrame:
     """One row per geo and track-month: users, price, currency and ads revenue."""
@@ -353,7 +350,7 @@ FROM monthly_tracks g JOIN scenario_keys k ON k.label = g.scenario
 def _fact_pl_sql() -> str:
     unions = "\n  UNION ALL ".join(
         f"SELECT entity_id, scenario, date, '{c}' AS code, {c} AS amount FROM g"
-        for c in _gold_pl_accounts())
+        for c in LEDGER_ACCOUNTS)
     return f"""WITH {_SCENARIO_KEYS_SQL},
 g AS (SELECT DISTINCT * FROM monthly_tracks),
 acc AS (SELECT code, CAST(row_number() OVER (ORDER BY ordinal, code) AS INT) AS account_key
