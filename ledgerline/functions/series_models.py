@@ -113,8 +113,10 @@ def trend_seasonal(t: np.ndarray, month: np.ndarray, y: np.ndarray, h: int,
 class _Tree:
     """A regression tree of bounded depth fitted to gradients by exact greedy splits.
 
-    Rows are kept in a per-feature order computed once per model; a node is
-    a row mask, so no node sorts again.
+    Rows are kept in a per-feature order computed once per model, and a
+    node is a row mask, so no node sorts again. Splits are learned from
+    the sampled rows while every row is routed along, which yields the
+    tree's predictions on the training rows as it grows.
     """
 
     def __init__(self, depth: int):
@@ -123,54 +125,47 @@ class _Tree:
     def fit(self, X: np.ndarray, g: np.ndarray, mask: np.ndarray, features: np.ndarray,
             order: np.ndarray) -> "_Tree":
         self._nodes: list = []
-        self._grow(X, g, mask, features, order[:, features], 0)
-        n = self._nodes
-        self._leaf = np.asarray([x[0] == "leaf" for x in n])
-        self._value = np.asarray([x[1] if x[0] == "leaf" else 0.0 for x in n])
-        self._feat = np.asarray([0 if x[0] == "leaf" else x[1] for x in n])
-        self._thr = np.asarray([0.0 if x[0] == "leaf" else x[2] for x in n])
-        self._left = np.asarray([0 if x[0] == "leaf" else x[3] for x in n])
-        self._right = np.asarray([0 if x[0] == "leaf" else x[4] for x in n])
+        self.train_pred = np.zeros(X.shape[0])
+        self._grow(X, g, mask, np.ones(X.shape[0], dtype=bool), features,
+                   order[:, features], 0)
         return self
 
-    def _grow(self, X, g, mask, features, order, d) -> int:
+    def _grow(self, X, g, mask, route, features, order, d) -> int:
         node = len(self._nodes)
         self._nodes.append(None)
         cnt = int(mask.sum())
         total = float(g[mask].sum())
-        if d >= self.depth or cnt < 2:
-            self._nodes[node] = ("leaf", total / max(cnt, 1))
+        split = None
+        if d < self.depth and cnt >= 2:
+            # Rows of this node in each feature's order, scored for every split.
+            inside = mask[order]
+            rows = order.T[inside.T].reshape(order.shape[1], cnt).T
+            xs = X[rows, features[None, :]]
+            csum = np.cumsum(g[rows], axis=0)[:-1]
+            left_n = np.arange(1, cnt)[:, None]
+            gain = csum ** 2 / left_n + (total - csum) ** 2 / (cnt - left_n)
+            gain[xs[1:] <= xs[:-1]] = -np.inf
+            i, j = np.unravel_index(int(np.argmax(gain)), gain.shape)
+            if np.isfinite(gain[i, j]) and gain[i, j] > total ** 2 / cnt + 1e-12:
+                split = (int(features[j]), (xs[i, j] + xs[i + 1, j]) / 2.0)
+        if split is None:
+            value = total / max(cnt, 1)
+            self.train_pred[route] = value
+            self._nodes[node] = (None, value, None, None)
             return node
-        # Rows of this node in each feature's order, scored for every split.
-        inside = mask[order]
-        rows = order.T[inside.T].reshape(order.shape[1], cnt).T
-        xs = X[rows, features[None, :]]
-        csum = np.cumsum(g[rows], axis=0)[:-1]
-        left_n = np.arange(1, cnt)[:, None]
-        gain = csum ** 2 / left_n + (total - csum) ** 2 / (cnt - left_n)
-        gain[xs[1:] <= xs[:-1]] = -np.inf
-        i, j = np.unravel_index(int(np.argmax(gain)), gain.shape)
-        if not np.isfinite(gain[i, j]) or gain[i, j] <= total ** 2 / cnt + 1e-12:
-            self._nodes[node] = ("leaf", total / cnt)
-            return node
-        f = int(features[j])
-        thr = (xs[i, j] + xs[i + 1, j]) / 2.0
+        f, thr = split
         goes_left = X[:, f] <= thr
-        left = self._grow(X, g, mask & goes_left, features, order, d + 1)
-        right = self._grow(X, g, mask & ~goes_left, features, order, d + 1)
-        self._nodes[node] = ("split", f, thr, left, right)
+        left = self._grow(X, g, mask & goes_left, route & goes_left, features, order, d + 1)
+        right = self._grow(X, g, mask & ~goes_left, route & ~goes_left, features, order,
+                           d + 1)
+        self._nodes[node] = (f, thr, left, right)
         return node
 
-    def predict(self, X: np.ndarray) -> np.ndarray:
-        node = np.zeros(X.shape[0], dtype=int)
-        for _ in range(self.depth):
-            rows = np.nonzero(~self._leaf[node])[0]
-            if rows.size == 0:
-                break
-            at = node[rows]
-            go_left = X[rows, self._feat[at]] <= self._thr[at]
-            node[rows] = np.where(go_left, self._left[at], self._right[at])
-        return self._value[node]
+    def predict_row(self, x) -> float:
+        n = self._nodes[0]
+        while n[0] is not None:
+            n = self._nodes[n[2] if x[n[0]] <= n[1] else n[3]]
+        return n[1]
 
 
 def boosted_trees(X: np.ndarray, y: np.ndarray, n_trees: int = 300, depth: int = 3,
@@ -191,11 +186,13 @@ def boosted_trees(X: np.ndarray, y: np.ndarray, n_trees: int = 300, depth: int =
         mask = np.zeros(n, dtype=bool)
         mask[rows] = True
         tree = _Tree(depth).fit(X, y - pred, mask, cols, order)
-        pred = pred + learning_rate * tree.predict(X)
+        pred = pred + learning_rate * tree.train_pred
         trees.append(tree)
 
     def predict(Z: np.ndarray) -> np.ndarray:
-        return base + learning_rate * sum(t.predict(Z) for t in trees)
+        rows = [list(map(float, z)) for z in np.asarray(Z)]
+        return np.asarray([base + learning_rate * sum(t.predict_row(r) for t in trees)
+                           for r in rows])
 
     return predict
 
