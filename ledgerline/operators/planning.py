@@ -55,9 +55,13 @@ def monthly_growth(start: Column | str, rate: Column | str, t: Column | str = "t
 # ---------------------------------------------------------------- events
 
 def distinct_events(events: DataFrame, entities: DataFrame) -> DataFrame:
-    """Events counted once per event_id, of known entities only."""
-    return (events.dropDuplicates(["event_id"])
-            .join(entities.select("entity_id"), "entity_id", "left_semi"))
+    """Events counted once per event_id, of known entities only.
+
+    Copies collapse map-side before the shuffle; the entity list is
+    broadcast when its size is proven small.
+    """
+    known = entities.select("entity_id").dropDuplicates()
+    return events.dropDuplicates(["event_id"]).join(small_side(known), "entity_id", "left_semi")
 
 
 EVENT_GROUP = ("entity_id", "track", "kind", "member")
@@ -73,13 +77,19 @@ def apply_events(events: DataFrame, entities: DataFrame) -> DataFrame:
     a running product over each group's months then carries the
     persistent part forward.
     """
-    ev = distinct_events(events, entities).join(
-        entities.select("entity_id", F.col("start_month").alias("_start")), "entity_id")
-    spine = month_spine(entities).select("entity_id", "t", "date")
+    ent = (entities.filter(F.col("start_month").isNotNull() & (F.col("horizon_months") > 0))
+           .select("entity_id", F.col("start_month").alias("_start"),
+                   F.col("horizon_months").alias("_horizon"))
+           .dropDuplicates(["entity_id"]))
+    ev = distinct_events(events, entities).join(small_side(ent), "entity_id")
     nul_d = F.lit(None).cast("double")
     nul_note = F.lit(None).cast("struct<event_id:bigint,note:string>")
-    grid = (ev.select(*EVENT_GROUP).dropDuplicates().join(spine, "entity_id")
-            .select(*EVENT_GROUP, "date", "t", nul_d.alias("_pf"), nul_d.alias("_tf"),
+    # Each group's months are generated from the group row itself, so an
+    # entity with many event groups causes no skewed join.
+    groups = ev.select(*EVENT_GROUP, "_start", "_horizon").dropDuplicates(list(EVENT_GROUP))
+    grid = (groups.withColumn("t", F.explode(F.sequence(F.lit(0), F.col("_horizon") - 1)))
+            .select(*EVENT_GROUP, F.add_months("_start", F.col("t")).alias("date"),
+                    F.col("t").cast("int").alias("t"), nul_d.alias("_pf"), nul_d.alias("_tf"),
                     nul_note.alias("_note")))
     pers = F.col("persistent")
     fac = ev.select(*EVENT_GROUP,

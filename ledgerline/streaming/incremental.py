@@ -28,11 +28,14 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerline.operators import narrative
 from ledgerline.operators.planning import apply_events
 
-BUCKETS = 64
+# Entity buckets of the ledger and factor tables. A batch recomputes only
+# the buckets it touches, so more buckets mean less recomputation per
+# batch on a large ledger (at the cost of more, smaller partitions).
+BUCKETS = 256
 
 
-def _bucket(col: str = "entity_id"):
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(BUCKETS)).cast("int")
+def _bucket(col: str = "entity_id", buckets: int = BUCKETS):
+    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -57,9 +60,13 @@ def event_factors_batch(entities: DataFrame, ledger_path: str, factors_path: str
         rows = batch.withColumn("bucket", _bucket()).withColumn("batch_id", F.lit(batch_id))
         _overwrite_partitions(rows, ledger_path, "bucket", "batch_id")
         touched = rows.select("bucket").distinct()
-        ledger = (spark.read.parquet(ledger_path).join(touched, "bucket", "left_semi")
+        # The touched bucket ids are at most BUCKETS rows, so broadcasting
+        # them is bounded; the semi join prunes ledger partitions.
+        ledger = (spark.read.parquet(ledger_path)
+                  .join(F.broadcast(touched), "bucket", "left_semi")
                   .drop("bucket", "batch_id"))
-        ent = entities.withColumn("bucket", _bucket()).join(touched, "bucket", "left_semi")
+        ent = entities.withColumn("bucket", _bucket()).join(F.broadcast(touched), "bucket",
+                                                           "left_semi")
         factors = apply_events(ledger, ent.drop("bucket")).withColumn("bucket", _bucket())
         # Events of unknown entities alone produce no factors to write.
         if factors.isEmpty():
