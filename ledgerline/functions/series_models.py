@@ -127,14 +127,12 @@ class _Tree:
         self._nodes: list = []
         self.train_pred = np.zeros(X.shape[0])
         self._grow(X, g, mask, np.ones(X.shape[0], dtype=bool), features,
-                   order[:, features], 0)
+                   order[:, features], 0, int(mask.sum()), float(g[mask].sum()))
         return self
 
-    def _grow(self, X, g, mask, route, features, order, d) -> int:
+    def _grow(self, X, g, mask, route, features, order, d, cnt, total) -> int:
         node = len(self._nodes)
         self._nodes.append(None)
-        cnt = int(mask.sum())
-        total = float(g[mask].sum())
         split = None
         if d < self.depth and cnt >= 2:
             # Rows of this node in each feature's order, scored for every split.
@@ -147,17 +145,19 @@ class _Tree:
             gain[xs[1:] <= xs[:-1]] = -np.inf
             i, j = np.unravel_index(int(np.argmax(gain)), gain.shape)
             if np.isfinite(gain[i, j]) and gain[i, j] > total ** 2 / cnt + 1e-12:
-                split = (int(features[j]), (xs[i, j] + xs[i + 1, j]) / 2.0)
+                split = (int(features[j]), (xs[i, j] + xs[i + 1, j]) / 2.0, i + 1,
+                         float(csum[i, j]))
         if split is None:
             value = total / max(cnt, 1)
             self.train_pred[route] = value
             self._nodes[node] = (None, value, None, None)
             return node
-        f, thr = split
+        f, thr, n_left, s_left = split
         goes_left = X[:, f] <= thr
-        left = self._grow(X, g, mask & goes_left, route & goes_left, features, order, d + 1)
+        left = self._grow(X, g, mask & goes_left, route & goes_left, features, order, d + 1,
+                          n_left, s_left)
         right = self._grow(X, g, mask & ~goes_left, route & ~goes_left, features, order,
-                           d + 1)
+                           d + 1, cnt - n_left, total - s_left)
         self._nodes[node] = (f, thr, left, right)
         return node
 
