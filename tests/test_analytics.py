@@ -39,7 +39,8 @@ def test_matches_sql(spark, request, folder, job, sql):
 
 
 def test_rollup_ignores_row_order_and_takes_last_non_null_stock(spark):
-    rows = [(1, "Base Plan", "2025-07-01", 100.0, 10.0), (1, "Base Plan", "2025-09-01", 120.0, None),
+    rows = [(1, "Base Plan", "2025-07-01", 100.0, 10.0),
+            (1, "Base Plan", "2025-09-01", 120.0, None),
             (1, "Base Plan", "2025-08-01", 110.0, 11.0)]
     df = (spark.createDataFrame(rows, "entity_id long, scenario string, d string, revenue double,"
                                       " headcount_total double")

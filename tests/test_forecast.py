@@ -6,7 +6,6 @@ import datetime as dt
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from ledgerline.functions import series_models as M
 from ledgerline.operators import forecast as FC
@@ -108,4 +107,5 @@ def test_single_model_jobs_are_finite(spark, sf0001):
     for job in (jobs.forecast_arima, jobs.forecast_seasonal, jobs.forecast_boosted):
         out = job(spark, sf0001).toPandas()
         assert np.all(np.isfinite(out["yhat"]))
-        assert out.groupby("entity_id")["step"].apply(lambda s: sorted(s) == list(range(1, 7))).all()
+        steps = out.groupby("entity_id")["step"].apply(sorted)
+        assert all(s == list(range(1, 7)) for s in steps)
