@@ -44,7 +44,7 @@ def write_gold(gold: DataFrame, path: str) -> None:
     gets few files, and a track label holding a large share of rows is
     split over several tasks by its entity and date bounds.
     """
-    (distinct_gold(gold).select(*gold_columns())
+    (distinct_gold(gold, all_text=True).select(*gold_columns())
      .repartitionByRange("scenario", "entity_id", "date")
      .sortWithinPartitions("scenario", "entity_id", "date")
      .write.mode("overwrite").partitionBy("scenario").parquet(path))
@@ -75,7 +75,8 @@ def _finite(c: str, dtype: T.DataType):
 def gold_json(gold: DataFrame) -> DataFrame:
     """One JSON object per track-month with every column; nulls kept, NaN as null."""
     schema = gold_schema()
-    clean = distinct_gold(gold).select(*[_finite(f.name, f.dataType) for f in schema.fields])
+    clean = distinct_gold(gold, all_text=True).select(
+        *[_finite(f.name, f.dataType) for f in schema.fields])
     body = F.to_json(F.struct(*[F.col(f.name) for f in schema.fields]),
                      {"ignoreNullFields": "false", "dateFormat": "yyyy-MM-dd"})
     return clean.select(*GOLD_KEY, body.alias("json"))

@@ -51,7 +51,7 @@ def read_table(spark: SparkSession, tables_dir: str, name: str,
     return reader.parquet(path)
 
 
-def distinct_gold(gold: DataFrame) -> DataFrame:
+def distinct_gold(gold: DataFrame, all_text: bool = False) -> DataFrame:
     """Gold rows with exact repeats counted once.
 
     Repeated rows share ``(entity_id, scenario, date)`` and agree on every
@@ -61,8 +61,14 @@ def distinct_gold(gold: DataFrame) -> DataFrame:
     once per map task. The short label columns join the key: every carried
     column is then fixed-width and the aggregate stays hash-based instead
     of sorting.
+
+    ``all_text`` adds every text column (the event notes too) to the key,
+    for callers that carry every column anyway.
     """
     labels = [c for c in ("quarter", "mode") if c in gold.columns]
+    if all_text:
+        labels = [f.name for f in gold.schema.fields
+                  if f.dataType.typeName() == "string" and f.name not in GOLD_KEY]
     return gold.dropDuplicates(list(GOLD_KEY) + labels)
 
 
