@@ -206,59 +206,71 @@ def _review_inputs(gold: DataFrame, actual_label: str, plan_label: str) -> DataF
     return kq.join(rbt, EQ, "left").join(table, EQ, "left")
 
 
+def _na(c: Column) -> Column:
+    return F.coalesce(c, F.lit("n/a"))
+
+
+def _table(title: str, header: str, align: str, rows: list[Column]) -> Column:
+    """A markdown section with a two-or-more column table; null rows are skipped."""
+    return F.concat_ws("\n", F.lit(f"### {title}"), F.lit(header), F.lit(align), *rows)
+
+
+def _row(label: str, *cells: Column) -> Column:
+    parts = [F.lit(f"| {label} | ")]
+    for i, c in enumerate(cells):
+        parts += [c, F.lit(" |" if i == len(cells) - 1 else " | ")]
+    return F.concat(*parts)
+
+
 def quarterly_review(gold: DataFrame, actual_label: str = V.ACTUAL_LABEL,
                      plan_label: str = V.PLAN_LABEL) -> DataFrame:
-    """Markdown quarterly business review per entity and quarter of the actuals."""
+    """Markdown quarterly business review per entity and quarter of the actuals.
+
+    Four tables: key figures with the Rule-of-40 verdict (taken on the
+    unrounded score), the ads revenue bridge against plan, the eight-line
+    P&L against plan, and efficiency ratios.
+    """
     r = _review_inputs(gold, actual_label, plan_label)
     r40 = F.col("rule_of_40")
-    verdict = F.when(r40 >= 40, "at or above").otherwise("below")
-    headline = F.concat_ws(
-        "\n", F.lit("## 1. Headline"),
-        _sentence("- Revenue **", money_report("revenue"), "**, ",
-                  F.coalesce(percent("revenue_yoy"), F.lit("n/a")), " year over year"),
-        _sentence("- Operating margin **", F.coalesce(percent("operating_margin"), F.lit("n/a")),
-                  "**, free-cash-flow margin **",
-                  F.coalesce(percent("fcf_margin"), F.lit("n/a")), "**"),
-        F.when(r40.isNotNull(), _sentence("- Rule of 40: **", F.format_string(
-            "%.0f", F.bround(r40, 0)), "** (", verdict, " the 40 threshold)")),
-        _sentence("- Devices segment operating income **",
-                  money_report("frontier_operating_income"), "** (",
-                  F.coalesce(F.format_string("%.0f", F.bround("frontier_drag_bps", 0)),
-                             F.lit("n/a")), " bps drag on margin)"))
-    bridge = F.when(F.col("rb_variance").isNotNull() | F.col("rb_plan_revenue").isNotNull(),
-                    F.concat_ws(
-                        "\n", F.lit("## 2. Revenue against plan"),
-                        _sentence("Ads revenue ", money_report("rb_actual_revenue"),
-                                  " against plan ", money_report("rb_plan_revenue"),
-                                  " (variance ", F.coalesce(money_report("rb_variance"),
-                                                            F.lit("n/a")), "):"),
-                        _sentence("- Volume: ", F.coalesce(money_report("rb_volume_effect"),
-                                                           F.lit("n/a"))),
-                        _sentence("- Price: ", F.coalesce(money_report("rb_price_effect"),
-                                                          F.lit("n/a"))),
-                        _sentence("- Currency: ", F.coalesce(money_report("rb_fx_effect"),
-                                                             F.lit("n/a")))))
+    verdict = F.when(r40 >= 40, F.lit("meets 40")).otherwise(F.lit("short of 40"))
+    key = _table("Key figures", "| Measure | Value |", "|---|--:|", [
+        _row("Revenue", _na(money_report("revenue"))),
+        _row("Growth, year over year", _na(percent("revenue_yoy"))),
+        _row("Operating margin", _na(percent("operating_margin"))),
+        _row("Free-cash-flow margin", _na(percent("fcf_margin"))),
+        F.when(r40.isNotNull(), _row("Rule of 40", F.concat(
+            F.format_string("%.0f", F.bround(r40, 0)), F.lit(" ("), verdict, F.lit(")")))),
+        _row("Devices operating income", F.concat(
+            _na(money_report("frontier_operating_income")), F.lit(" ("),
+            _na(F.format_string("%.0f", F.bround("frontier_drag_bps", 0))),
+            F.lit(" bps drag)"))),
+    ])
+    has_bridge = F.col("rb_variance").isNotNull() | F.col("rb_plan_revenue").isNotNull()
+    bridge = F.when(has_bridge, _table(
+        "Ads revenue against plan", "| Component | Amount |", "|---|--:|", [
+            _row("Plan", _na(money_report("rb_plan_revenue"))),
+            _row("Actual", _na(money_report("rb_actual_revenue"))),
+            _row("Volume effect", _na(money_report("rb_volume_effect"))),
+            _row("Price effect", _na(money_report("rb_price_effect"))),
+            _row("Currency effect", _na(money_report("rb_fx_effect"))),
+            _row("Variance", _na(money_report("rb_variance"))),
+        ]))
     pl = F.when(F.col("pl_table").isNotNull(), F.concat_ws(
-        "\n", F.lit("## 3. P&L against plan"), F.lit("| Line | Plan | Actual | Var | Var % |"),
+        "\n", F.lit("### P&L against plan"), F.lit("| Line | Plan | Actual | Var | Var % |"),
         F.lit("|---|--:|--:|--:|--:|"), F.col("pl_table")))
-    eff = F.concat_ws(
-        "\n", F.lit("## 4. Efficiency"),
-        _sentence("- R&D ", F.coalesce(percent("rnd_pct_revenue"), F.lit("n/a")),
-                  " of revenue, S&M ", F.coalesce(percent("snm_pct_revenue"), F.lit("n/a")),
-                  ", capital spending ", F.coalesce(percent("capex_pct_revenue"), F.lit("n/a"))),
-        _sentence("- Stock compensation ", F.coalesce(percent("sbc_pct_revenue"), F.lit("n/a")),
-                  " of revenue, revenue per head ",
-                  F.coalesce(money_report("revenue_per_head"), F.lit("n/a")), " (annualised)"),
-        _sentence("- Net revenue retention: ", F.coalesce(percent("nrr", 0), F.lit("n/a"))))
-    title = _sentence("# Quarterly business review · entity ",
-                      F.col("entity_id").cast("string"), " · ", F.col("quarter"))
-    md = F.concat_ws("\n\n", title, headline, bridge, pl, eff)
-    return r.select("entity_id", "quarter", md.alias("markdown"))
-
-
-CAPITAL_NOTE = ("Capital spending reflects continued infrastructure build-out. The devices "
-                "segment remains a funded strategic bet; its operating result is the main "
-                "discretionary lever on company margin.")
+    eff = _table("Efficiency", "| Ratio | Value |", "|---|--:|", [
+        _row("R&D / revenue", _na(percent("rnd_pct_revenue"))),
+        _row("S&M / revenue", _na(percent("snm_pct_revenue"))),
+        _row("Capital spending / revenue", _na(percent("capex_pct_revenue"))),
+        _row("Stock compensation / revenue", _na(percent("sbc_pct_revenue"))),
+        _row("Revenue per head, annualised", _na(money_report("revenue_per_head"))),
+        _row("Net revenue retention", _na(percent("nrr", 0))),
+    ])
+    title = _sentence("## Entity ", F.col("entity_id").cast("string"), " — ", F.col("quarter"),
+                      " business review")
+    md = F.concat_ws("\n\n", title, key, bridge, pl, eff)
+    return r.select("entity_id", "quarter", "capex_pct_revenue", "frontier_operating_income",
+                    "frontier_drag_bps", md.alias("markdown"))
 
 
 def board_report(gold: DataFrame, h: int = 6, actual_label: str = V.ACTUAL_LABEL,
@@ -266,26 +278,34 @@ def board_report(gold: DataFrame, h: int = 6, actual_label: str = V.ACTUAL_LABEL
     """Quarterly review plus a six-month outlook, model weights and a capital note.
 
     The outlook forecasts from each entity's last actual month, whatever
-    the quarter reviewed; it is fitted once per entity.
+    the quarter reviewed; it is fitted once per entity. The capital note
+    states the quarter's capital intensity and the devices segment's result.
     """
     qbr = quarterly_review(gold, actual_label, plan_label)
     series = FC.actual_series(gold, actual_label, with_drivers=True)
     fc, w = FC.ensemble(series, FC.materialized_predictions(series, h), h, FC.MODEL_FAMILIES)
-    outlook = fc.groupBy("entity_id").agg(F.array_join(F.transform(
-        F.sort_array(F.collect_list(F.struct("step", "period", "yhat"))),
-        lambda s: F.concat(s["period"], F.lit(": "), money_report(s["yhat"]))), ", ")
-        .alias("_outlook"))
+    rows = F.transform(
+        F.sort_array(F.collect_list(F.struct("step", "period", "yhat", "lo80", "hi80"))),
+        lambda s: F.concat(F.lit("| "), s["period"], F.lit(" | "), money_report(s["yhat"]),
+                           F.lit(" | "), money_report(s["lo80"]), F.lit(" – "),
+                           money_report(s["hi80"]), F.lit(" |")))
+    outlook = fc.groupBy("entity_id").agg(F.array_join(rows, "\n").alias("_outlook"))
     weights = w.groupBy("entity_id").agg(F.array_join(F.transform(
         F.sort_array(F.collect_list(F.struct("model", "weight"))),
         lambda s: F.concat(s["model"], F.lit(" "), percent(s["weight"], 0))), ", ")
         .alias("_weights"))
     j = qbr.join(outlook, "entity_id", "left").join(weights, "entity_id", "left")
     fwd = F.when(F.col("_outlook").isNotNull(), F.concat(
-        F.lit("## 5. Outlook (blended forecast)\nNext six months of revenue: "),
-        F.col("_outlook"), F.lit(".\n\nThe blend weights models by inverse holdout error ("),
-        F.col("_weights"), F.lit(").")))
-    md = F.concat_ws("\n\n", F.col("markdown"), fwd,
-                     F.lit("## 6. Capital allocation note\n" + CAPITAL_NOTE))
+        F.lit("### Revenue outlook\n| Month | Forecast | 80% band |\n|---|--:|--:|\n"),
+        F.col("_outlook"), F.lit("\n\nBlend weights by inverse holdout error: "),
+        F.col("_weights"), F.lit(".")))
+    capital = _sentence(
+        "### Capital allocation\nCapital spending took ", _na(percent("capex_pct_revenue")),
+        " of revenue this quarter; the devices segment's operating result was ",
+        _na(money_report("frontier_operating_income")), " (",
+        _na(F.format_string("%.0f", F.bround("frontier_drag_bps", 0))),
+        " bps of revenue as drag).")
+    md = F.concat_ws("\n\n", F.col("markdown"), fwd, capital)
     return j.select("entity_id", "quarter", md.alias("markdown"))
 
 
@@ -293,21 +313,20 @@ def earnings_summary(gold: DataFrame, actual_label: str = V.ACTUAL_LABEL) -> Dat
     """One-paragraph earnings summary per entity and quarter of the actuals."""
     k = K.compute_kpis(gold.filter(F.col("scenario") == actual_label))
     yoy = F.col("revenue_yoy")
-    growth = F.when(yoy.isNull(), F.lit("with no prior-year quarter to compare")).otherwise(
-        F.concat(F.when(yoy >= 0, F.lit("up ")).otherwise(F.lit("down ")),
-                 percent(F.abs(yoy), 0), F.lit(" year over year")))
+    growth = F.when(yoy.isNull(), F.lit(" (no year-earlier quarter to compare)")).otherwise(
+        F.concat(F.lit(", "), percent(F.abs(yoy), 0),
+                 F.when(yoy >= 0, F.lit(" above")).otherwise(F.lit(" below")),
+                 F.lit(" the same quarter a year earlier")))
     foi = F.col("frontier_operating_income")
-    seg = F.when(foi < 0, F.lit("an operating loss of ")).otherwise(
-        F.lit("an operating profit of "))
+    seg = F.when(foi < 0, F.lit("lost ")).otherwise(F.lit("earned "))
     text = F.concat(
-        F.lit("Entity "), F.col("entity_id").cast("string"), F.lit(" reported "),
-        F.col("quarter"), F.lit(" revenue of "), money_report("revenue"), F.lit(", "), growth,
-        F.lit(", with an operating margin of "),
-        F.coalesce(percent("operating_margin", 0), F.lit("n/a")),
-        F.lit(". Free-cash-flow margin was "), F.coalesce(percent("fcf_margin", 0), F.lit("n/a")),
-        F.lit(". The devices segment posted "), seg, money_report(F.abs(foi)),
-        F.lit(", and capital spending ran at "),
-        F.coalesce(percent("capex_pct_revenue", 0), F.lit("n/a")), F.lit(" of revenue."))
+        F.lit("In "), F.col("quarter"), F.lit(", entity "), F.col("entity_id").cast("string"),
+        F.lit(" booked revenue of "), money_report("revenue"), growth,
+        F.lit(". It kept "), _na(percent("operating_margin", 0)),
+        F.lit(" of revenue as operating income and "), _na(percent("fcf_margin", 0)),
+        F.lit(" as free cash flow. The devices segment "), seg, money_report(F.abs(foi)),
+        F.lit(", and capital spending absorbed "), _na(percent("capex_pct_revenue", 0)),
+        F.lit(" of revenue."))
     return k.select("entity_id", "quarter", F.when(F.col("revenue").isNotNull(), text)
                     .alias("summary"))
 

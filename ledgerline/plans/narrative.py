@@ -33,7 +33,8 @@ def answer_questions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarterly_review(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return N.quarterly_review(_gold(spark, tables_dir))
+    return N.quarterly_review(_gold(spark, tables_dir)).select("entity_id", "quarter",
+                                                                "markdown")
 
 
 def board_report(spark: SparkSession, tables_dir: str) -> DataFrame:

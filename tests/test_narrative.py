@@ -66,8 +66,9 @@ def test_answers_quote_evidence_figures(spark, sf001):
 
 def test_reports_render(spark, sf0001):
     qbr = jobs.quarterly_review(spark, sf0001).toPandas()
-    assert len(qbr) > 0 and qbr["markdown"].str.contains("## 4. Efficiency").all()
+    assert len(qbr) > 0 and qbr["markdown"].str.contains("### Efficiency").all()
     es = jobs.earnings_summary(spark, sf0001).toPandas()
     assert len(es) == len(qbr)
     br = jobs.board_report(spark, sf0001).toPandas()
-    assert br["markdown"].str.contains("## 6. Capital allocation note").all()
+    assert br["markdown"].str.contains("### Capital allocation").all()
+    assert br["markdown"].str.contains("### Revenue outlook").any()
