@@ -94,3 +94,10 @@ def test_peer_margin_quantiles_rank_bounds(spark, sf001):
             lo = sum(1 for m in ms if m < v) + 1
             hi = sum(1 for m in ms if m <= v)
             assert lo - 1 <= q * n + 0.01 * n + 1 and hi + 1 >= q * n - 0.01 * n
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_compute_kpis_matches_sql(spark, request, folder):
+    tables = request.getfixturevalue(folder)
+    assert_same(analytics.compute_kpis(spark, tables), duck(tables, kpis.COMPUTE_KPIS_SQL),
+                rel=1e-9, abs_=1e-4)

@@ -6,6 +6,7 @@ import datetime as dt
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerline.functions import series_models as M
 from ledgerline.operators import forecast as FC
@@ -109,3 +110,24 @@ def test_single_model_jobs_are_finite(spark, sf0001):
         assert np.all(np.isfinite(out["yhat"]))
         steps = out.groupby("entity_id")["step"].apply(sorted)
         assert all(s == list(range(1, 7)) for s in steps)
+
+
+def test_seasonal_job_recovers_constructed_series(spark):
+    """Two made-up entities whose actual revenue is exactly linear plus a 12-month pattern."""
+    pattern = [3.0, -1.0, 4.0, 1.0, -5.0, 9.0, 2.0, -6.0, 5.0, 3.0, -5.0, 8.0]
+    rows = []
+    for eid, base, slope in ((1, 500.0, 7.0), (2, 2000.0, -3.0)):
+        for t in range(30):
+            d = dt.date(2023 + (t // 12), t % 12 + 1, 1)
+            rows.append((eid, d, base + slope * t + pattern[t % 12]))
+    gold = spark.createDataFrame(rows, "entity_id long, date date, revenue double")
+    gold = gold.select("*", F.lit("Reported actuals").alias("scenario"),
+                       F.lit("actual").alias("mode"),
+                       F.concat(F.year("date"), F.lit("-Q"), F.quarter("date")).alias("quarter"))
+    out = FC.single_model_forecast(FC.actual_series(gold), "trend_seasonal").collect()
+    assert len(out) == 12
+    for r in out:
+        t = 29 + r["step"]
+        base, slope = (500.0, 7.0) if r["entity_id"] == 1 else (2000.0, -3.0)
+        expected = base + slope * t + pattern[t % 12]
+        assert abs(r["yhat"] - expected) <= 1e-6 * abs(expected)
