@@ -291,14 +291,6 @@ class UnknownCodeError(ValueError):
     """Driver rows name codes missing from the declared code lists."""
 
 
-def quarantine_drivers(drivers: DataFrame, code_lists: DataFrame, code_col: str,
-                       list_name: str) -> DataFrame:
-    """Rows whose code is declared; the others are left out of the build."""
-    declared = (code_lists.filter(F.col("list_name") == list_name)
-                .select(F.col("code").alias(code_col)).dropDuplicates())
-    return drivers.join(F.broadcast(declared), code_col, "left_semi")
-
-
 # Semantics as SQL, for checking the operators.
 MONTH_SPINE_SQL = """
 SELECT entity_id, CAST(t AS INT) AS t, CAST(start_month + to_months(t) AS DATE) AS date,
