@@ -146,34 +146,36 @@ def _sentence(*parts) -> Column:
 
 
 def answer_text(ev: DataFrame) -> Column:
-    """Title plus one paragraph per evidence section present."""
+    """A heading plus one line per evidence section present."""
     rb, tg, cb, ef = (F.col(c) for c in ("revenue_bridge", "top_geos", "comp_bridge",
                                          "efficiency"))
-    title = _sentence("**", F.col("quarter"), " — ", title_case_intent("intent"), "**")
+    title = _sentence("### ", title_case_intent("intent"), " · entity ",
+                      F.col("entity_id").cast("string"), " · ", F.col("quarter"))
     bridge = F.when(rb.isNotNull(), _sentence(
-        "Ads revenue came in at ", money_report(rb["actual_revenue"]), " against a plan of ",
-        money_report(rb["plan_revenue"]), ", a variance of ", money_report(rb["variance"]),
-        ". Volume explains ", money_report(rb["volume_effect"]), ", price ",
-        money_report(rb["price_effect"]), " and currency ", money_report(rb["fx_effect"]), "."))
+        "Ads revenue: actual ", money_report(rb["actual_revenue"]), ", plan ",
+        money_report(rb["plan_revenue"]), ", gap ", money_report(rb["variance"]),
+        " (volume ", money_report(rb["volume_effect"]), ", price ",
+        money_report(rb["price_effect"]), ", currency ", money_report(rb["fx_effect"]), ")."))
     geos = F.when(tg.isNotNull(), _sentence(
-        tg["best_geo"], " contributed most (", money_report(tg["best_variance"]), "); ",
-        tg["worst_geo"], " held revenue back most (", money_report(tg["worst_variance"]), ")."))
+        "Largest gain by region: ", tg["best_geo"], " (", money_report(tg["best_variance"]),
+        "). Largest shortfall: ", tg["worst_geo"], " (", money_report(tg["worst_variance"]),
+        ")."))
     notes = F.when(F.size("event_notes") > 0, _sentence(
-        "Events recorded this quarter: ", F.array_join("event_notes", "; "), "."))
+        "Events on record for the quarter: ", F.array_join("event_notes", "; "), "."))
     comp = F.when(cb.isNotNull(), _sentence(
-        "Cash pay differed from plan by ", money_report(cb["variance"]), ": headcount ",
-        money_report(cb["headcount_effect"]), " and pay per head ",
-        money_report(cb["rate_effect"]), "."))
+        "Cash pay gap against plan: ", money_report(cb["variance"]),
+        ", split into headcount ", money_report(cb["headcount_effect"]),
+        " and pay per head ", money_report(cb["rate_effect"]), "."))
     eff = F.when(ef.isNotNull(), _sentence(
-        "Operating margin is ", percent(ef["operating_margin"]), ". R&D takes ",
-        percent(ef["rnd_pct_revenue"]), " of revenue, S&M ", percent(ef["snm_pct_revenue"]),
+        "Cost ratios for the quarter: operating margin ", percent(ef["operating_margin"]),
+        "; R&D ", percent(ef["rnd_pct_revenue"]), ", S&M ", percent(ef["snm_pct_revenue"]),
         " and capital spending ", percent(ef["capex_pct_revenue"]),
-        "; annualised revenue per head is ", money_report(ef["revenue_per_head"]), "."))
+        " of revenue; revenue per head ", money_report(ef["revenue_per_head"]), " a year."))
     fc = F.when(F.col("forecast").isNotNull(), _sentence(
-        "Six-month revenue outlook: ",
+        "Revenue forecast for the next six months: ",
         F.array_join(F.transform("forecast", lambda s: F.concat(
             s["period"], F.lit(" "), money_report(s["yhat"]))), ", "),
-        ". Model weights: ",
+        "; blend weights: ",
         F.array_join(F.transform("model_weights", lambda m: F.concat(
             m["model"], F.lit(" "), percent(m["weight"], 0))), ", "), "."))
     body = F.concat_ws("\n\n", title, bridge, geos, notes, comp, eff, fc)

@@ -55,15 +55,22 @@ def test_answers_quote_evidence_figures(spark, sf001):
         if not e["has_rows"]:
             assert r.answer is None
             continue
-        assert r.answer.startswith(f"**{r.quarter} — ")
+        assert r.answer.startswith("### ") and r.answer.splitlines()[0].endswith(r.quarter)
         rb = e["revenue_bridge"]
         if rb is not None and rb["actual_revenue"] is not None:
-            assert "Ads revenue came in at" in r.answer
+            assert f"actual {_money(rb['actual_revenue'])}" in r.answer
         if e["forecast"] is not None:
-            assert "Six-month revenue outlook" in r.answer
+            assert "Revenue forecast for the next six months" in r.answer
             assert all(re.search(re.escape(f["period"]), r.answer) for f in e["forecast"])
 
 
+def _money(x: float) -> str:
+    """Report money style, as printed: billions to two places, else whole millions."""
+    if abs(x) >= 1e9:
+        return f"${x / 1e9:.2f}B"
+    return f"${x / 1e6:,.0f}M"
+
+
 def test_reports_render(spark, sf0001):
     qbr = jobs.quarterly_review(spark, sf0001).toPandas()
     assert len(qbr) > 0 and qbr["markdown"].str.contains("### Efficiency").all()
