@@ -5,9 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.llm.near_duplicates import near_duplicates
+from ledgerline.llm.url_filters import judge_urls, parse_rules
 from ledgerline.sources.tables import read_table
 
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Group near-duplicate documents; one of each group is kept."""
     return near_duplicates(read_table(spark, tables_dir, "documents"))
+
+
+#: Sections of the crawl that are not wanted, and the one site of them that is.
+CRAWL_RULES = ("allow com/", "block example.com/en/", "allow www.example.com/en/",
+               "block net/es/", "block net/fr/")
+
+
+def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Allow or block every crawled page by the crawl's address rules and its aliases."""
+    return judge_urls(read_table(spark, tables_dir, "pages"), parse_rules(list(CRAWL_RULES)))
