@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerline.llm.near_duplicates import near_duplicates
+from ledgerline.llm.repeated_passages import remove_repeats
 from ledgerline.llm.url_filters import judge_urls, parse_rules
 from ledgerline.sources.tables import read_table
 
@@ -22,3 +24,9 @@ CRAWL_RULES = ("allow com/", "block example.com/en/", "allow www.example.com/en/
 def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Allow or block every crawled page by the crawl's address rules and its aliases."""
     return judge_urls(read_table(spark, tables_dir, "pages"), parse_rules(list(CRAWL_RULES)))
+
+
+def repeated_passage_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, how many words repeat an earlier document's passages, and a digest of the rest."""
+    return remove_repeats(read_table(spark, tables_dir, "documents").select("doc_id", "text")).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
