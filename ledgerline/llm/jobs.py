@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm.near_duplicates import near_duplicates
+from ledgerline.llm.packing import pack
 from ledgerline.llm.repeated_passages import remove_repeats
+from ledgerline.llm.tokens import token_pieces
 from ledgerline.llm.url_filters import judge_urls, parse_rules
 from ledgerline.sources.tables import read_table
 
@@ -30,3 +34,15 @@ def repeated_passage_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document, how many words repeat an earlier document's passages, and a digest of the rest."""
     return remove_repeats(read_table(spark, tables_dir, "documents").select("doc_id", "text")).select(
         "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+SEQUENCE_TOKENS = 2048
+TOKENIZER = "word_bpe_49k.json"
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Token pieces of all documents, packed into training sequences of 2,048 tokens."""
+    file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER)
+    pieces = token_pieces(read_table(spark, tables_dir, "documents"), file, SEQUENCE_TOKENS)
+    digests = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
+    return pack(digests, SEQUENCE_TOKENS)
