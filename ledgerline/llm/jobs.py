@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.llm.decontamination import find_leaks
 from ledgerline.llm.near_duplicates import near_duplicates
 from ledgerline.llm.packing import pack
 from ledgerline.llm.repeated_passages import remove_repeats
 from ledgerline.llm.tokens import token_pieces
+from ledgerline.llm.toxicity import Lexicon, learn_lexicon, score_toxicity
 from ledgerline.llm.url_filters import judge_urls, parse_rules
 from ledgerline.sources.tables import read_table
 
@@ -46,3 +48,29 @@ def packed_sequences(spark: SparkSession, tables_dir: str, tokenizer_dir: str |
     pieces = token_pieces(read_table(spark, tables_dir, "documents"), file, SEQUENCE_TOKENS)
     digests = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
     return pack(digests, SEQUENCE_TOKENS)
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold a benchmark question, with the item and how much of it they hold."""
+    return find_leaks(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+TOXIC_FROM = 0.3
+
+
+def held_out(doc_id: str = "doc_id") -> Column:
+    """A fixed quarter of the documents that no model learns from."""
+    return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 4 == 2
+
+
+def learned_lexicon(spark: SparkSession, tables_dir: str) -> Lexicon:
+    """Toxic terms learned from the labelled documents that are not held out."""
+    labels = read_table(spark, tables_dir, "labels").where(~held_out()).select("doc_id", "toxic")
+    return learn_lexicon(read_table(spark, tables_dir, "documents").select("doc_id", "text").join(labels, "doc_id"))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document by a lexicon learned from the labelled ones."""
+    scored = score_toxicity(read_table(spark, tables_dir, "documents"), learned_lexicon(spark, tables_dir))
+    return scored.select("doc_id", held_out().alias("held_out"), "score",
+                         (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))

@@ -108,17 +108,19 @@ def _slice(first_row: int, data: np.ndarray, offsets: np.ndarray, lower: bool,
     finishes = inside[1:-1] & ~inside[2:]
     finishes[cuts - 1] = inside[1:-1][cuts - 1]
     starts, ends = np.flatnonzero(begins), np.flatnonzero(finishes) + 1
-    hashes = None
-    if hashed:
-        sums = np.zeros(n + 1, dtype=np.uint64)
-        np.multiply((_BYTE_VALUE_LOWER if lower else _BYTE_VALUE)[data],
-                    _powers_of(_STEP, n), out=sums[1:])
-        np.cumsum(sums, out=sums)
-        hashes = mix((sums[ends] - sums[starts]) * _powers_of(_STEP_INVERSE, n + 1)[starts])
+    hashes = range_hashes(data, starts, ends, lower) if hashed else None
     return WordSlice(first_row, data, offsets, starts, ends,
                      np.searchsorted(starts, offsets), hashes)
 
 
+def range_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: bool = False) -> np.ndarray:
+    """Hash of each byte range; equal bytes have equal hashes wherever they stand."""
+    sums = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.multiply((_BYTE_VALUE_LOWER if lower else _BYTE_VALUE)[data], _powers_of(_STEP, len(data)), out=sums[1:])
+    np.cumsum(sums, out=sums)
+    return mix((sums[ends] - sums[starts]) * _powers_of(_STEP_INVERSE, len(data) + 1)[starts])
+
+
 def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     """Hash of every ``size`` consecutive values; entry i covers i to i + size - 1."""
     n = len(hashes) - size + 1
