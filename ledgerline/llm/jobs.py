@@ -14,6 +14,7 @@ from ledgerline.llm.repeated_passages import remove_repeats
 from ledgerline.llm.tokens import token_pieces
 from ledgerline.llm.toxicity import Lexicon, learn_lexicon, score_toxicity
 from ledgerline.llm.url_filters import judge_urls, parse_rules
+from ledgerline.llm.vector_search import largest_products
 from ledgerline.sources.tables import read_table
 
 
@@ -65,8 +66,8 @@ def held_out(doc_id: str = "doc_id") -> Column:
 
 def learned_lexicon(spark: SparkSession, tables_dir: str) -> Lexicon:
     """Toxic terms learned from the labelled documents that are not held out."""
-    labels = read_table(spark, tables_dir, "labels").where(~held_out()).select("doc_id", "toxic")
-    return learn_lexicon(read_table(spark, tables_dir, "documents").select("doc_id", "text").join(labels, "doc_id"))
+    labels = read_table(spark, tables_dir, "labels").where(~held_out())
+    return learn_lexicon(read_table(spark, tables_dir, "documents"), labels)
 
 
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -74,3 +75,8 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     scored = score_toxicity(read_table(spark, tables_dir, "documents"), learned_lexicon(spark, tables_dir))
     return scored.select("doc_id", held_out().alias("held_out"), "score",
                          (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
+
+
+def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 largest inner products of every twentieth vector with all others."""
+    return largest_products(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
