@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm.decontamination import find_leaks
+from ledgerline.llm.language_id import identify_languages, learn_languages
 from ledgerline.llm.near_duplicates import near_duplicates
 from ledgerline.llm.packing import pack
 from ledgerline.llm.repeated_passages import remove_repeats
@@ -80,3 +81,10 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 largest inner products of every twentieth vector with all others."""
     return largest_products(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every document by a model learned from those that are not held out."""
+    documents = read_table(spark, tables_dir, "documents")
+    return identify_languages(documents, learn_languages(documents.where(~held_out()))).select(
+        "doc_id", held_out().alias("held_out"), "lang_pred", "score", "ambiguous")
