@@ -20,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.llm.staging import staged
+
 #: Letters of other scripts that look like Latin ones.
 LOOK_ALIKES = str.maketrans(
     "абвгеикмнорстухьѕіјԁԛԝ" "αβεηικνορτυχω" "｜",
@@ -86,19 +88,28 @@ def density(weight: float, folded: str) -> float:
     return weight / math.sqrt(1 + len(folded) / 1000)
 
 
-def learn_lexicon(labelled: DataFrame, sample: int = 20_000, least_share: float = 0.01,
+def labelled_sample(documents: DataFrame, labels: DataFrame, sample: int) -> DataFrame:
+    """``text, toxic`` of about ``sample`` labelled documents, the same ones in every run."""
+    labels = labels.where("toxic in (0, 1)").select("doc_id", "toxic")
+    share = min(1.0, sample / max(1, labels.count()))
+    chosen = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
+    return staged(documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic"),
+                  "labelled-sample")
+
+
+def learn_lexicon(documents: DataFrame, labels: DataFrame, sample: int = 20_000, least_share: float = 0.01,
                   least_odds: float = 12.0, most_terms: int = 20_000) -> Lexicon:
     """Learn terms that mark toxic documents.
 
-    ``labelled`` needs ``doc_id``, ``text`` and ``toxic`` (0 or 1; other rows are left
-    out). Learning uses ``sample`` rows, chosen by a hash of doc_id. A term is kept if
-    at least ``least_share`` of the toxic documents, and three, have it and its odds of marking a toxic
-    document are at least ``least_odds`` times the average; the shortest beginning of a
-    word that qualifies stands for all longer ones. Words under a kept beginning that
-    clean documents use become exceptions. ``most_terms`` bounds the candidates.
+    ``documents`` needs ``doc_id`` and ``text``, ``labels`` needs ``doc_id`` and ``toxic``
+    (0 or 1; other rows are left out). Learning uses about ``sample`` labelled documents,
+    chosen by a hash of doc_id. A term is kept if at least ``least_share`` of the toxic
+    documents, and three, have it and its odds of marking a toxic document are at least
+    ``least_odds`` times the average; the shortest beginning of a word that qualifies
+    stands for all longer ones. Words under a kept beginning that clean documents use
+    become exceptions. ``most_terms`` bounds the candidates.
     """
-    rows = (labelled.where("toxic in (0, 1)").select("text", "toxic", F.xxhash64("doc_id").alias("draw"), "doc_id")
-            .orderBy("draw", "doc_id").limit(sample).select("text", "toxic"))
+    rows = labelled_sample(documents, labels, sample)
 
     def count(toxic: int, known: frozenset[str] | None) -> Counter:
         def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,12 +153,20 @@ def _calibrated(rows: DataFrame, lexicon: Lexicon) -> Lexicon:
         return lexicon
     at, toxic, count = (np.array(c, float) for c in zip(*bins))
     x = np.stack([np.ones_like(at), np.sqrt(at)], axis=1)
-    fit = np.array([lexicon.bias, lexicon.slope])
-    for _ in range(50):
+
+    def loss(fit: np.ndarray) -> float:
+        return float(count @ np.logaddexp(0, (1 - 2 * toxic) * (x @ fit)) + 0.05 * fit @ fit)
+
+    fit = np.zeros(2)
+    for _ in range(100):
         p = 1 / (1 + np.exp(-np.clip(x @ fit, -30, 30)))
-        slope = x.T @ (count * (toxic - p)) - 0.1 * fit
         curve = (x * (count * p * (1 - p))[:, None]).T @ x + 0.1 * np.eye(2)
-        fit += np.linalg.solve(curve, slope)
+        step = np.linalg.solve(curve, x.T @ (count * (toxic - p)) - 0.1 * fit)
+        while np.abs(step).max() > 1e-6 and loss(fit + step) > loss(fit):
+            step /= 2
+        fit += step
+        if np.abs(step).max() <= 1e-6:
+            break
     return Lexicon(lexicon.weights, lexicon.exceptions, float(fit[0]), float(fit[1]))
 
 

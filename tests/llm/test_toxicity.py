@@ -19,11 +19,11 @@ def test_learned_terms_and_odd_rows(spark):
     rows = [(i, f"plain words number {chr(97 + i % 26)} zorkmid", 0) for i in range(60)]
     rows += [(100 + i, f"plain zork{chr(97 + i % 3)} words", 1) for i in range(20)] + [(200, None, 1), (201, "", None)]
     frame = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
-    scores = {r.doc_id: r.score for r in score_toxicity(frame, learn_lexicon(frame)).collect()}
+    scores = {r.doc_id: r.score for r in score_toxicity(frame, learn_lexicon(frame, frame)).collect()}
     assert len(scores) == len(rows) and all(0 <= s <= 1 for s in scores.values())
     assert min(scores[100 + i] for i in range(20)) >= 0.3 > max(scores[i] for i in range(60))
     assert scores[200] == scores[201] == min(scores.values())
-    assert score_toxicity(frame.limit(0), learn_lexicon(frame.limit(0))).collect() == []
+    assert score_toxicity(frame.limit(0), learn_lexicon(frame.limit(0), frame.limit(0))).collect() == []
 
 
 def test_held_out_accuracy(spark):
