@@ -20,7 +20,7 @@ from ledgerline.llm.words import text_buffers
 
 END_OF_TEXT = 0
 SLICE_BYTES = 4 << 20
-KNOWN_UNITS = 1_000_000
+KNOWN_UNITS = 600_000
 
 _SPACE, _LETTER, _SIGN, _OTHER = range(4)
 _KIND = np.full(256, _OTHER, np.uint8)
