@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm.decontamination import find_leaks
 from ledgerline.llm.language_id import identify_languages, learn_languages
+from ledgerline.llm.main_text import extract_main_text, learn_content
 from ledgerline.llm.near_duplicates import near_duplicates
 from ledgerline.llm.packing import pack
 from ledgerline.llm.repeated_passages import remove_repeats
@@ -88,3 +89,9 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     documents = read_table(spark, tables_dir, "documents")
     return identify_languages(documents, learn_languages(documents.where(~held_out()))).select(
         "doc_id", held_out().alias("held_out"), "lang_pred", "score", "ambiguous")
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every crawled page, by a model trained on pages that mark theirs."""
+    pages = read_table(spark, tables_dir, "pages")
+    return extract_main_text(pages, learn_content(pages))
