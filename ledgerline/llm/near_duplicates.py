@@ -148,16 +148,16 @@ def candidate_pairs(signatures: DataFrame) -> DataFrame:
     """Pairs worth comparing, a bounded number per document and band.
 
     Documents sharing a band are ordered by their later bands, so that the most
-    alike stand next to each other. Each is paired with the first of the band
-    and with the three before it, never with all. Every document meets others
-    in up to 32 bands, each with another first and another order, which is what
-    joins a group of thousands without listing its pairs.
+    alike stand next to each other. Each is paired with the band's smallest
+    doc_id and with the three before it, never with all. Every document meets
+    others in up to 32 bands, each with another order, which is what joins a
+    group of thousands without listing its pairs.
     """
     rows = signatures.select("doc_id", F.explode(F.arrays_zip("bands", "ranks")).alias("b")).select(
         "doc_id", F.col("b.bands").alias("band"), F.col("b.ranks").alias("rank"))
     order = Window.partitionBy("band").orderBy("rank", "doc_id")
-    others = [F.first("doc_id").over(order)] + [F.lag("doc_id", k).over(order)
-                                                for k in range(1, NEIGHBOURS + 1)]
+    others = [F.min("doc_id").over(Window.partitionBy("band")),
+              *(F.lag("doc_id", k).over(order) for k in range(1, NEIGHBOURS + 1))]
     return (rows.withColumn("others", F.array_distinct(F.array(*others)))
             .where(F.size("others") > 1)
             .select("doc_id", F.explode("others").alias("other"))
