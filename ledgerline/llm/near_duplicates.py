@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.components import connected_components
-from ledgerline.llm.staging import staged
+from ledgerline.llm.staging import rows_with_ids, staged
 from ledgerline.llm.words import mix, window_hashes, word_slices
 
 SHINGLE_WORDS = 5
@@ -196,7 +196,7 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.75) -> DataFrame:
     pairs = staged(pairs.select("a", "b"), "pairs")
 
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    full = staged(texts.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    full = staged(rows_with_ids(texts, wanted, "doc_id").dropDuplicates(["doc_id"])
                   .mapInArrow(_full_sets, "id long, shingles binary"), "full-sets")
     links = (pairs.join(full.toDF("a", "set_a"), "a").join(full.toDF("b", "set_b"), "b")
              .select("a", "b", "set_a", "set_b")
