@@ -70,7 +70,7 @@ def _window_rows(size: int):
     """Windows of each document whose anchor is among its shared ones."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            listed = batch.column(2)
+            listed = batch.column(2).fill_null([])
             shared = listed.flatten().to_numpy(zero_copy_only=False).view(np.uint64)
             limits = np.r_[0, np.cumsum(listed.value_lengths().to_numpy(zero_copy_only=False))]
             for part in word_slices(batch.column(1)):
@@ -127,7 +127,8 @@ def repeated_windows(documents: DataFrame, size: int = WINDOW_WORDS) -> DataFram
               .withColumn("after", F.lead("doc_id").over(by_anchor))
               .where("before is not null or after is not null")
               .groupBy("doc_id").agg(F.collect_list("anchor").alias("shared")))
-    windows = documents.join(shared, "doc_id").select("doc_id", "text", "shared", "rest").mapInArrow(
+    # Joined like the final step, with all rows and columns, so that one shuffle of the texts serves both.
+    windows = documents.join(shared, "doc_id", "left").select("doc_id", "text", "shared", "rest").mapInArrow(
         _window_rows(size), "doc_id long, place int, words long")
     return (windows.withColumn("first_id", F.first("doc_id").over(Window.partitionBy("words").orderBy("doc_id")))
             .where("first_id < doc_id").groupBy("doc_id").agg(F.collect_list("place").alias("places")))
