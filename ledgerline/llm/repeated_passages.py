@@ -97,7 +97,7 @@ def _window_rows(size: int):
 def _cut(size: int, fields: list[str]):
     """Drop the words that the listed windows cover."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(at, 500) for b in batches for at in range(0, b.num_rows, 500)):
             texts, counts, removed = [], [], []
             for text, places in zip(batch.column(1), batch.column(2)):
                 words = text.as_buffer().to_pybytes().split() if text.is_valid else []
