@@ -238,9 +238,9 @@ def captures(warc: DataFrame) -> DataFrame:
     """
     original = warc.where("type <> 'revisit'").select(
         F.col("record_id").alias("refers_to"), F.col("capture").alias("original"),
-        F.col("payload_bytes").alias("full_bytes"), F.col("payload_digest").alias("full_digest")
-    ).dropDuplicates(["refers_to"])
-    return warc.join(original, "refers_to", "left").select(
-        "capture", F.coalesce("full_bytes", "payload_bytes").alias("payload_bytes"),
-        F.coalesce("full_digest", "payload_digest").alias("payload_digest"),
-        F.col("type").alias("record_type"), F.col("original").alias("refers_to"))
+        "payload_bytes", "payload_digest").dropDuplicates(["refers_to"])
+    resolved = warc.where("type = 'revisit'").select("capture", "type", "refers_to").join(original, "refers_to")
+    stored = warc.where("type <> 'revisit'").withColumn("original", F.lit(None).cast("long"))
+    columns = ["capture", "payload_bytes", "payload_digest", F.col("type").alias("record_type"),
+               F.col("original").alias("refers_to")]
+    return stored.select(columns).union(resolved.select(columns))
