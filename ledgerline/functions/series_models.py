@@ -217,20 +217,23 @@ def lag_rows(mi: np.ndarray, y: np.ndarray, drivers: np.ndarray) -> tuple[np.nda
 
 def boosted_forecast(mi: np.ndarray, y: np.ndarray, drivers: np.ndarray, h: int,
                      seed: int = 42) -> np.ndarray | None:
-    """Recursive multi-step forecast; predictions feed later lags, drivers held flat."""
+    """Recursive multi-step forecast; predictions feed later lags, drivers held flat.
+
+    A lag that falls on a missing month stays missing and takes the trees' right
+    branches. A driver without a last value keeps the latest one it has.
+    """
     X, target = lag_rows(mi, y, drivers)
     if target.size < MIN_TRAINING_ROWS:
         return None
     model = boosted_trees(X, target, seed=seed)
     hist = {int(m): float(v) for m, v in zip(mi, y)}
-    last_m, last_d = int(mi[-1]), list(drivers[-1])
+    last_m = int(mi[-1])
+    last_d = [next((v for v in column[::-1] if np.isfinite(v)), np.nan) for column in drivers.T]
     out = []
     for s in range(1, h + 1):
         m = last_m + s
         lags = [hist.get(m - k, np.nan) for k in LAGS]
         row = np.asarray([lags + [float((m - 1) % 12 + 1)] + last_d], dtype=float)
-        if not np.all(np.isfinite(row)):
-            return None
         v = float(model(row)[0])
         hist[m] = v
         out.append(v)

@@ -228,7 +228,10 @@ def _model_rows(models: tuple[str, ...], h: int, backtest: bool):
             if backtest and len(pdf) > h:
                 phases.insert(0, ("holdout", pdf.iloc[:-h]))
             for phase, part in phases:
-                f = _fit(model, part, h)
+                # A month missing from the series still takes a step.
+                steps = np.arange(h) if phase == "refit" else (
+                    pdf["mi"].to_numpy()[-h:] - int(part["mi"].iloc[-1]) - 1).astype(int)
+                f = _fit(model, part, int(steps[-1]) + 1)
                 if f is None:
                     out.append((eid, model, phase, None, None, None))
                     continue
@@ -236,7 +239,7 @@ def _model_rows(models: tuple[str, ...], h: int, backtest: bool):
                     dates = list(pdf["date"].iloc[-h:])
                 else:
                     dates = [(last_date + pd.DateOffset(months=s)).date() for s in range(1, h + 1)]
-                out += [(eid, model, phase, s + 1, dates[s], float(f[s])) for s in range(h)]
+                out += [(eid, model, phase, s + 1, dates[s], float(f[steps[s]])) for s in range(h)]
         return pd.DataFrame(out, columns=["entity_id", "model", "phase", "step", "date", "yhat"])
 
     return per_series

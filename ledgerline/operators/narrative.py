@@ -142,7 +142,8 @@ def evidence_pack(questions: DataFrame, gold: DataFrame, h: int = 6) -> DataFram
 
 
 def _sentence(*parts) -> Column:
-    return F.concat(*[F.lit(p) if isinstance(p, str) else p for p in parts])
+    """Text and values in a row; a missing value reads n/a."""
+    return F.concat(*[F.lit(p) if isinstance(p, str) else F.coalesce(p, F.lit("n/a")) for p in parts])
 
 
 def answer_text(ev: DataFrame) -> Column:
@@ -170,7 +171,7 @@ def answer_text(ev: DataFrame) -> Column:
         "Cost ratios for the quarter: operating margin ", percent(ef["operating_margin"]),
         "; R&D ", percent(ef["rnd_pct_revenue"]), ", S&M ", percent(ef["snm_pct_revenue"]),
         " and capital spending ", percent(ef["capex_pct_revenue"]),
-        " of revenue; revenue per head ", money_report(ef["revenue_per_head"]), " a year."))
+        " of revenue; revenue per head ", money_dashboard(ef["revenue_per_head"]), " a year."))
     fc = F.when(F.col("forecast").isNotNull(), _sentence(
         "Revenue forecast for the next six months: ",
         F.array_join(F.transform("forecast", lambda s: F.concat(
@@ -195,7 +196,7 @@ def _review_inputs(gold: DataFrame, actual_label: str, plan_label: str) -> DataF
     kq = K.compute_kpis(gold.filter(F.col("scenario") == actual_label)).drop("scenario")
     rbt = V.revenue_bridge_totals(V.revenue_bridge(gold, actual_label, plan_label))
     rbt = rbt.select(*EQ, *[F.col(c).alias(f"rb_{c}") for c in V.BRIDGE_COLUMNS])
-    plv = V.pl_variance(gold, actual_label, plan_label)
+    plv = V.pl_variance(gold, actual_label, plan_label, digits=None)
     order = F.array_position(F.array(*[F.lit(x) for x in V.PL_LINES]), F.col("line"))
     row = F.concat(F.lit("| "), F.col("line"), F.lit(" | "), money_report("plan"), F.lit(" | "),
                    money_report("actual"), F.lit(" | "), money_report("variance"),
@@ -258,14 +259,14 @@ def quarterly_review(gold: DataFrame, actual_label: str = V.ACTUAL_LABEL,
             _row("Variance", _na(money_report("rb_variance"))),
         ]))
     pl = F.when(F.col("pl_table").isNotNull(), F.concat_ws(
-        "\n", F.lit("### P&L against plan"), F.lit("| Line | Plan | Actual | Var | Var % |"),
+        "\n", F.lit("### P&L against plan"), F.lit("| P&L line | In the plan | Booked | Difference | In percent |"),
         F.lit("|---|--:|--:|--:|--:|"), F.col("pl_table")))
     eff = _table("Efficiency", "| Ratio | Value |", "|---|--:|", [
         _row("R&D / revenue", _na(percent("rnd_pct_revenue"))),
         _row("S&M / revenue", _na(percent("snm_pct_revenue"))),
         _row("Capital spending / revenue", _na(percent("capex_pct_revenue"))),
         _row("Stock compensation / revenue", _na(percent("sbc_pct_revenue"))),
-        _row("Revenue per head, annualised", _na(money_report("revenue_per_head"))),
+        _row("Revenue per head, annualised", money_dashboard("revenue_per_head")),
         _row("Net revenue retention", _na(percent("nrr", 0))),
     ])
     title = _sentence("## Entity ", F.col("entity_id").cast("string"), " — ", F.col("quarter"),

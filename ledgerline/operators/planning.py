@@ -27,17 +27,6 @@ DAYS_PER_MONTH = 30.4
 # Months of subscription revenue billed in advance.
 DEFERRED_MONTHS = 3.0
 
-# Entities at or below this many rows are broadcast to joins with monthly
-# data; above it the join shuffles, with adaptive skew splitting.
-BROADCAST_ENTITY_LIMIT = 1_000_000
-
-
-def small_side(df: DataFrame, max_rows: int = BROADCAST_ENTITY_LIMIT) -> DataFrame:
-    """``df`` with a broadcast hint when its row count is proven under ``max_rows``."""
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
 
 def annual_growth(start: Column | str, rate: Column | str, t: Column | str = "t") -> Column:
     """start × (1 + g)^((t + 1) / 12): an annual rate compounded monthly."""
@@ -61,7 +50,7 @@ def distinct_events(events: DataFrame, entities: DataFrame) -> DataFrame:
     broadcast when its size is proven small.
     """
     known = entities.select("entity_id").dropDuplicates()
-    return events.dropDuplicates(["event_id"]).join(small_side(known), "entity_id", "left_semi")
+    return events.dropDuplicates(["event_id"]).join(known, "entity_id", "left_semi")
 
 
 EVENT_GROUP = ("entity_id", "track", "kind", "member")
@@ -81,7 +70,7 @@ def apply_events(events: DataFrame, entities: DataFrame) -> DataFrame:
            .select("entity_id", F.col("start_month").alias("_start"),
                    F.col("horizon_months").alias("_horizon"))
            .dropDuplicates(["entity_id"]))
-    ev = distinct_events(events, entities).join(small_side(ent), "entity_id")
+    ev = distinct_events(events, entities).join(ent, "entity_id")
     nul_d = F.lit(None).cast("double")
     nul_note = F.lit(None).cast("struct<event_id:bigint,note:string>")
     # Each group's months are generated from the group row itself, so an
@@ -234,7 +223,7 @@ def subscription_revenue(entities: DataFrame, knobs: DataFrame) -> DataFrame:
     c = customer_rollforward(entities, knobs)
     e = entities.select("entity_id", "contract_value_annual", "contract_growth")
     k = knob_values(knobs)
-    j = c.join(small_side(e), "entity_id").join(small_side(k), "scenario_code")
+    j = c.join(e, "entity_id").join(k, "scenario_code")
     cv = monthly_growth("contract_value_annual", "contract_growth")
     rev = F.col("customers") * cv / 12 * F.col("macro_index") * launch_uplift(F.col("t"))
     return j.select("entity_id", "scenario_code", "t", "date", rev.alias("cloud_revenue"))
@@ -275,7 +264,7 @@ def _function_months(entities: DataFrame, function_drivers: DataFrame,
     m = entity_scenario_months(entities.select("entity_id", "start_month", "horizon_months"),
                                knobs)
     fd = function_drivers.dropDuplicates(["entity_id", "function_code"])
-    return m.join(small_side(fd), "entity_id")
+    return m.join(fd, "entity_id")
 
 
 def workforce_cost(entities: DataFrame, function_drivers: DataFrame,

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.columns import date_key, fiscal_period, quarter_label
 from ledgerline.sources.schemas import (BALANCE_SHEET, DRIVERS, FUNCTIONS, GEOS, GOLD_KEY,
                                         member_suffix)
-from ledgerline.sources.tables import distinct_gold
+from ledgerline.sources.tables import distinct_gold, work_dir
 
 DIM_COLUMNS = ("dimension", "key", "code", "name", "parent")
 CODE_DIMENSIONS = ("geo", "function", "segment", "account")
@@ -34,9 +34,13 @@ def sequential_keys(df: DataFrame, order: list[Column], key: str = "key",
     Rows are range-partitioned on the order, numbered within each
     partition, and offset by the row counts of the partitions before it.
     Only one count per partition travels through the small offsets table.
+    The partitioned rows are checkpointed first: range bounds are sampled
+    anew in every evaluation, and counts and rows must see the same ones.
     """
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    ranged = df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id())
+    work_dir(df.sparkSession)
+    ranged = (df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id())
+              .checkpoint(eager=True))
     local = ranged.withColumn(
         "_rn", F.row_number().over(Window.partitionBy("_pid").orderBy(*order)))
     counts = local.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
@@ -109,11 +113,19 @@ def scenario_keys_by_label(knobs: DataFrame, code_lists: DataFrame) -> DataFrame
             .agg(F.min("key").alias("scenario_key")))
 
 
-def _require_key(key: Column, label: Column, what: str) -> Column:
-    """The key, or a job failure naming the code that found no dimension row."""
-    return F.when(key.isNull(), F.raise_error(
-        F.concat(F.lit(f"unknown {what}: '"), F.coalesce(label, F.lit("<null>")), F.lit("'")))
-    ).otherwise(key).cast("int")
+def _require_key(rows: DataFrame, key: str, label: str, what: str) -> DataFrame:
+    """The rows, or a job failure naming a label that found no dimension row.
+
+    The check is a filter, so it also runs where the key itself is not read.
+    """
+    text = F.concat(F.lit(f"unknown {what}: '"), F.coalesce(F.col(label), F.lit("<null>")), F.lit("'"))
+    return rows.filter(F.when(F.col(key).isNull(), F.raise_error(text).cast("boolean")).otherwise(F.lit(True)))
+
+
+def _with_member_key(long: DataFrame, code_lists: DataFrame, list_name: str, key: str) -> DataFrame:
+    """Attach a declared code's key; a code missing from its list fails the job."""
+    keys = _member_keys(code_lists, list_name, key)
+    return _require_key(long.join(F.broadcast(keys), "_code", "left"), key, "_code", list_name)
 
 
 def with_scenario_key(gold: DataFrame, scenario_keys: DataFrame) -> DataFrame:
@@ -124,9 +136,7 @@ def with_scenario_key(gold: DataFrame, scenario_keys: DataFrame) -> DataFrame:
     skewed labels otherwise.
     """
     j = gold.join(scenario_keys, F.col("scenario") == F.col("_label"), "left")
-    return j.withColumn("scenario_key",
-                        _require_key(F.col("scenario_key"), F.col("scenario"), "track label")
-                        ).drop("_label")
+    return _require_key(j, "scenario_key", "scenario", "track label").drop("_label")
 
 
 def attach_keys(gold: DataFrame, knobs: DataFrame, code_lists: DataFrame) -> DataFrame:
@@ -149,8 +159,6 @@ def _member_keys(code_lists: DataFrame, list_name: str, key_name: str) -> DataFr
 
 def fact_pl(gold: DataFrame, scenario_keys: DataFrame, code_lists: DataFrame) -> DataFrame:
     """Ledger fact: one row per track-month and account of the declared list."""
-    accounts = code_dimension(code_lists, "account").select(
-        F.col("code").alias("_code"), F.col("key").alias("account_key"))
     account_cols = list(LEDGER_ACCOUNTS)
     g = _keyed_gold(gold, scenario_keys, account_cols)
     members = F.array(*[F.struct(F.lit(c).alias("_code"), F.col(c).alias("amount"))
@@ -159,7 +167,7 @@ def fact_pl(gold: DataFrame, scenario_keys: DataFrame, code_lists: DataFrame) ->
     seg = F.lit(None).cast("int")
     for code, key in SEGMENT_ACCOUNTS.items():
         seg = F.when(F.col("_code") == code, F.lit(key)).otherwise(seg)
-    return (long.join(F.broadcast(accounts), "_code")
+    return (_with_member_key(long, code_lists, "account", "account_key")
             .select("entity_id", "date_key", "scenario_key", seg.alias("segment_key"),
                     "account_key", "amount"))
 
@@ -177,7 +185,7 @@ def fact_revenue(gold: DataFrame, scenario_keys: DataFrame, code_lists: DataFram
         F.col(f"fx_{member_suffix(geo)}").alias("fx_rate"),
         F.col(f"adsrev_{member_suffix(geo)}").alias("ads_revenue")) for geo in geos])
     long = g.select("entity_id", "date_key", "scenario_key", F.inline(members))
-    return (long.join(F.broadcast(_member_keys(code_lists, "geo", "geo_key")), "_code")
+    return (_with_member_key(long, code_lists, "geo", "geo_key")
             .select("entity_id", "date_key", "scenario_key", "geo_key", "mau_millions",
                     "arpu", "fx_rate", "ads_revenue"))
 
@@ -195,10 +203,8 @@ def fact_headcount(gold: DataFrame, scenario_keys: DataFrame, code_lists: DataFr
     rates = (function_drivers.select("entity_id", F.col("function_code").alias("_code"),
                                      "sbc_pct")
              .dropDuplicates(["entity_id", "_code"]))
-    keyed = long.join(F.broadcast(_member_keys(code_lists, "function", "function_key")),
-                      "_code")
-    from ledgerline.operators.planning import small_side
-    return (keyed.join(small_side(rates), ["entity_id", "_code"], "left")
+    keyed = _with_member_key(long, code_lists, "function", "function_key")
+    return (keyed.join(rates, ["entity_id", "_code"], "left")
             .select("entity_id", "date_key", "scenario_key", "function_key", "headcount",
                     "cash_comp", (F.col("cash_comp") * F.col("sbc_pct")).alias("sbc")))
 

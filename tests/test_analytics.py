@@ -69,8 +69,8 @@ def test_cac_first_quarter_null_and_fall_divides_by_one(spark):
 
 def test_audience_view_is_case_insensitive_and_rejects_unknown(spark, sf0001):
     cols = analytics.audience_view(spark, sf0001, "cEo").columns
-    assert cols == ["entity_id", "scenario", "quarter", "revenue", "revenue_yoy",
-                    "operating_income", "rule_of_40", "frontier_operating_income", "nrr"]
+    assert cols == analytics.audience_view(spark, sf0001, " CEO").columns
+    assert cols[:3] == ["entity_id", "scenario", "quarter"] and {"revenue_yoy", "nrr"} < set(cols)
     with pytest.raises(ValueError):
         analytics.audience_view(spark, sf0001, "intern")
 

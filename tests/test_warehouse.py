@@ -46,13 +46,38 @@ def test_sequential_keys_are_dense_and_ordered(spark):
     assert list(out["v"]) == sorted(out["v"])
 
 
+def test_scenario_keys_stay_dense_for_many_definitions(spark):
+    """Enough made-up definitions that range bounds are sampled, not read in full."""
+    knobs = spark.range(0, 200_000, 1, 16).select(
+        F.format_string("S%07d", (F.col("id") * 7919) % 200_000).alias("scenario_code"),
+        F.concat(F.lit("Sweep "), F.repeat(F.lit("x"), (F.col("id") % 50).cast("int"))).alias("label"),
+        F.lit("scenario").alias("scenario_type"))
+    codes = spark.createDataFrame([("scenario_type", 1, "scenario", "s", None)],
+                                  "list_name string, ordinal int, code string, name string, parent string")
+    wrong = W.scenario_dimension(knobs, codes).where(
+        F.format_string("S%07d", F.col("key") - 1) != F.col("code"))
+    assert wrong.count() == 0
+
+
+@pytest.mark.parametrize("list_name,code,fact", [
+    ("account", "tax", lambda g, k, c, f: W.fact_pl(g, k, c)),
+    ("geo", "EU", lambda g, k, c, f: W.fact_revenue(g, k, c)),
+    ("function", "Research", lambda g, k, c, f: W.fact_headcount(g, k, c, f))])
+def test_facts_fail_on_codes_without_dimension_row(spark, sf0001, list_name, code, fact):
+    gold, knobs, codes, functions = (spark.read.parquet(f"{sf0001}/{t}.parquet") for t in (
+        "monthly_tracks", "scenario_knobs", "code_lists", "function_drivers"))
+    codes = codes.where(~((F.col("list_name") == list_name) & (F.col("code") == code)))
+    with pytest.raises(Exception, match=f"unknown {list_name}"):
+        fact(gold, W.scenario_keys_by_label(knobs, codes), codes, functions).count()
+
+
 def test_attach_keys_fails_on_unknown_label(spark, sf0001):
     gold = spark.read.parquet(f"{sf0001}/monthly_tracks.parquet")
     bad = gold.limit(3).withColumn("scenario", F.lit("No such track"))
     knobs = spark.read.parquet(f"{sf0001}/scenario_knobs.parquet")
     codes = spark.read.parquet(f"{sf0001}/code_lists.parquet")
     with pytest.raises(Exception, match="unknown track label"):
-        W.attach_keys(bad, knobs, codes).collect()
+        W.attach_keys(bad, knobs, codes).count()
 
 
 def test_write_gold_rerun_replaces_contents(spark, sf0001):
