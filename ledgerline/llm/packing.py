@@ -9,11 +9,10 @@ fit. The plan is then carried out by every task for its own pieces.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -132,20 +131,17 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     before = np.cumsum(sizes, axis=1) - sizes
     most = int(sizes.sum()) + 1
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys = slots[:, 0] * most + slots[:, 1]
-        for batch in batches:
-            length, part, number = (c.to_numpy(zero_copy_only=False) for c in batch.columns[1:])
-            rank = before[length, part] + number - 1
-            slot = slots[np.searchsorted(keys, length * most + rank, side="right") - 1]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(slot[:, 2] + rank - slot[:, 1]), pa.array(slot[:, 3])],
-                ["row", "sequence_id", "offset"])
+    keys = slots[:, 0] * most + slots[:, 1]
+
+    @F.pandas_udf("sequence_id long, offset long")
+    def place(length: pd.Series, part: pd.Series, number: pd.Series) -> pd.DataFrame:
+        rank = before[length, part] + number.to_numpy() - 1
+        slot = slots[np.searchsorted(keys, length.to_numpy() * most + rank, side="right") - 1]
+        return pd.DataFrame({"sequence_id": slot[:, 2] + rank - slot[:, 1], "offset": slot[:, 3]})
 
     names = [c for c in pieces.columns if c not in ("sequence_id", "offset")]
     row = F.struct(*(F.col(f"`{c}`") for c in names))
     numbered = sliced.select(row.alias("row"), "length", "_slice", F.row_number().over(
         Window.partitionBy("length", "_slice").orderBy("doc_id", "piece", F.xxhash64(row))).alias("number"))
-    row_type = numbered.schema["row"].dataType.simpleString()
-    return (numbered.mapInArrow(place, f"row {row_type}, sequence_id long, offset long")
-            .select("row.*", "sequence_id", "offset"))
+    # Only three numbers per piece go to Python; token ids and other columns stay where they are.
+    return numbered.select("row", place("length", "_slice", "number").alias("place")).select("row.*", "place.*")
