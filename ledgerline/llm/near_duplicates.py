@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm.components import connected_components
 from ledgerline.llm.staging import rows_with_ids, staged
-from ledgerline.llm.words import mix, window_hashes, word_slices
+from ledgerline.llm.words import mix, window_hashes, word_slices, worker_tables
 
 SHINGLE_WORDS = 5
 BANDS, BAND_ROWS = 32, 4
@@ -94,6 +94,7 @@ SIGNATURE = ("doc_id long, n_shingles long, set_a long, set_b long, "
 
 
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    worker_tables.clear()
     for batch in batches:
         for at in range(0, batch.num_rows, 2000):
             part = batch.slice(at, 2000)

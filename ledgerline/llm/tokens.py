@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.words import text_buffers
+from ledgerline.llm.words import text_buffers, worker_tables
 
 END_OF_TEXT = 0
 SLICE_BYTES = 4 << 20
@@ -96,9 +96,6 @@ class UnitTokenizer:
         return found.flatten().to_numpy(), found.offsets.to_numpy()[np.searchsorted(at, offsets)]
 
 
-_tokenizers: dict[int, UnitTokenizer] = {}
-
-
 def token_pieces(documents: DataFrame, tokenizer_file: str, piece_tokens: int) -> DataFrame:
     """Token ids of every document, cut into pieces of ``piece_tokens``.
 
@@ -111,8 +108,10 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, piece_tokens: int) -
         definition = file.read()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = _tokenizers.setdefault(hash(definition), None) or UnitTokenizer(definition)
-        _tokenizers[hash(definition)] = tokenizer
+        name = "tokenizer", hash(definition)
+        if name not in worker_tables:
+            worker_tables[name] = UnitTokenizer(definition)
+        tokenizer = worker_tables[name]
         for batch in batches:
             data, offsets = text_buffers(batch.column(1))
             row = 0

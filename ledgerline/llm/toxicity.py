@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.staging import staged
+from ledgerline.llm.words import worker_tables
 
 #: Letters of other scripts that look like Latin ones.
 LOOK_ALIKES = str.maketrans(
@@ -35,6 +36,7 @@ for _letter in range(97, 123):
 _FOLDED = bytes(_PLAIN)
 _INSIDE = re.compile("(?<=[a-z])[013457@$!8]+(?=[a-z])|(?<![^ \n])[013457@$8]+(?=[a-z]{2})")
 PREFIX_LETTERS = range(4, 13)
+COUNTED_AT_ONCE = 100_000
 
 
 def fold(text: str | None) -> str:
@@ -111,15 +113,22 @@ def learn_lexicon(documents: DataFrame, labels: DataFrame, sample: int = 20_000,
     """
     rows = labelled_sample(documents, labels, sample)
 
+    def counted(seen: Counter) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pydict({"term": pa.array(list(seen), pa.string()),
+                                           "documents": pa.array(list(seen.values()), pa.int64())})
+
     def count(toxic: int, known: frozenset[str] | None) -> Counter:
         def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            worker_tables.clear()
             seen = Counter()
             for batch in batches:
                 for text in batch.column(0):
                     terms = terms_of(fold(text.as_py()))
                     seen.update(terms if known is None else terms & known)
-            yield pa.RecordBatch.from_pydict({"term": pa.array(list(seen), pa.string()),
-                                              "documents": pa.array(list(seen.values()), pa.int64())})
+                    if len(seen) > COUNTED_AT_ONCE:
+                        yield counted(seen)
+                        seen = Counter()
+            yield counted(seen)
         found = (rows.where(F.col("toxic") == toxic).select("text").mapInArrow(tally, "term string, documents long")
                  .groupBy("term").agg(F.sum("documents").alias("documents"))
                  .where(F.col("documents") >= (least if known is None else 1)))

@@ -25,6 +25,9 @@ _BYTE_VALUE_LOWER = _BYTE_VALUE.copy()
 _BYTE_VALUE_LOWER[65:91] = _BYTE_VALUE[97:123]
 _powers: dict[int, np.ndarray] = {}
 
+#: Large tables that a worker process keeps from task to task of one operator. Others clear it.
+worker_tables: dict = {}
+
 
 @dataclass
 class WordSlice:
