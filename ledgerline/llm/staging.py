@@ -10,14 +10,26 @@ from pyspark.sql import functions as F
 from ledgerline.sources.tables import work_dir
 
 
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
 def staged(df: DataFrame, name: str) -> DataFrame:
     """Write a frame as Parquet under the shared checkpoint folder and read it back.
 
     Later steps then read columns from storage that every executor reaches, so
     a lost executor costs a re-read and never a recomputation of the source.
+
+    During the write, batches that go to Python hold at most 1,000 rows: whole
+    texts are long, and the default of 10,000 takes much memory outside the heap.
     """
     path = work_dir(df.sparkSession, "stages", f"{name}-{uuid.uuid4().hex}")
-    df.write.parquet(path)
+    settings = df.sparkSession.conf
+    before = settings.get(BATCH_ROWS)
+    settings.set(BATCH_ROWS, "1000")
+    try:
+        df.write.parquet(path)
+    finally:
+        settings.set(BATCH_ROWS, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
