@@ -2,19 +2,22 @@
 
 Evidence is computed once per (entity, quarter) that a question asks
 about and joined to the questions, so a thousand questions about one
-quarter share one set of aggregates. Text is assembled with built-in
-string functions; ``concat_ws`` drops sections that are null.
+quarter share one set of aggregates. Answers list the evidence by its
+field names, so a figure added to a section shows without further code.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, DoubleType, StructType
 
+from ledgerline.functions.columns import last_non_null, ratio
 from ledgerline.functions.text import money_dashboard, money_report, percent, title_case_intent
 from ledgerline.operators import forecast as FC
 from ledgerline.operators import kpis as K
 from ledgerline.operators import variance as V
+from ledgerline.sources.schemas import FUNCTIONS, GEOS, member_suffix
 
 # Intent rules in priority order: the first rule whose keywords match wins.
 FORECAST_WORDS = ("forecast", "outlook", "next quarter", "next two", "projection")
@@ -63,145 +66,209 @@ def format_money(gold: DataFrame) -> DataFrame:
 EQ = ["entity_id", "quarter"]
 
 
-def _asked(gold: DataFrame, questions: DataFrame) -> DataFrame:
-    """Gold rows of the (entity, quarter) pairs that questions ask about."""
-    pairs = questions.select(*EQ).dropDuplicates()
-    return gold.join(pairs, EQ, "left_semi")
+SHARES = ("variance_pct", "weight", "wape", "operating_margin", "rnd_pct_revenue",
+          "snm_pct_revenue", "capex_pct_revenue", "sbc_pct_revenue")
+# The sections that each intent's questions need, in the order of the answer.
+SECTIONS = {
+    "revenue_bridge": REVENUE_INTENTS,
+    "geo_bridge": REVENUE_INTENTS,
+    "top_geos": REVENUE_INTENTS,
+    "pl_variance": tuple(dict.fromkeys(REVENUE_INTENTS + COMP_INTENTS)),
+    "event_notes": REVENUE_INTENTS,
+    "comp_bridge": COMP_INTENTS,
+    "efficiency": ("cost_optimization",),
+    "forecast": ("forecast_change",),
+    "model_weights": ("forecast_change",),
+}
+
+
+def _total(members: Column, field: str) -> Column:
+    """Sum of a field over an array of structs; null where no member has a value."""
+    known = F.filter(F.transform(members, lambda m: m[field]), lambda v: v.isNotNull())
+    return F.when(F.size(known) > 0, F.aggregate(known, F.lit(0.0), lambda a, b: a + b))
+
+
+def _extreme(pick, sign: int) -> Column:
+    """The geo and variance that ``pick`` chooses; ties go to the geo declared first."""
+    ranked = F.transform("geo_bridge", lambda g, i: F.struct(
+        g["variance"].alias("variance"), (i * sign).alias("order"), g["geo"].alias("geo")))
+    return pick(F.filter(ranked, lambda g: g["variance"].isNotNull()))
+
+
+def quarter_evidence(gold: DataFrame, asked: DataFrame | None = None,
+                     actual_label: str = V.ACTUAL_LABEL, plan_label: str = V.PLAN_LABEL
+                     ) -> DataFrame:
+    """One row per (entity, quarter) of the gold table with every section of figures.
+
+    A single aggregate over the two compared tracks yields the revenue bridge
+    (per geo, in total, and the best and worst geo), the pay bridge, the P&L
+    against plan, event notes and efficiency ratios. ``asked`` limits the rows
+    to its (entity_id, quarter) pairs. Quarters that only other tracks cover
+    have a row without figures.
+    """
+    rows = gold if asked is None else gold.join(asked, EQ, "left_semi")
+    actual = F.col("_is_actual")
+
+    def booked(c: str) -> Column:
+        return V.side_sum(F.col(c), True)
+
+    def geo_sums(geo: str) -> Column:
+        g = member_suffix(geo)
+        return F.struct(F.lit(geo).alias("geo"), *V.revenue_sums(
+            *(F.col(f"{c}_{g}") for c in ("mau", "arpu", "fx", "adsrev"))))
+
+    def function_sums(function: str) -> Column:
+        f = member_suffix(function)
+        return F.struct(*V.pay_sums(F.col(f"hc_{f}"), F.col(f"comp_{f}")))
+
+    revenue, notes = booked("revenue"), F.col("event_notes")
+    sums = V.two_tracks(rows, actual_label, plan_label).groupBy(*EQ).agg(
+        F.array(*map(geo_sums, GEOS)).alias("_geos"),
+        F.array(*map(function_sums, FUNCTIONS)).alias("_functions"),
+        F.array(*[F.struct(F.lit(c).alias("line"), V.side_sum(F.col(c), False).alias("plan"),
+                           booked(c).alias("actual")) for c in V.PL_LINES]).alias("_lines"),
+        F.array_sort(F.collect_set(F.when(actual & (notes != ""), notes))).alias("event_notes"),
+        F.count_if(actual).alias("_booked"),
+        F.struct(ratio(booked("operating_income"), revenue).alias("operating_margin"),
+                 ratio(booked("rnd_expense"), revenue).alias("rnd_pct_revenue"),
+                 ratio(booked("snm_expense"), revenue).alias("snm_pct_revenue"),
+                 ratio(booked("capex"), revenue).alias("capex_pct_revenue"),
+                 ratio(booked("sbc"), revenue).alias("sbc_pct_revenue"),
+                 ratio(4 * revenue, last_non_null(F.when(actual, F.col("headcount_total")), "date"))
+                 .alias("revenue_per_head")).alias("_ratios"))
+    has_value = lambda m: m["_n"] > 0
+    bridges = sums.select(
+        *EQ, "event_notes", F.when(F.col("_booked") > 0, F.col("_ratios")).alias("efficiency"),
+        F.transform("_lines", lambda r: F.struct(r["line"].alias("line"), *V.plan_gap(
+            r["plan"], r["actual"]))).alias("pl_variance"),
+        F.transform(F.filter("_geos", has_value), lambda g: F.struct(
+            g["geo"].alias("geo"), *V.revenue_effects(lambda c: g[c]))).alias("geo_bridge"),
+        F.transform(F.filter("_functions", has_value), lambda f: F.struct(
+            *V.pay_effects(lambda c: f[c]))).alias("_pay"))
+    best, worst = _extreme(F.array_max, -1), _extreme(F.array_min, 1)
+    effects = [_total(F.col("_pay"), c) for c in ("headcount_effect", "rate_effect")]
+    figures = bridges.select(
+        *EQ, "event_notes", "efficiency", "pl_variance", "geo_bridge",
+        F.when(F.size("geo_bridge") > 0, F.struct(*[
+            _total(F.col("geo_bridge"), c).alias(c) for c in V.BRIDGE_COLUMNS]))
+        .alias("revenue_bridge"),
+        F.when(best.isNotNull(), F.struct(
+            best["geo"].alias("best_geo"), best["variance"].alias("best_variance"),
+            worst["geo"].alias("worst_geo"), worst["variance"].alias("worst_variance")))
+        .alias("top_geos"),
+        F.when(F.size("_pay") > 0, F.struct(
+            _total(F.col("_pay"), "plan_pay").alias("plan_pay"),
+            _total(F.col("_pay"), "actual_pay").alias("actual_pay"),
+            (effects[0] + effects[1]).alias("variance"), effects[0].alias("headcount_effect"),
+            effects[1].alias("rate_effect"))).alias("comp_bridge"))
+    return rows.select(*EQ).dropDuplicates().join(figures, EQ, "left")
+
+
+def entity_outlook(gold: DataFrame, asked: DataFrame | None = None, h: int = 6,
+                   actual_label: str = V.ACTUAL_LABEL) -> DataFrame:
+    """One row per entity: its blended revenue forecast by month and the models' weights.
+
+    ``asked`` limits the fits to its ``entity_id`` values.
+    """
+    series = FC.actual_series(gold, actual_label, with_drivers=True)
+    if asked is not None:
+        series = series.join(asked, "entity_id", "left_semi")
+    fc, w = FC.ensemble(series, FC.materialized_predictions(series, h), h, FC.MODEL_FAMILIES)
+    months = fc.groupBy("entity_id").agg(F.sort_array(F.collect_list(F.struct(
+        "period", F.col("yhat").alias("expected"), F.col("lo80").alias("low_80"),
+        F.col("hi80").alias("high_80"), F.col("lo95").alias("low_95"),
+        F.col("hi95").alias("high_95")))).alias("forecast"))
+    weights = w.groupBy("entity_id").agg(F.sort_array(F.collect_list(F.struct(
+        "model", "weight", "wape"))).alias("model_weights"))
+    return months.join(weights, "entity_id")
 
 
-def evidence(questions: DataFrame, gold: DataFrame, h: int = 6,
-             actual_label: str = V.ACTUAL_LABEL, plan_label: str = V.PLAN_LABEL) -> DataFrame:
-    """Per question, the figures its intent needs, as nullable struct sections.
+def evidence_for(questions: DataFrame, quarters: DataFrame, outlooks: DataFrame) -> DataFrame:
+    """Per question, the sections that its intent needs; the others are null.
 
-    Sections: revenue bridge totals and top geos, P&L variance lines and
-    notes (revenue and variance intents); pay bridge totals (variance,
-    budget and cost intents); efficiency ratios of the actuals (cost);
-    and a six-month blended revenue forecast (forecast intent), fitted
-    only for entities that are asked about the forecast.
+    ``quarters`` and ``outlooks`` are tables of :func:`quarter_evidence` and
+    :func:`entity_outlook`. Both are brought to one row per asked (entity,
+    quarter) first, so the questions themselves are joined once.
     """
-    q = questions.select("question_id", "entity_id", "quarter", "question",
-                         intent("question").alias("intent"))
-    g = _asked(gold, q)
-    present = g.select(*EQ).dropDuplicates().withColumn("_present", F.lit(True))
-    rb = V.revenue_bridge(g, actual_label, plan_label)
-    rbt = V.revenue_bridge_totals(rb).select(*EQ, F.struct(
-        *[F.col(c) for c in V.BRIDGE_COLUMNS]).alias("revenue_bridge"))
-    top = V.top_contributors(rb).select(*EQ, F.struct(
-        "best_geo", "best_variance", "worst_geo", "worst_variance").alias("top_geos"))
-    plv = V.pl_variance(g, actual_label, plan_label)
-    order = F.array_position(F.array(*[F.lit(x) for x in V.PL_LINES]), F.col("line"))
-    plv = (plv.groupBy(*EQ).agg(F.sort_array(F.collect_list(F.struct(
-        order.alias("ordinal"), "line", "plan", "actual", "variance", "variance_pct")))
-        .alias("_plv"))
-        .select(*EQ, F.transform("_plv", lambda s: s.dropFields("ordinal")).alias("pl_variance")))
-    notes = V.period_event_notes(g, actual_label).withColumnRenamed("notes", "event_notes")
-    cbt = V.comp_bridge_totals(V.comp_bridge(g, actual_label, plan_label)).select(
-        *EQ, F.struct("plan_pay", "actual_pay", "variance", "headcount_effect", "rate_effect")
-        .alias("comp_bridge"))
-    kq = K.compute_kpis(gold.filter(F.col("scenario") == actual_label)
-                        .join(q.select("entity_id").dropDuplicates(), "entity_id", "left_semi"))
-    eff = kq.select(*EQ, F.struct("rnd_pct_revenue", "snm_pct_revenue", "capex_pct_revenue",
-                                  "sbc_pct_revenue", "revenue_per_head", "operating_margin")
-                    .alias("efficiency"))
-    fq = q.filter(F.col("intent") == "forecast_change").select("entity_id").dropDuplicates()
-    series = FC.actual_series(gold, actual_label, with_drivers=True).join(
-        fq, "entity_id", "left_semi")
-    preds = FC.materialized_predictions(series, h)
-    fc, w = FC.ensemble(series, preds, h, FC.MODEL_FAMILIES)
-    fc_pack = fc.groupBy("entity_id").agg(F.sort_array(F.collect_list(F.struct(
-        "step", "period", "yhat", "lo80", "hi80", "lo95", "hi95"))).alias("forecast"))
-    wt_pack = w.groupBy("entity_id").agg(F.sort_array(F.collect_list(F.struct(
-        "model", "weight", "wape"))).alias("model_weights"))
-    j = (q.join(present, EQ, "left").join(rbt, EQ, "left").join(top, EQ, "left")
-         .join(plv, EQ, "left").join(notes, EQ, "left").join(cbt, EQ, "left")
-         .join(eff, EQ, "left").join(fc_pack, "entity_id", "left")
-         .join(wt_pack, "entity_id", "left"))
-    it = F.col("intent")
-    rev = it.isin(*REVENUE_INTENTS)
-    comp = it.isin(*COMP_INTENTS)
-    return j.select(
-        "question_id", "entity_id", "quarter", "intent",
-        F.coalesce(F.col("_present"), F.lit(False)).alias("has_rows"),
-        F.when(rev, F.col("revenue_bridge")).alias("revenue_bridge"),
-        F.when(rev, F.col("top_geos")).alias("top_geos"),
-        F.when(rev | comp, F.col("pl_variance")).alias("pl_variance"),
-        F.when(rev, F.coalesce(F.col("event_notes"), F.array().cast("array<string>")))
-        .alias("event_notes"),
-        F.when(comp, F.col("comp_bridge")).alias("comp_bridge"),
-        F.when(it == "cost_optimization", F.col("efficiency")).alias("efficiency"),
-        F.when(it == "forecast_change", F.col("forecast")).alias("forecast"),
-        F.when(it == "forecast_change", F.col("model_weights")).alias("model_weights"))
+    q = questions.select("question_id", *EQ, intent("question").alias("intent"))
+    facts = (q.select(*EQ).dropDuplicates()
+             .join(quarters.withColumn("has_rows", F.lit(True)), EQ, "left")
+             .join(outlooks, "entity_id", "left"))
+    return q.join(facts, EQ, "left").select(
+        "question_id", *EQ, "intent", F.coalesce("has_rows", F.lit(False)).alias("has_rows"),
+        *[F.when(F.col("intent").isin(*intents), F.col(section)).alias(section)
+          for section, intents in SECTIONS.items()])
+
+
+def evidence(questions: DataFrame, gold: DataFrame, h: int = 6) -> DataFrame:
+    """Evidence per question from the gold table, computed only for what is asked.
+
+    Forecasts are fitted only for entities with a question about the forecast.
+    """
+    ahead = questions.where(intent("question") == "forecast_change").select("entity_id")
+    return evidence_for(questions, quarter_evidence(gold, questions.select(*EQ).dropDuplicates()),
+                        entity_outlook(gold, ahead.dropDuplicates(), h))
 
 
 def evidence_pack(questions: DataFrame, gold: DataFrame, h: int = 6) -> DataFrame:
     """Evidence per question with every section also serialised as JSON."""
-    ev = evidence(questions, gold, h)
-    sections = ["revenue_bridge", "top_geos", "pl_variance", "event_notes", "comp_bridge",
-                "efficiency", "forecast", "model_weights"]
-    return ev.withColumn("evidence", F.to_json(F.struct(*sections)))
+    return evidence(questions, gold, h).withColumn("evidence", F.to_json(F.struct(*SECTIONS)))
 
 
-def _sentence(*parts) -> Column:
-    """Text and values in a row; a missing value reads n/a."""
-    return F.concat(*[F.lit(p) if isinstance(p, str) else F.coalesce(p, F.lit("n/a")) for p in parts])
+def _label(name: str) -> str:
+    return name.replace("_", " ")
+
+
+def _shown(kind: DataType, value: Column, name: str) -> Column:
+    """Text of an evidence value: fields as 'label value' pairs, missing ones as n/a."""
+    if isinstance(kind, StructType):
+        return F.concat_ws(", ", *[
+            F.concat(F.lit(f"{_label(f.name)} "), _shown(f.dataType, value[f.name], f.name))
+            for f in kind.fields])
+    if isinstance(kind, ArrayType):
+        return F.array_join(F.transform(value, lambda v: _shown(kind.elementType, v, name)), "; ")
+    if isinstance(kind, DoubleType):
+        text = percent(value) if name in SHARES else money_dashboard(value)
+        return F.when(value.isNull(), F.lit("n/a")).otherwise(text)
+    return F.coalesce(value.cast("string"), F.lit("n/a"))
 
 
 def answer_text(ev: DataFrame) -> Column:
-    """A heading plus one line per evidence section present."""
-    rb, tg, cb, ef = (F.col(c) for c in ("revenue_bridge", "top_geos", "comp_bridge",
-                                         "efficiency"))
-    title = _sentence("### ", title_case_intent("intent"), " · entity ",
-                      F.col("entity_id").cast("string"), " · ", F.col("quarter"))
-    bridge = F.when(rb.isNotNull(), _sentence(
-        "Ads revenue: actual ", money_report(rb["actual_revenue"]), ", plan ",
-        money_report(rb["plan_revenue"]), ", gap ", money_report(rb["variance"]),
-        " (volume ", money_report(rb["volume_effect"]), ", price ",
-        money_report(rb["price_effect"]), ", currency ", money_report(rb["fx_effect"]), ")."))
-    geos = F.when(tg.isNotNull(), _sentence(
-        "Largest gain by region: ", tg["best_geo"], " (", money_report(tg["best_variance"]),
-        "). Largest shortfall: ", tg["worst_geo"], " (", money_report(tg["worst_variance"]),
-        ")."))
-    notes = F.when(F.size("event_notes") > 0, _sentence(
-        "Events on record for the quarter: ", F.array_join("event_notes", "; "), "."))
-    comp = F.when(cb.isNotNull(), _sentence(
-        "Cash pay gap against plan: ", money_report(cb["variance"]),
-        ", split into headcount ", money_report(cb["headcount_effect"]),
-        " and pay per head ", money_report(cb["rate_effect"]), "."))
-    eff = F.when(ef.isNotNull(), _sentence(
-        "Cost ratios for the quarter: operating margin ", percent(ef["operating_margin"]),
-        "; R&D ", percent(ef["rnd_pct_revenue"]), ", S&M ", percent(ef["snm_pct_revenue"]),
-        " and capital spending ", percent(ef["capex_pct_revenue"]),
-        " of revenue; revenue per head ", money_dashboard(ef["revenue_per_head"]), " a year."))
-    fc = F.when(F.col("forecast").isNotNull(), _sentence(
-        "Revenue forecast for the next six months: ",
-        F.array_join(F.transform("forecast", lambda s: F.concat(
-            s["period"], F.lit(" "), money_report(s["yhat"]))), ", "),
-        "; blend weights: ",
-        F.array_join(F.transform("model_weights", lambda m: F.concat(
-            m["model"], F.lit(" "), percent(m["weight"], 0))), ", "), "."))
-    body = F.concat_ws("\n\n", title, bridge, geos, notes, comp, eff, fc)
-    return F.when(F.col("has_rows"), body)
+    """A title and a paragraph for each section of evidence; null without data."""
+    title = F.concat_ws(" · ", title_case_intent("intent"), F.col("entity_id").cast("string"), "quarter")
+    paragraphs = []
+    for section in SECTIONS:
+        kind, value = ev.schema[section].dataType, F.col(section)
+        filled = F.size(value) > 0 if isinstance(kind, ArrayType) else value.isNotNull()
+        paragraphs.append(F.when(filled, F.concat(
+            F.lit(f"**{_label(section).capitalize()}:** "), _shown(kind, value, section))))
+    return F.when(F.col("has_rows"), F.concat_ws("\n\n", F.concat(F.lit("### "), title), *paragraphs))
+
+
+def answers(ev: DataFrame) -> DataFrame:
+    """Intent and answer of every question of an evidence table."""
+    return ev.select("question_id", *EQ, "intent", answer_text(ev).alias("answer"))
 
 
 def answer_questions(questions: DataFrame, gold: DataFrame, h: int = 6) -> DataFrame:
-    """Intent and a templated answer for every question; null without data."""
-    ev = evidence(questions, gold, h)
-    return ev.select("question_id", "entity_id", "quarter", "intent",
-                     answer_text(ev).alias("answer"))
+    """Intent and answer for every question; the answer is null without data."""
+    return answers(evidence(questions, gold, h))
 
 
 # ---------------------------------------------------------------- reports
 
+PL_TABLE = ("line", "plan", "actual", "variance", "variance_pct")
+
+
 def _review_inputs(gold: DataFrame, actual_label: str, plan_label: str) -> DataFrame:
     kq = K.compute_kpis(gold.filter(F.col("scenario") == actual_label)).drop("scenario")
     rbt = V.revenue_bridge_totals(V.revenue_bridge(gold, actual_label, plan_label))
     rbt = rbt.select(*EQ, *[F.col(c).alias(f"rb_{c}") for c in V.BRIDGE_COLUMNS])
     plv = V.pl_variance(gold, actual_label, plan_label, digits=None)
     order = F.array_position(F.array(*[F.lit(x) for x in V.PL_LINES]), F.col("line"))
-    row = F.concat(F.lit("| "), F.col("line"), F.lit(" | "), money_report("plan"), F.lit(" | "),
-                   money_report("actual"), F.lit(" | "), money_report("variance"),
-                   F.lit(" | "), F.coalesce(percent("variance_pct", 1, signed=True),
-                                            F.lit("n/a")), F.lit(" |"))
+    cells = [F.col(c) if c == "line" else percent(c, signed=True) if c in SHARES else money_report(c)
+             for c in PL_TABLE]
+    row = F.concat(F.lit("| "), F.concat_ws(" | ", *map(_na, cells)), F.lit(" |"))
     table = (plv.groupBy(*EQ).agg(F.sort_array(F.collect_list(F.struct(
         order.alias("o"), row.alias("r")))).alias("_rows"))
         .select(*EQ, F.array_join(F.transform("_rows", lambda s: s["r"]), "\n")
@@ -209,6 +276,11 @@ def _review_inputs(gold: DataFrame, actual_label: str, plan_label: str) -> DataF
     return kq.join(rbt, EQ, "left").join(table, EQ, "left")
 
 
+def _sentence(*parts) -> Column:
+    """Text and values in a row; a missing value reads n/a."""
+    return F.concat(*[F.lit(p) if isinstance(p, str) else _na(p) for p in parts])
+
+
 def _na(c: Column) -> Column:
     return F.coalesce(c, F.lit("n/a"))
 
@@ -259,8 +331,8 @@ def quarterly_review(gold: DataFrame, actual_label: str = V.ACTUAL_LABEL,
             _row("Variance", _na(money_report("rb_variance"))),
         ]))
     pl = F.when(F.col("pl_table").isNotNull(), F.concat_ws(
-        "\n", F.lit("### P&L against plan"), F.lit("| P&L line | In the plan | Booked | Difference | In percent |"),
-        F.lit("|---|--:|--:|--:|--:|"), F.col("pl_table")))
+        "\n", F.lit("### P&L against plan"), F.lit(f"| {' | '.join(map(_label, PL_TABLE))} |"),
+        F.lit("|---" + "|--:" * (len(PL_TABLE) - 1) + "|"), F.col("pl_table")))
     eff = _table("Efficiency", "| Ratio | Value |", "|---|--:|", [
         _row("R&D / revenue", _na(percent("rnd_pct_revenue"))),
         _row("S&M / revenue", _na(percent("snm_pct_revenue"))),
@@ -285,23 +357,16 @@ def board_report(gold: DataFrame, h: int = 6, actual_label: str = V.ACTUAL_LABEL
     states the quarter's capital intensity and the devices segment's result.
     """
     qbr = quarterly_review(gold, actual_label, plan_label)
-    series = FC.actual_series(gold, actual_label, with_drivers=True)
-    fc, w = FC.ensemble(series, FC.materialized_predictions(series, h), h, FC.MODEL_FAMILIES)
-    rows = F.transform(
-        F.sort_array(F.collect_list(F.struct("step", "period", "yhat", "lo80", "hi80"))),
-        lambda s: F.concat(F.lit("| "), s["period"], F.lit(" | "), money_report(s["yhat"]),
-                           F.lit(" | "), money_report(s["lo80"]), F.lit(" – "),
-                           money_report(s["hi80"]), F.lit(" |")))
-    outlook = fc.groupBy("entity_id").agg(F.array_join(rows, "\n").alias("_outlook"))
-    weights = w.groupBy("entity_id").agg(F.array_join(F.transform(
-        F.sort_array(F.collect_list(F.struct("model", "weight"))),
-        lambda s: F.concat(s["model"], F.lit(" "), percent(s["weight"], 0))), ", ")
-        .alias("_weights"))
-    j = qbr.join(outlook, "entity_id", "left").join(weights, "entity_id", "left")
-    fwd = F.when(F.col("_outlook").isNotNull(), F.concat(
+    months = F.transform("forecast", lambda m: F.concat(
+        F.lit("| "), m["period"], F.lit(" | "), money_report(m["expected"]), F.lit(" | "),
+        money_report(m["low_80"]), F.lit(" – "), money_report(m["high_80"]), F.lit(" |")))
+    weights = F.transform("model_weights", lambda m: F.concat(
+        m["model"], F.lit(" "), percent(m["weight"], 0)))
+    j = qbr.join(entity_outlook(gold, h=h, actual_label=actual_label), "entity_id", "left")
+    fwd = F.when(F.size("forecast") > 0, F.concat(
         F.lit("### Revenue outlook\n| Month | Forecast | 80% band |\n|---|--:|--:|\n"),
-        F.col("_outlook"), F.lit("\n\nBlend weights by inverse holdout error: "),
-        F.col("_weights"), F.lit(".")))
+        F.array_join(months, "\n"), F.lit("\n\nBlend weights by inverse holdout error: "),
+        F.array_join(weights, ", "), F.lit(".")))
     capital = _sentence(
         "### Capital allocation\nCapital spending took ", _na(percent("capex_pct_revenue")),
         " of revenue this quarter; the devices segment's operating result was ",

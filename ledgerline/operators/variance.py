@@ -10,6 +10,8 @@ has.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,7 +33,7 @@ def two_tracks(gold: DataFrame, actual_label: str, plan_label: str) -> DataFrame
     return g.withColumn("_is_actual", F.col("scenario") == actual_label)
 
 
-def _side_sum(c: Column, actual: bool) -> Column:
+def side_sum(c: Column, actual: bool) -> Column:
     side = F.col("_is_actual") if actual else ~F.col("_is_actual")
     return F.sum(F.when(side, c))
 
@@ -46,6 +48,29 @@ def _scaled(raw: Column, variance: Column, raw_sum: Column) -> Column:
     return ratio(raw * variance, raw_sum + _EPS)
 
 
+def revenue_sums(mau: Column, arpu: Column, fx: Column, revenue: Column) -> list[Column]:
+    """One geo's revenue and mean drivers on both tracks, the inputs of ``revenue_effects``."""
+    return [side_sum(revenue, False).alias("plan_revenue"),
+            side_sum(revenue, True).alias("actual_revenue"), F.count(revenue).alias("_n"),
+            *[_side_avg(c, actual).alias(f"{name}_{'a' if actual else 'p'}")
+              for name, c in (("m", mau), ("r", arpu), ("x", fx)) for actual in (True, False)]]
+
+
+def revenue_effects(of: Callable[[str], Column]) -> list[Column]:
+    """One geo's bridge columns; ``of`` gives the sums of ``revenue_sums`` by name."""
+    ma, mp, ra, rp, xa, xp = (of(c) for c in ("m_a", "m_p", "r_a", "r_p", "x_a", "x_p"))
+    vol = (ma - mp) * rp * xp
+    price = ma * (ra - rp) * xp
+    fx = ma * ra * (xa - xp)
+    variance = of("actual_revenue") - of("plan_revenue")
+    total = vol + price + fx
+    return [of("plan_revenue").alias("plan_revenue"), of("actual_revenue").alias("actual_revenue"),
+            variance.alias("variance"),
+            _scaled(vol, variance, total).alias("volume_effect"),
+            _scaled(price, variance, total).alias("price_effect"),
+            _scaled(fx, variance, total).alias("fx_effect")]
+
+
 def revenue_bridge(gold: DataFrame, actual_label: str = ACTUAL_LABEL,
                    plan_label: str = PLAN_LABEL, geos=GEOS) -> DataFrame:
     """Ads revenue variance per entity, quarter and geo as volume, price and FX effects."""
@@ -57,24 +82,9 @@ def revenue_bridge(gold: DataFrame, actual_label: str = ACTUAL_LABEL,
                                  F.col(f"adsrev_{member_suffix(geo)}").alias("rev"))
                         for geo in geos])
     long = g.select(*EQ_KEY, "_is_actual", F.inline(members))
-    agg = (long.groupBy(*EQ_KEY, "geo")
-           .agg(_side_sum(F.col("rev"), False).alias("plan_revenue"),
-                _side_sum(F.col("rev"), True).alias("actual_revenue"),
-                F.count("rev").alias("_n"),
-                *[_side_avg(F.col(c), a).alias(f"{c}_{'a' if a else 'p'}")
-                  for c in ("m", "r", "x") for a in (True, False)])
+    agg = (long.groupBy(*EQ_KEY, "geo").agg(*revenue_sums(*(F.col(c) for c in "mrx"), F.col("rev")))
            .filter(F.col("_n") > 0))
-    ma, mp, ra, rp, xa, xp = (F.col(c) for c in ("m_a", "m_p", "r_a", "r_p", "x_a", "x_p"))
-    vol = (ma - mp) * rp * xp
-    price = ma * (ra - rp) * xp
-    fx = ma * ra * (xa - xp)
-    variance = F.col("actual_revenue") - F.col("plan_revenue")
-    total = vol + price + fx
-    return agg.select(*EQ_KEY, "geo", "plan_revenue", "actual_revenue",
-                      variance.alias("variance"),
-                      _scaled(vol, variance, total).alias("volume_effect"),
-                      _scaled(price, variance, total).alias("price_effect"),
-                      _scaled(fx, variance, total).alias("fx_effect"))
+    return agg.select(*EQ_KEY, "geo", *revenue_effects(F.col))
 
 
 BRIDGE_COLUMNS = ("plan_revenue", "actual_revenue", "variance", "volume_effect",
@@ -86,6 +96,28 @@ def revenue_bridge_totals(bridge: DataFrame) -> DataFrame:
     return bridge.groupBy(*EQ_KEY).agg(*[F.sum(c).alias(c) for c in BRIDGE_COLUMNS])
 
 
+def pay_sums(heads: Column, pay: Column) -> list[Column]:
+    """One function's pay and mean headcount on both tracks, the inputs of ``pay_effects``."""
+    return [side_sum(pay, False).alias("plan_pay"), side_sum(pay, True).alias("actual_pay"),
+            F.count(pay).alias("_n"), _side_avg(heads, True).alias("h_a"),
+            _side_avg(heads, False).alias("h_p")]
+
+
+def pay_effects(of: Callable[[str], Column]) -> list[Column]:
+    """One function's pay bridge columns; ``of`` gives the sums of ``pay_sums`` by name."""
+    ha, hp = of("h_a"), of("h_p")
+    rate_a = F.when(ha.isNotNull(), ratio(of("actual_pay"), F.greatest(ha, F.lit(1.0))))
+    rate_p = F.when(hp.isNotNull(), ratio(of("plan_pay"), F.greatest(hp, F.lit(1.0))))
+    raw_h = (ha - hp) * rate_p
+    raw_r = ha * (rate_a - rate_p)
+    variance = of("actual_pay") - of("plan_pay")
+    total = raw_h + raw_r
+    return [of("plan_pay").alias("plan_pay"), of("actual_pay").alias("actual_pay"),
+            variance.alias("variance"),
+            _scaled(raw_h, variance, total).alias("headcount_effect"),
+            _scaled(raw_r, variance, total).alias("rate_effect")]
+
+
 def comp_bridge(gold: DataFrame, actual_label: str = ACTUAL_LABEL,
                 plan_label: str = PLAN_LABEL, functions=FUNCTIONS) -> DataFrame:
     """Cash pay variance per entity, quarter and function as headcount and rate effects."""
@@ -95,24 +127,9 @@ def comp_bridge(gold: DataFrame, actual_label: str = ACTUAL_LABEL,
                                  F.col(f"comp_{member_suffix(f)}").alias("pay"))
                         for f in functions])
     long = g.select(*EQ_KEY, "_is_actual", F.inline(members))
-    agg = (long.groupBy(*EQ_KEY, "function")
-           .agg(_side_sum(F.col("pay"), False).alias("plan_pay"),
-                _side_sum(F.col("pay"), True).alias("actual_pay"),
-                F.count("pay").alias("_n"),
-                _side_avg(F.col("h"), True).alias("h_a"),
-                _side_avg(F.col("h"), False).alias("h_p"))
+    agg = (long.groupBy(*EQ_KEY, "function").agg(*pay_sums(F.col("h"), F.col("pay")))
            .filter(F.col("_n") > 0))
-    ha, hp = F.col("h_a"), F.col("h_p")
-    rate_a = F.when(ha.isNotNull(), ratio("actual_pay", F.greatest(ha, F.lit(1.0))))
-    rate_p = F.when(hp.isNotNull(), ratio("plan_pay", F.greatest(hp, F.lit(1.0))))
-    raw_h = (ha - hp) * rate_p
-    raw_r = ha * (rate_a - rate_p)
-    variance = F.col("actual_pay") - F.col("plan_pay")
-    total = raw_h + raw_r
-    return agg.select(*EQ_KEY, "function", "plan_pay", "actual_pay",
-                      variance.alias("variance"),
-                      _scaled(raw_h, variance, total).alias("headcount_effect"),
-                      _scaled(raw_r, variance, total).alias("rate_effect"))
+    return agg.select(*EQ_KEY, "function", *pay_effects(F.col))
 
 
 def comp_bridge_totals(bridge: DataFrame) -> DataFrame:
@@ -125,24 +142,26 @@ def comp_bridge_totals(bridge: DataFrame) -> DataFrame:
                       "headcount_effect", "rate_effect")
 
 
+def plan_gap(plan: Column, actual: Column, digits: int | None = None) -> list[Column]:
+    """Plan, actual, their difference and its share of the plan, rounded at the end."""
+    gap = actual - plan
+    share = F.when(plan != 0, ratio(gap, plan))
+    return [round_half_even(c, digits).alias(name) for name, c in (
+        ("plan", plan), ("actual", actual), ("variance", gap), ("variance_pct", share))]
+
+
 def pl_variance(gold: DataFrame, actual_label: str = ACTUAL_LABEL,
                 plan_label: str = PLAN_LABEL, digits: int | None = 2,
                 lines=PL_LINES) -> DataFrame:
     """Eight-line P&L plan versus actual per entity and quarter, rounded at the end."""
     g = two_tracks(gold, actual_label, plan_label)
     agg = g.groupBy(*EQ_KEY).agg(
-        *[_side_sum(F.col(c), False).alias(f"p_{c}") for c in lines],
-        *[_side_sum(F.col(c), True).alias(f"a_{c}") for c in lines])
+        *[side_sum(F.col(c), False).alias(f"p_{c}") for c in lines],
+        *[side_sum(F.col(c), True).alias(f"a_{c}") for c in lines])
     members = F.array(*[F.struct(F.lit(c).alias("line"), F.col(f"p_{c}").alias("plan"),
                                  F.col(f"a_{c}").alias("actual")) for c in lines])
     long = agg.select(*EQ_KEY, F.inline(members))
-    var = F.col("actual") - F.col("plan")
-    pct = F.when(F.col("plan") != 0, ratio(var, "plan"))
-    return long.select(*EQ_KEY, "line",
-                       round_half_even("plan", digits).alias("plan"),
-                       round_half_even("actual", digits).alias("actual"),
-                       round_half_even(var, digits).alias("variance"),
-                       round_half_even(pct, digits).alias("variance_pct"))
+    return long.select(*EQ_KEY, "line", *plan_gap(F.col("plan"), F.col("actual"), digits))
 
 
 def top_contributors(bridge: DataFrame, geos=GEOS) -> DataFrame:
@@ -185,8 +204,8 @@ def bridge_reconciliation(gold: DataFrame, actual_label: str = ACTUAL_LABEL,
                 _strict_sum(F.col("variance")).alias("_geo_var")))
     g = two_tracks(gold, actual_label, plan_label)
     ads = g.groupBy(*EQ_KEY).agg(
-        (_side_sum(F.col("ads_revenue"), True)
-         - _side_sum(F.col("ads_revenue"), False)).alias("_ads_var"))
+        (side_sum(F.col("ads_revenue"), True)
+         - side_sum(F.col("ads_revenue"), False)).alias("_ads_var"))
     cb = comp_bridge(gold, actual_label, plan_label)
     comp = cb.groupBy(*EQ_KEY).agg(
         (_strict_sum(F.col("headcount_effect") + F.col("rate_effect"))

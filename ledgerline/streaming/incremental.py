@@ -13,9 +13,9 @@ operator as the batch job, so late events are applied to their own
 months and resent events count once. The factors table is overwritten
 bucket by bucket (dynamic partition overwrite).
 
-Answers: each batch of questions drops ids answered by earlier batches,
-answers the rest against the current gold table and stores them under
-its batch id.
+Answers: ids already answered are kept in the query's keyed state, so a
+batch holds new questions only. Their evidence is looked up in tables
+computed once when the stream starts.
 """
 
 from __future__ import annotations
@@ -111,27 +111,31 @@ def read_event_factors(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.parquet(path).select(*cols)
 
 
-def answers_batch(gold: DataFrame, answers_path: str):
-    """foreachBatch handler that answers each new question once."""
+def answers_batch(evidence_path: str, answers_path: str):
+    """foreachBatch handler that answers a batch of new questions from stored evidence."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        q = batch.dropDuplicates(["question_id"])
-        if _exists(spark, answers_path):
-            done = (spark.read.parquet(answers_path)
-                    .filter(F.col("batch_id") != batch_id).select("question_id"))
-            q = q.join(done, "question_id", "left_anti")
-        out = narrative.answer_questions(q, gold).withColumn("batch_id", F.lit(batch_id))
-        _overwrite_partitions(out, answers_path, "batch_id")
+        found = narrative.evidence_for(batch, spark.read.parquet(f"{evidence_path}/quarters"),
+                                       spark.read.parquet(f"{evidence_path}/outlooks"))
+        _overwrite_partitions(narrative.answers(found).withColumn("batch_id", F.lit(batch_id)),
+                              answers_path, "batch_id")
 
     return handle
 
 
 def start_answers(questions: DataFrame, gold: DataFrame, out_dir: str, checkpoint_dir: str,
                   available_now: bool = True) -> StreamingQuery:
-    """Start the stream that answers questions as they arrive."""
-    writer = (questions.writeStream
-              .foreachBatch(answers_batch(gold, f"{out_dir}/answers"))
+    """Start the stream that answers questions as they arrive.
+
+    Evidence and forecasts of the gold table are computed here, once; batches
+    only look them up. Restart the stream to take up a new gold table.
+    """
+    evidence_path = f"{out_dir}/evidence"
+    narrative.quarter_evidence(gold).write.mode("overwrite").parquet(f"{evidence_path}/quarters")
+    narrative.entity_outlook(gold).write.mode("overwrite").parquet(f"{evidence_path}/outlooks")
+    writer = (questions.dropDuplicates(["question_id"]).writeStream
+              .foreachBatch(answers_batch(evidence_path, f"{out_dir}/answers"))
               .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-import re
-
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerline.operators import narrative as N
+from ledgerline.operators import variance as V
 from ledgerline.plans import narrative as jobs
+from ledgerline.sources.tables import read_table
 from tests.oracle import assert_same, duck
 
 
@@ -56,19 +57,45 @@ def test_answers_quote_evidence_figures(spark, sf001):
             assert r.answer is None
             continue
         assert r.answer.startswith("### ") and r.answer.splitlines()[0].endswith(r.quarter)
-        rb = e["revenue_bridge"]
+        rb, eff = e["revenue_bridge"], e["efficiency"]
         if rb is not None and rb["actual_revenue"] is not None:
-            assert f"actual {_money(rb['actual_revenue'])}" in r.answer
+            assert f"actual revenue {_money(rb['actual_revenue'])}" in r.answer
+        if eff is not None and eff["revenue_per_head"] is not None:
+            assert f"revenue per head {_money(eff['revenue_per_head'])}" in r.answer
         if e["forecast"] is not None:
-            assert "Revenue forecast for the next six months" in r.answer
-            assert all(re.search(re.escape(f["period"]), r.answer) for f in e["forecast"])
+            assert all(f"period {f['period']}, expected {_money(f['expected'])}" in r.answer
+                       for f in e["forecast"])
 
 
 def _money(x: float) -> str:
-    """Report money style, as printed: billions to two places, else whole millions."""
+    """Money as printed: billions to two places, whole millions, or whole units."""
     if abs(x) >= 1e9:
         return f"${x / 1e9:.2f}B"
-    return f"${x / 1e6:,.0f}M"
+    return f"${x / 1e6:.0f}M" if abs(x) >= 1e6 else f"${x:,.0f}"
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_evidence_matches_the_bridges_stated_in_sql(spark, request, folder):
+    tables = request.getfixturevalue(folder)
+    ev = N.quarter_evidence(read_table(spark, tables, "monthly_tracks"))
+    keys = ["entity_id", "quarter"]
+    assert_same(ev.select(*keys, F.inline("geo_bridge")), duck(tables, V.REVENUE_BRIDGE_SQL))
+    assert_same(ev.select(*keys, F.inline("pl_variance")).select(
+        *keys, "line", *[F.bround(c, 2).alias(c) for c in ("plan", "actual", "variance", "variance_pct")]),
+        duck(tables, V.PL_VARIANCE_SQL))
+    for section, sql in (("revenue_bridge", V.REVENUE_BRIDGE_TOTALS_SQL),
+                         ("comp_bridge", V.COMP_BRIDGE_TOTALS_SQL),
+                         ("top_geos", V.TOP_CONTRIBUTORS_SQL)):
+        assert_same(ev.where(F.col(section).isNotNull()).select(*keys, f"{section}.*"),
+                    duck(tables, sql))
+
+
+def test_a_missing_figure_leaves_the_rest_of_the_answer(spark, sf0001):
+    ev = N.evidence(read_table(spark, sf0001, "questions"), read_table(spark, sf0001, "monthly_tracks"))
+    ev = ev.where("comp_bridge is not null and has_rows").withColumn(
+        "comp_bridge", F.col("comp_bridge").withField("actual_pay", F.lit(None).cast("double")))
+    texts = [r["answer"] for r in N.answers(ev).collect()]
+    assert texts and all("actual pay n/a, variance $" in t for t in texts)
 
 
 def test_reports_render(spark, sf0001):
