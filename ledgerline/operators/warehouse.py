@@ -280,9 +280,7 @@ def validate_drivers(entities: DataFrame, geo_drivers: DataFrame,
                                   F.lit("unknown_entity").alias("reason")))
         out = unknown_code.unionByName(unknown_entity)
         if table == "function_drivers":
-            bad = (F.col("alloc_lines").isNull() | F.col("alloc_shares").isNull()
-                   | (F.size("alloc_lines") != F.size("alloc_shares")))
-            out = out.unionByName(rows.filter(bad).select(
+            out = out.unionByName(rows.filter(unpaired_lists()).select(
                 F.lit(table).alias("table_name"), "entity_id", "code",
                 F.lit("list_length").alias("reason")))
         return out
@@ -293,6 +291,46 @@ def validate_drivers(entities: DataFrame, geo_drivers: DataFrame,
             .dropDuplicates())
 
 
+def code_key(code) -> Column:
+    """A code without outer white space and in upper case."""
+    return F.upper(F.btrim(F.col(code), F.lit(" \t\r\n\v\f")))
+
+
+def declared_codes(code_lists: DataFrame, list_names) -> DataFrame:
+    """Declared codes keyed by ``code_key``."""
+    return (code_lists.filter(F.col("list_name").isin(list(list_names)))
+            .select(code_key("code").alias("_key"), F.col("code").alias("_declared"))
+            .dropDuplicates(["_key"]))
+
+
+def unpaired_lists() -> Column:
+    """Whether a function's pay lines and their shares do not pair up."""
+    return (F.col("alloc_lines").isNull() | F.col("alloc_shares").isNull()
+            | (F.size("alloc_lines") != F.size("alloc_shares")))
+
+
+def quarantine(rejects: DataFrame, code_lists: DataFrame) -> DataFrame:
+    """Rejected driver rows with what a build does about them.
+
+    ``corrected_code`` is the declared code that differs from the reported one
+    only in case or outer white space. ``action`` is ``corrected`` where there
+    is one, ``failed`` for other unknown codes, which stop a build, and
+    ``left out`` for rows that a build does without.
+    """
+    lists = {"geo": "geo_drivers", "function": "function_drivers"}
+    known = None
+    for name, table in lists.items():
+        codes = declared_codes(code_lists, [name]).withColumn("table_name", F.lit(table))
+        known = codes if known is None else known.unionByName(codes)
+    corrected = F.when(F.col("reason") == "unknown_code", F.col("_declared"))
+    return (rejects.withColumn("_key", code_key("code"))
+            .join(F.broadcast(known), ["table_name", "_key"], "left")
+            .select("table_name", "entity_id", "code", "reason", corrected.alias("corrected_code"),
+                    F.when(corrected.isNotNull(), "corrected")
+                    .when(F.col("reason") == "unknown_code", "failed")
+                    .otherwise("left out").alias("action")))
+
+
 class UnknownCodeError(ValueError):
     """Driver rows name codes missing from the declared code lists."""
 

@@ -80,10 +80,13 @@ def widen_members(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validate_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return W.validate_drivers(_t(spark, tables_dir, "entities"),
-                              _t(spark, tables_dir, "geo_drivers"),
-                              _t(spark, tables_dir, "function_drivers"),
-                              _t(spark, tables_dir, "code_lists"))
+    """Offending driver rows; the ``driver_quarantine`` report adds what a build does about them."""
+    codes = _t(spark, tables_dir, "code_lists")
+    rejects = W.validate_drivers(_t(spark, tables_dir, "entities"),
+                                 _t(spark, tables_dir, "geo_drivers"),
+                                 _t(spark, tables_dir, "function_drivers"), codes)
+    sinks.write_report(spark, "driver_quarantine", W.quarantine(rejects, codes))
+    return rejects
 
 
 def star_frames(gold: DataFrame, code_lists: DataFrame,

@@ -128,3 +128,18 @@ def test_csv_keeps_spaces_quotes_and_empty_strings(spark):
     back = sorted((r["scenario"], r["event_notes"])
                   for r in sinks.read_csv_export(spark, out).collect())
     assert back == sorted(rows, key=lambda r: r[0])
+
+
+def test_quarantine_says_what_a_build_does_with_each_row(spark):
+    """Codes made up for the test."""
+    codes = spark.createDataFrame([("geo", "EU"), ("function", "Research")], "list_name string, code string")
+    rejects = spark.createDataFrame(
+        [("geo_drivers", 1, "\teu ", "unknown_code"), ("geo_drivers", 1, "XX", "unknown_code"),
+         ("geo_drivers", 2, None, "unknown_code"), ("geo_drivers", 9, "EU", "unknown_entity"),
+         ("function_drivers", 1, "Research", "list_length")],
+        "table_name string, entity_id long, code string, reason string")
+    got = {(r["code"], r["reason"]): (r["corrected_code"], r["action"])
+           for r in W.quarantine(rejects, codes).collect()}
+    assert got == {("\teu ", "unknown_code"): ("EU", "corrected"), ("XX", "unknown_code"): (None, "failed"),
+                   (None, "unknown_code"): (None, "failed"), ("EU", "unknown_entity"): (None, "left out"),
+                   ("Research", "list_length"): (None, "left out")}
