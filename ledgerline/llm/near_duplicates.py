@@ -145,26 +145,74 @@ def estimated_similarity(left: Column, right: Column) -> Column:
     return F.when(share > 0, 1 + SKETCH_BITS / (4.0 * SAMPLES) * F.log(share)).otherwise(0.0)
 
 
-def candidate_pairs(signatures: DataFrame) -> DataFrame:
+def shared_bands(signatures: DataFrame) -> DataFrame:
+    """A row per document and band that it shares with others, with the number of sharers."""
+    return (signatures.select("doc_id", F.explode(F.arrays_zip("bands", "ranks")).alias("b"))
+            .select("doc_id", F.col("b.bands").alias("band"), F.col("b.ranks").alias("rank"))
+            .withColumn("sharers", F.count("*").over(Window.partitionBy("band")))
+            .where("sharers > 1"))
+
+
+def _pairs_with(others: Column) -> list[Column]:
+    other = F.explode(F.array_distinct(F.array_compact(others)))
+    return [F.col("doc_id"), other.alias("other")]
+
+
+def _ordered(pairs: DataFrame) -> DataFrame:
+    return (pairs.where("other <> doc_id")
+            .select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b"))
+            .distinct())
+
+
+def candidate_pairs(bands: DataFrame) -> DataFrame:
     """Pairs worth comparing, a bounded number per document and band.
 
     Documents sharing a band are ordered by their later bands, so that the most
     alike stand next to each other. Each is paired with the band's smallest
-    doc_id and with the three before it, never with all. Every document meets
-    others in up to 32 bands, each with another order, which is what joins a
-    group of thousands without listing its pairs.
+    doc_id and with the three before it. That is every pair of a band of up to
+    four; for larger ones see :func:`pairs_between_groups`.
     """
-    rows = signatures.select("doc_id", F.explode(F.arrays_zip("bands", "ranks")).alias("b")).select(
-        "doc_id", F.col("b.bands").alias("band"), F.col("b.ranks").alias("rank"))
     order = Window.partitionBy("band").orderBy("rank", "doc_id")
     others = [F.min("doc_id").over(Window.partitionBy("band")),
               *(F.lag("doc_id", k).over(order) for k in range(1, NEIGHBOURS + 1))]
-    return (rows.withColumn("others", F.array_distinct(F.array(*others)))
-            .where(F.size("others") > 1)
-            .select("doc_id", F.explode("others").alias("other"))
-            .where("other <> doc_id")
-            .select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b"))
-            .distinct())
+    return _ordered(bands.withColumn("others", F.array(*others)).select(*_pairs_with(F.col("others"))))
+
+
+def pairs_between_groups(bands: DataFrame, groups: DataFrame) -> DataFrame:
+    """Pairs that may still join two groups which share a band.
+
+    Each document is paired with the nearest one of another group before and
+    after it in the band's order. A document left out of a large group thus
+    meets the members around it on both sides, up to the next outsider.
+    ``groups`` holds (document, group); a document without a row is its own.
+    """
+    rows = (bands.join(groups.toDF("doc_id", "component"), "doc_id", "left")
+            .withColumn("component", F.coalesce("component", "doc_id")))
+    for side, by in (("before", ["rank", "doc_id"]), ("after", [F.desc("rank"), F.desc("doc_id")])):
+        order = Window.partitionBy("band").orderBy(*by)
+        change = F.lag("component").over(order) != F.col("component")
+        rows = rows.withColumn(side, F.when(change, F.lag("doc_id").over(order)))
+        rows = rows.withColumn(side, F.last(side, ignorenulls=True).over(
+            order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    return _ordered(rows.select(*_pairs_with(F.array("before", "after"))))
+
+
+def _alike(pairs: DataFrame, signatures: DataFrame, threshold: float) -> DataFrame:
+    """Pairs whose odd sketches allow the wanted similarity."""
+    a, b = (signatures.select(F.col("doc_id").alias(x), F.col("sketch").alias(f"sketch_{x}")) for x in "ab")
+    return pairs.join(a, "a").join(b, "b").where(
+        estimated_similarity(F.col("sketch_a"), F.col("sketch_b")) >= LEAST_ESTIMATE + threshold - 0.75
+    ).select("a", "b")
+
+
+def _links(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """Pairs confirmed on the full shingle sets of their texts."""
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    full = staged(rows_with_ids(texts, wanted, "doc_id").dropDuplicates(["doc_id"])
+                  .mapInArrow(_full_sets, "id long, shingles binary"), "full-sets")
+    return staged(pairs.join(full.toDF("a", "set_a"), "a").join(full.toDF("b", "set_b"), "b")
+                  .select("a", "b", "set_a", "set_b")
+                  .mapInArrow(_confirm(threshold), "a long, b long"), "confirmed")
 
 
 def near_duplicates(documents: DataFrame, threshold: float = 0.75) -> DataFrame:
@@ -191,23 +239,24 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.75) -> DataFrame:
         ["doc_id", "set_a", "set_b"], "left_semi").dropDuplicates(["doc_id"])
     firsts = staged(firsts.select("doc_id", "bands", "ranks", "sketch"), "first-copies")
 
-    a, b = (firsts.select(F.col("doc_id").alias(x), F.col("sketch").alias(f"sketch_{x}")) for x in "ab")
-    pairs = candidate_pairs(firsts).join(a, "a").join(b, "b").where(
-        estimated_similarity(F.col("sketch_a"), F.col("sketch_b")) >= LEAST_ESTIMATE + threshold - 0.75)
-    pairs = staged(pairs.select("a", "b"), "pairs")
-
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    full = staged(rows_with_ids(texts, wanted, "doc_id").dropDuplicates(["doc_id"])
-                  .mapInArrow(_full_sets, "id long, shingles binary"), "full-sets")
-    links = (pairs.join(full.toDF("a", "set_a"), "a").join(full.toDF("b", "set_b"), "b")
-             .select("a", "b", "set_a", "set_b")
-             .mapInArrow(_confirm(threshold), "a long, b long"))
-    groups = connected_components(links, "a", "b").toDF("first_id", "component")
+    bands = staged(shared_bands(firsts), "shared-bands")
+    judged = staged(_alike(candidate_pairs(bands), firsts, threshold), "pairs")
+    groups = connected_components(_links(judged, texts, threshold), "a", "b")
+    crowded = bands.where(F.col("sharers") > NEIGHBOURS + 1)
+    while True:  # until no band holds a link between two groups that was not looked at
+        pairs = staged(_alike(pairs_between_groups(crowded, groups), firsts, threshold)
+                       .join(judged, ["a", "b"], "left_anti"), "pairs")
+        if pairs.isEmpty():
+            break
+        links = _links(pairs, texts, threshold)
+        if links.isEmpty():
+            break
+        judged = judged.unionByName(pairs)
+        groups = connected_components(groups.toDF("a", "b").unionByName(links), "a", "b")
+    groups = groups.toDF("first_id", "component")
     return (signed.select("doc_id", "n_shingles", "set_a", "set_b")
             .join(sets.join(groups, "first_id", "left"), ["set_a", "set_b"], "left")
             .withColumn("component_id", F.when(F.col("n_shingles") == 0, F.col("doc_id"))
                         .when(F.col("doc_id").isNotNull(), F.coalesce("component", "first_id")))
             .select("doc_id", "n_shingles", "component_id",
                     F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(False)).alias("kept")))
-
-

@@ -4,7 +4,7 @@ import os
 import random
 import re
 
-from ledgerline.llm.near_duplicates import near_duplicates
+from ledgerline.llm.near_duplicates import near_duplicates, pairs_between_groups
 
 
 def shingles(text):
@@ -69,3 +69,10 @@ def test_sample_documents(spark):
     sample = {r.doc_id: r.text for r in frame.select("doc_id", "text").collect() if r.doc_id % 4 == 0}
     part = frame.where("doc_id % 4 = 0")
     assert result(part) == brute_force(sample)
+
+
+def test_a_document_left_out_meets_all_around_it(spark):
+    bands = spark.createDataFrame([(i, 7, i) for i in range(1, 10)], "doc_id long, band long, rank long")
+    groups = spark.createDataFrame([(i, 1) for i in range(1, 10) if i != 4], "node long, component long")
+    got = {(r.a, r.b) for r in pairs_between_groups(bands, groups).collect()}
+    assert got == {(min(i, 4), max(i, 4)) for i in range(1, 10) if i != 4}
