@@ -153,9 +153,8 @@ def shared_bands(signatures: DataFrame) -> DataFrame:
             .where("sharers > 1"))
 
 
-def _pairs_with(others: Column) -> list[Column]:
-    other = F.explode(F.array_distinct(F.array_compact(others)))
-    return [F.col("doc_id"), other.alias("other")]
+def _may_link(left: Column, right: Column, threshold: float) -> Column:
+    return estimated_similarity(left, right) >= LEAST_ESTIMATE + threshold - 0.75
 
 
 def _ordered(pairs: DataFrame) -> DataFrame:
@@ -175,34 +174,38 @@ def candidate_pairs(bands: DataFrame) -> DataFrame:
     order = Window.partitionBy("band").orderBy("rank", "doc_id")
     others = [F.min("doc_id").over(Window.partitionBy("band")),
               *(F.lag("doc_id", k).over(order) for k in range(1, NEIGHBOURS + 1))]
-    return _ordered(bands.withColumn("others", F.array(*others)).select(*_pairs_with(F.col("others"))))
+    return _ordered(bands.withColumn("others", F.array_distinct(F.array_compact(F.array(*others))))
+                    .select("doc_id", F.explode("others").alias("other")))
 
 
-def pairs_between_groups(bands: DataFrame, groups: DataFrame) -> DataFrame:
+def pairs_between_groups(bands: DataFrame, groups: DataFrame, threshold: float) -> DataFrame:
     """Pairs that may still join two groups which share a band.
 
     Each document is paired with the nearest one of another group before and
     after it in the band's order. A document left out of a large group thus
     meets the members around it on both sides, up to the next outsider.
-    ``groups`` holds (document, group); a document without a row is its own.
+    Their sketches travel along and are compared in place, so only pairs that
+    may be similar are listed. ``groups`` holds (document, group); a document
+    without a row is its own.
     """
     rows = (bands.join(groups.toDF("doc_id", "component"), "doc_id", "left")
             .withColumn("component", F.coalesce("component", "doc_id")))
     for side, by in (("before", ["rank", "doc_id"]), ("after", [F.desc("rank"), F.desc("doc_id")])):
         order = Window.partitionBy("band").orderBy(*by)
         change = F.lag("component").over(order) != F.col("component")
-        rows = rows.withColumn(side, F.when(change, F.lag("doc_id").over(order)))
+        rows = rows.withColumn(side, F.when(change, F.lag(F.struct("doc_id", "sketch")).over(order)))
         rows = rows.withColumn(side, F.last(side, ignorenulls=True).over(
             order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    return _ordered(rows.select(*_pairs_with(F.array("before", "after"))))
+    near = rows.select("doc_id", "sketch", F.explode(F.array_compact(F.array("before", "after"))).alias("near"))
+    return _ordered(near.where(_may_link(F.col("sketch"), F.col("near.sketch"), threshold))
+                    .select("doc_id", F.col("near.doc_id").alias("other")))
 
 
 def _alike(pairs: DataFrame, signatures: DataFrame, threshold: float) -> DataFrame:
     """Pairs whose odd sketches allow the wanted similarity."""
     a, b = (signatures.select(F.col("doc_id").alias(x), F.col("sketch").alias(f"sketch_{x}")) for x in "ab")
-    return pairs.join(a, "a").join(b, "b").where(
-        estimated_similarity(F.col("sketch_a"), F.col("sketch_b")) >= LEAST_ESTIMATE + threshold - 0.75
-    ).select("a", "b")
+    return (pairs.join(a, "a").join(b, "b")
+            .where(_may_link(F.col("sketch_a"), F.col("sketch_b"), threshold)).select("a", "b"))
 
 
 def _links(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
@@ -242,9 +245,9 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.75) -> DataFrame:
     bands = staged(shared_bands(firsts), "shared-bands")
     judged = staged(_alike(candidate_pairs(bands), firsts, threshold), "pairs")
     groups = connected_components(_links(judged, texts, threshold), "a", "b")
-    crowded = bands.where(F.col("sharers") > NEIGHBOURS + 1)
+    crowded = bands.where(F.col("sharers") > NEIGHBOURS + 1).join(firsts.select("doc_id", "sketch"), "doc_id")
     while True:  # until no band holds a link between two groups that was not looked at
-        pairs = staged(_alike(pairs_between_groups(crowded, groups), firsts, threshold)
+        pairs = staged(pairs_between_groups(crowded, groups, threshold)
                        .join(judged, ["a", "b"], "left_anti"), "pairs")
         if pairs.isEmpty():
             break

@@ -72,7 +72,8 @@ def test_sample_documents(spark):
 
 
 def test_a_document_left_out_meets_all_around_it(spark):
-    bands = spark.createDataFrame([(i, 7, i) for i in range(1, 10)], "doc_id long, band long, rank long")
+    bands = spark.createDataFrame([(i, 7, i, [0] * 8) for i in range(1, 10)],
+                                  "doc_id long, band long, rank long, sketch array<long>")
     groups = spark.createDataFrame([(i, 1) for i in range(1, 10) if i != 4], "node long, component long")
-    got = {(r.a, r.b) for r in pairs_between_groups(bands, groups).collect()}
+    got = {(r.a, r.b) for r in pairs_between_groups(bands, groups, 0.75).collect()}
     assert got == {(min(i, 4), max(i, 4)) for i in range(1, 10) if i != 4}
