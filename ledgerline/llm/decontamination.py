@@ -5,6 +5,9 @@ their kind, all else stays, without case and outer punctuation. Windows of eight
 template words of the benchmark are looked up in every document. Where they
 match, the replaced values are compared: one value of the question must always
 have the same counterpart in the document.
+
+Names are told by their capitals, which a copy in other case does not keep. So
+every text is also read in lower case, where names are words like all others.
 """
 
 from __future__ import annotations
@@ -13,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -60,7 +64,7 @@ def template_words(part: WordSlice) -> tuple[np.ndarray, np.ndarray, np.ndarray,
 
 
 def _template_windows(known: np.ndarray | None):
-    """Windows of each text; with ``known`` (sorted hashes), only those among them."""
+    """Windows of each text, as written and in lower case; with ``known`` (sorted hashes), only those among them."""
     likely = None
     if known is not None:
         likely = np.zeros(1 << 22, bool)
@@ -68,35 +72,41 @@ def _template_windows(known: np.ndarray | None):
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in word_slices(batch.column(1), hashed=False):
-                if len(part.starts) < WINDOW_WORDS:
-                    continue
-                words, kinds, starts, ends = template_words(part)
-                windows = window_hashes(words, WINDOW_WORDS)
-                rows = np.repeat(np.arange(part.rows), np.diff(part.bounds))
-                good = rows[:len(windows)] == rows[WINDOW_WORDS - 1:]
-                if likely is not None:
-                    good &= likely[windows >> np.uint64(42)]
-                at = np.flatnonzero(good)
-                if known is not None and len(at):
-                    near = np.minimum(np.searchsorted(known, windows[at]), len(known) - 1)
-                    at = at[known[near] == windows[at]]
-                literals = np.r_[0, np.cumsum(kinds == 0)]
-                at = at[literals[at + WINDOW_WORDS] - literals[at] >= LEAST_LITERALS]
-                if not len(at):
-                    continue
-                text = part.data.tobytes()
-                slots = [[text[starts[w]:ends[w]].decode("utf-8", "replace").lower()
-                          for w in range(a, a + WINDOW_WORDS) if kinds[w]] for a in at]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(part.first_row + rows[at])),
-                     pa.array((at - part.bounds[rows[at]]).astype(np.int32)),
-                     pa.array(windows[at].view(np.int64)), pa.array(slots, pa.list_(pa.string()))],
-                    ["id", "place", "words", "slots"])
+            for at in range(0, batch.num_rows, 1000):
+                ids, texts = batch.slice(at, 1000).columns
+                yield from read(ids, texts, True)
+                yield from read(ids, pc.utf8_lower(texts), False)
+
+    def read(ids: pa.Array, texts: pa.Array, cased: bool) -> Iterator[pa.RecordBatch]:
+        for part in word_slices(texts, hashed=False):
+            if len(part.starts) < WINDOW_WORDS:
+                continue
+            words, kinds, starts, ends = template_words(part)
+            windows = window_hashes(words, WINDOW_WORDS)
+            rows = np.repeat(np.arange(part.rows), np.diff(part.bounds))
+            good = rows[:len(windows)] == rows[WINDOW_WORDS - 1:]
+            if likely is not None:
+                good &= likely[windows >> np.uint64(42)]
+            at = np.flatnonzero(good)
+            if known is not None and len(at):
+                near = np.minimum(np.searchsorted(known, windows[at]), len(known) - 1)
+                at = at[known[near] == windows[at]]
+            literals = np.r_[0, np.cumsum(kinds == 0)]
+            at = at[literals[at + WINDOW_WORDS] - literals[at] >= LEAST_LITERALS]
+            if not len(at):
+                continue
+            text = part.data.tobytes()
+            slots = [[text[starts[w]:ends[w]].decode("utf-8", "replace").lower()
+                      for w in range(a, a + WINDOW_WORDS) if kinds[w]] for a in at]
+            yield pa.RecordBatch.from_arrays(
+                [ids.take(pa.array(part.first_row + rows[at])), pa.array(np.full(len(at), cased)),
+                 pa.array((at - part.bounds[rows[at]]).astype(np.int32)),
+                 pa.array(windows[at].view(np.int64)), pa.array(slots, pa.list_(pa.string()))],
+                ["id", "cased", "place", "words", "slots"])
     return find
 
 
-WINDOW_ROW = "id long, place int, words long, slots array<string>"
+WINDOW_ROW = "id long, cased boolean, place int, words long, slots array<string>"
 
 
 def _windows(texts: DataFrame, key: str, known: np.ndarray | None = None) -> DataFrame:
@@ -110,15 +120,17 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, least_share: float =
     ``documents`` needs ``doc_id`` and ``text``, ``benchmark`` needs ``item_id`` and
     ``text``. Returns ``doc_id, item_id, share, verbatim``: the share of the item's
     windows found (at least ``least_share``), and whether numbers, names and units are
-    the item's own. Rows that repeat an id count as one text.
+    the item's own. Rows that repeat an id count as one text. Copies in capitals or
+    other case are found too, if they keep the names; a pair found as written and in
+    lower case has the figures of the texts as written.
 
     Windows with fewer than four literal words say too little and are not compared, so
     items without any other window, null or empty ones among them, are never found.
     The benchmark's window hashes go to every task in blocks of at most four million.
     """
     items = _windows(benchmark, "item_id").select(
-        F.col("id").alias("item_id"), F.col("place").alias("item_place"), "words",
-        F.col("slots").alias("item_slots")).dropDuplicates(["item_id", "item_place"])
+        F.col("id").alias("item_id"), "cased", F.col("place").alias("item_place"), "words",
+        F.col("slots").alias("item_slots")).dropDuplicates(["item_id", "cased", "item_place"])
     blocks = -(-items.count() // BLOCK_WINDOWS)
     hits = None
     for block in range(max(blocks, 1)):
@@ -127,17 +139,19 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, least_share: float =
         found = _windows(documents, "doc_id", known)
         hits = found if hits is None else hits.union(found)
 
-    sizes = items.groupBy("item_id").agg(F.count("*").alias("windows"))
-    pairs = hits.join(items, "words").select(
-        F.col("id").alias("doc_id"), "item_id", "item_place", (F.col("place") - F.col("item_place")).alias("shift"),
+    sizes = items.groupBy("item_id", "cased").agg(F.count("*").alias("windows"))
+    pairs = hits.join(items, ["words", "cased"]).select(
+        F.col("id").alias("doc_id"), "item_id", "cased", "item_place", (F.col("place") - F.col("item_place")).alias("shift"),
         F.arrays_zip(F.col("item_slots").alias("theirs"), F.col("slots").alias("ours")).alias("slots"))
-    placed = pairs.groupBy("doc_id", "item_id", "shift").agg(
+    placed = pairs.groupBy("doc_id", "item_id", "cased", "shift").agg(
         F.collect_set("item_place").alias("places"),
         F.array_distinct(F.flatten(F.collect_set("slots"))).alias("slots"))
     theirs = F.transform("slots", lambda s: s["theirs"])
     consistent = placed.where(F.size(F.array_distinct(theirs)) == F.size("slots"))
-    return (consistent.groupBy("doc_id", "item_id").agg(
+    shares = (consistent.groupBy("doc_id", "item_id", "cased").agg(
         F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("found"),
         F.min(F.forall("slots", lambda s: s["theirs"] == s["ours"])).alias("verbatim"))
-        .join(sizes, "item_id").withColumn("share", F.col("found") / F.col("windows"))
-        .where(F.col("share") >= least_share).select("doc_id", "item_id", "share", "verbatim"))
+        .join(sizes, ["item_id", "cased"]).withColumn("share", F.col("found") / F.col("windows"))
+        .where(F.col("share") >= least_share))
+    return (shares.groupBy("doc_id", "item_id").agg(F.max_by(F.struct("share", "verbatim"), "cased").alias("best"))
+            .select("doc_id", "item_id", "best.share", "best.verbatim"))

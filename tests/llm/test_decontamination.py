@@ -21,11 +21,19 @@ def test_verbatim_changed_and_clean(spark):
              (6, ""), (7, " ".join(QUESTION.split()[:12]) + FILLER), (8, FILLER + QUESTION), (8, FILLER + QUESTION),
              (9, " ".join(str(n) for n in range(500))), (10, QUESTION + " " + CHANGED)]
     found = leaks(spark, texts, [(1, QUESTION), (2, None), (3, "short"), (4, " ".join(map(str, range(40))))])
-    assert {(d, i): v for d, i, _, v in found if d != 4} == {
-        (1, 1): True, (2, 1): False, (8, 1): True, (10, 1): False}
+    assert {(d, i): v for d, i, _, v in found} == {
+        (1, 1): True, (2, 1): False, (4, 1): True, (8, 1): True, (10, 1): False}
     assert all(share >= 0.5 for _, _, share, _ in found)
 
 
+def test_copies_in_any_case(spark):
+    accented = QUESTION.replace("old", "déjà vu")
+    texts = [(1, accented.lower()), (2, accented.upper()), (3, accented.title()),
+             (4, accented.upper().replace("120", "77")), (5, INCONSISTENT.upper())]
+    assert [(d, share, v) for d, _, share, v in leaks(spark, texts, [(1, accented)])] == [
+        (1, 1.0, True), (2, 1.0, True), (3, 1.0, True), (4, 1.0, False)]
+
+
 def test_values_must_correspond(spark):
     assert leaks(spark, [(1, INCONSISTENT)], [(1, QUESTION)]) == []
 
