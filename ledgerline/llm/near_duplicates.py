@@ -9,6 +9,7 @@ are dropped before their full sets are compared.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,6 +26,7 @@ BANDS, BAND_ROWS = 32, 4
 SAMPLES = BANDS * BAND_ROWS
 SKETCH_BITS = 512
 NEIGHBOURS = 3
+BLOCK_ROWS = 2048
 #: Pairs of true similarity 0.75 fall under this estimate about twice in a million.
 LEAST_ESTIMATE = 0.55
 
@@ -138,11 +140,11 @@ def _confirm(threshold: float):
     return confirm
 
 
-def estimated_similarity(left: Column, right: Column) -> Column:
-    """Similarity of two sets from the differing bits of their odd sketches."""
-    differing = sum(F.bit_count(left[i].bitwiseXOR(right[i])) for i in range(SKETCH_BITS // 64))
-    share = F.lit(1.0) - differing * (2.0 / SKETCH_BITS)
-    return F.when(share > 0, 1 + SKETCH_BITS / (4.0 * SAMPLES) * F.log(share)).otherwise(0.0)
+def _may_link(left: Column, right: Column, threshold: float) -> Column:
+    """Whether two odd sketches differ in few enough bits for the wanted similarity."""
+    least = LEAST_ESTIMATE + threshold - 0.75
+    most = SKETCH_BITS / 2 * (1 - math.exp((least - 1) * 4 * SAMPLES / SKETCH_BITS))
+    return sum(F.bit_count(left[i].bitwiseXOR(right[i])) for i in range(SKETCH_BITS // 64)) <= math.floor(most)
 
 
 def shared_bands(signatures: DataFrame) -> DataFrame:
@@ -153,10 +155,6 @@ def shared_bands(signatures: DataFrame) -> DataFrame:
             .where("sharers > 1"))
 
 
-def _may_link(left: Column, right: Column, threshold: float) -> Column:
-    return estimated_similarity(left, right) >= LEAST_ESTIMATE + threshold - 0.75
-
-
 def _ordered(pairs: DataFrame) -> DataFrame:
     return (pairs.where("other <> doc_id")
             .select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b"))
@@ -179,26 +177,36 @@ def candidate_pairs(bands: DataFrame) -> DataFrame:
 
 
 def pairs_between_groups(bands: DataFrame, groups: DataFrame, threshold: float) -> DataFrame:
-    """Pairs that may still join two groups which share a band.
+    """All pairs of different groups that share a band and whose sketches allow a link.
 
-    Each document is paired with the nearest one of another group before and
-    after it in the band's order. A document left out of a large group thus
-    meets the members around it on both sides, up to the next outsider.
-    Their sketches travel along and are compared in place, so only pairs that
-    may be similar are listed. ``groups`` holds (document, group); a document
+    Of two documents in different groups, at least one is outside the band's
+    largest group. So the documents outside it are compared with all of the band,
+    in blocks of about 2,048 by 2,048 that are tasks' keys of their own. A band that
+    one group fills costs nothing. ``groups`` holds (document, group); a document
     without a row is its own.
     """
     rows = (bands.join(groups.toDF("doc_id", "component"), "doc_id", "left")
-            .withColumn("component", F.coalesce("component", "doc_id")))
-    for side, by in (("before", ["rank", "doc_id"]), ("after", [F.desc("rank"), F.desc("doc_id")])):
-        order = Window.partitionBy("band").orderBy(*by)
-        change = F.lag("component").over(order) != F.col("component")
-        rows = rows.withColumn(side, F.when(change, F.lag(F.struct("doc_id", "sketch")).over(order)))
-        rows = rows.withColumn(side, F.last(side, ignorenulls=True).over(
-            order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    near = rows.select("doc_id", "sketch", F.explode(F.array_compact(F.array("before", "after"))).alias("near"))
-    return _ordered(near.where(_may_link(F.col("sketch"), F.col("near.sketch"), threshold))
-                    .select("doc_id", F.col("near.doc_id").alias("other")))
+            .select("band", "doc_id", "sketch", F.coalesce("component", "doc_id").alias("component")))
+    sizes = (rows.groupBy("band", "component").agg(F.count("*").alias("n")).groupBy("band")
+             .agg(F.max(F.struct("n", "component")).alias("largest"), F.sum("n").alias("n"))
+             .where(F.col("n") > F.col("largest.n"))
+             .select("band", F.col("largest.component").alias("largest"),
+                     F.ceil(F.col("n") / BLOCK_ROWS).alias("blocks"),
+                     F.ceil((F.col("n") - F.col("largest.n")) / BLOCK_ROWS).alias("outer_blocks")))
+    rows = staged(rows.join(sizes, "band"), "mixed-bands")
+
+    def cells(part: DataFrame, own: str, own_blocks: str, across: str, across_blocks: str) -> DataFrame:
+        return (part.withColumn(own, F.pmod(F.xxhash64("doc_id"), own_blocks))
+                .withColumn(across, F.explode(F.sequence(F.lit(0).cast("long"), F.col(across_blocks) - 1))))
+
+    every = cells(rows, "block", "blocks", "outer_block", "outer_blocks")
+    outer = cells(rows.where("component <> largest"), "outer_block", "outer_blocks", "block", "blocks").select(
+        "band", "block", "outer_block", F.col("doc_id").alias("other"), F.col("component").alias("other_component"),
+        F.col("sketch").alias("other_sketch"))
+    return _ordered(every.join(outer, ["band", "block", "outer_block"])
+                    .where(F.col("component") != F.col("other_component"))
+                    .where((F.col("component") == F.col("largest")) | (F.col("doc_id") < F.col("other")))
+                    .where(_may_link(F.col("sketch"), F.col("other_sketch"), threshold)))
 
 
 def _alike(pairs: DataFrame, signatures: DataFrame, threshold: float) -> DataFrame:
@@ -246,15 +254,9 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.75) -> DataFrame:
     judged = staged(_alike(candidate_pairs(bands), firsts, threshold), "pairs")
     groups = connected_components(_links(judged, texts, threshold), "a", "b")
     crowded = bands.where(F.col("sharers") > NEIGHBOURS + 1).join(firsts.select("doc_id", "sketch"), "doc_id")
-    while True:  # until no band holds a link between two groups that was not looked at
-        pairs = staged(pairs_between_groups(crowded, groups, threshold)
-                       .join(judged, ["a", "b"], "left_anti"), "pairs")
-        if pairs.isEmpty():
-            break
+    pairs = staged(pairs_between_groups(crowded, groups, threshold).join(judged, ["a", "b"], "left_anti"), "pairs")
+    if not pairs.isEmpty():
         links = _links(pairs, texts, threshold)
-        if links.isEmpty():
-            break
-        judged = judged.unionByName(pairs)
         groups = connected_components(groups.toDF("a", "b").unionByName(links), "a", "b")
     groups = groups.toDF("first_id", "component")
     return (signed.select("doc_id", "n_shingles", "set_a", "set_b")

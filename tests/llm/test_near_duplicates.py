@@ -77,3 +77,28 @@ def test_a_document_left_out_meets_all_around_it(spark):
     groups = spark.createDataFrame([(i, 1) for i in range(1, 10) if i != 4], "node long, component long")
     got = {(r.a, r.b) for r in pairs_between_groups(bands, groups, 0.75).collect()}
     assert got == {(min(i, 4), max(i, 4)) for i in range(1, 10) if i != 4}
+
+
+def test_groups_behind_an_unlinked_neighbour_meet(spark):
+    """Nine documents of one band, each alone: only the first and last are alike."""
+    rng = random.Random(1)
+    sketches = [[0] * 8, *[[rng.getrandbits(63) for _ in range(8)] for _ in range(7)], [0] * 8]
+    bands = spark.createDataFrame([(i, 7, i, s) for i, s in enumerate(sketches, 1)],
+                                  "doc_id long, band long, rank long, sketch array<long>")
+    nobody = spark.createDataFrame([], "node long, component long")
+    assert [(r.a, r.b) for r in pairs_between_groups(bands, nobody, 0.75).collect()] == [(1, 9)]
+
+
+def test_copies_that_resemble_only_their_original(spark):
+    """Made-up texts: copies with another passage replaced in each, some by too much to be linked."""
+    rng = random.Random(5)
+    texts = {}
+    for family in range(6):
+        original = [f"w{rng.randrange(10**6)}" for _ in range(300)]
+        for copy in range(60):
+            length = 0 if copy == 30 else 31 if copy % 2 else 43
+            at = rng.randrange(300 - length)
+            changed = [f"w{rng.randrange(10**6)}" for _ in range(length)]
+            texts[family * 100 + copy] = " ".join(original[:at] + changed + original[at + length:])
+    frame = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    assert result(frame) == brute_force(texts)
