@@ -10,15 +10,18 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import reduce
+from urllib.parse import urljoin
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from ledgerline.llm.components import connected_components
 
 _A_TO_Z = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _LINK_TAG = r"(?is)<link\s[^>]*\brel\s*=\s*[\"']?canonical\b[^>]*>"
 _REFRESH_TAG = r"(?is)<meta\s[^>]*\bhttp-equiv\s*=\s*[\"']?refresh\b[^>]*>"
+_BASE_TAG = r"(?is)<base\s[^>]*>"
 _HREF = r"(?is)\bhref\s*=\s*[\"']?([^\"'\s>]+)"
 _REFRESH_URL = r"(?is)\burl\s*=\s*[\"']?([^\"'\s>]+)"
 
@@ -56,16 +59,31 @@ def matching_rule(host: Column, path: Column, rules: list[Rule]) -> Column:
     return F.coalesce(*choices)
 
 
+@F.udf(StringType())
+def _resolved(url: str, base: str, target: str) -> str | None:
+    """Full address of a relative target; null if one of the addresses is malformed."""
+    try:
+        return urljoin(urljoin(url, base), target)
+    except ValueError:
+        return None
+
+
 def alias_links(pages: DataFrame) -> DataFrame:
-    """``(url, target)`` for every page whose html names a canonical address or refreshes to one."""
-    def target(tag: str, attribute: str) -> Column:
-        return F.regexp_extract(F.regexp_extract("html", tag, 0), attribute, 1)
-
-    found = F.array(target(_LINK_TAG, _HREF), target(_REFRESH_TAG, _REFRESH_URL))
-    return (pages.where("url is not null and html is not null")
-            .select("url", F.explode(found).alias("target"))
-            .withColumn("target", F.regexp_replace("target", "&amp;", "&"))
-            .where("target like '%://%' and target <> url"))
+    """``(url, target)`` for every page whose html names a canonical address or refreshes to one.
+
+    Relative targets are resolved against the page's base address, which is its own url
+    unless the html names another.
+    """
+    def named(tag: str, attribute: str) -> Column:
+        return F.regexp_replace(F.regexp_extract(F.regexp_extract("html", tag, 0), attribute, 1), "&amp;", "&")
+
+    found = F.array(*(F.struct(named(_BASE_TAG, _HREF).alias("base"), target.alias("target"))
+                      for target in (named(_LINK_TAG, _HREF), named(_REFRESH_TAG, _REFRESH_URL))))
+    links = (pages.where("url is not null and html is not null")
+             .select("url", F.inline(found)).where("target <> ''"))
+    full = F.col("target").rlike("^[A-Za-z][A-Za-z0-9+.-]*://")
+    return (links.withColumn("target", F.when(full, F.col("target")).otherwise(_resolved("url", "base", "target")))
+            .where("target like '%://%' and target <> url").select("url", "target"))
 
 
 def judge_urls(pages: DataFrame, rules: list[Rule], redirects: DataFrame | None = None) -> DataFrame:

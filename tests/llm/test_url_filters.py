@@ -49,5 +49,18 @@ def test_blocks_reach_aliases_unless_allowed(spark):
     assert {r.verdict for r in judge_urls(frame, parse_rules(RULES), more).where("page_id = 5").collect()} == {"block"}
 
 
+def test_blocks_reach_aliases_named_by_relative_links(spark):
+    """Made-up pages whose links leave out the scheme, the host or the folder."""
+    link = '<link rel="canonical" href="{}">'
+    rows = [(1, "http://c.org/1", link.format("//b.net/es/1")), (2, "http://b.net/go/2", link.format("/es/2")),
+            (3, "http://b.net/go/3", '<meta http-equiv="refresh" content="0; url=../fr/3">'),
+            (4, "http://c.org/4", '<base href="http://b.net/es/">' + link.format("4")),
+            (5, "http://b.net/go/5", link.format("mailto:x")), (6, "http://b.net/go/6", link.format("//[b/es/")),
+            (7, "http://b.net/go/7", link.format("/next?to=http://b.net/es/2"))]
+    frame = spark.createDataFrame([(*r, "") for r in rows], SCHEMA)
+    got = {r.page_id: r.verdict for r in judge_urls(frame, parse_rules(RULES)).collect()}
+    assert got == {i: "block" if i < 5 else "allow" for i in range(1, 8)}
+
+
 def test_empty_table(spark):
     assert judge_urls(spark.createDataFrame([], SCHEMA), parse_rules(RULES)).collect() == []
