@@ -29,7 +29,9 @@ _KINDS = {
     "box": "html body div section address details summary center hr",
 }
 KIND = {tag: kind for kind, tags in _KINDS.items() for tag in tags.split()}
-UNSEEN = frozenset("script style noscript template title svg iframe textarea object canvas head math select".split())
+UNSEEN = frozenset("script style noscript noframes template title svg iframe textarea object canvas head math select".split())
+#: Tags that leave a head open; any other, or text, ends it where its end tag is left out.
+IN_HEAD = frozenset("html head base basefont bgsound link meta noframes noscript script style template title".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Words in a class, id or role that name what surrounds an article, and what holds one.
 AROUND = frozenset("ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments cookie cookies "
@@ -93,6 +95,11 @@ class PageTree(HTMLParser):
                 return
 
     def handle_starttag(self, tag, attrs):
+        if self.hidden == ["head"]:
+            if tag == "head":
+                return
+            if tag not in IN_HEAD:
+                self.hidden.clear()
         if tag in UNSEEN and tag not in VOID:
             self.hidden.append(tag)
         elif self.hidden:
@@ -130,6 +137,8 @@ class PageTree(HTMLParser):
             self.hidden.remove(tag)
 
     def handle_data(self, data):
+        if self.hidden == ["head"] and data.strip():
+            self.hidden.clear()
         if self.hidden:
             return
         self.parts.append(data)

@@ -4,7 +4,7 @@ import html
 import os
 import re
 
-from ledgerline.llm.main_text import extract_main_text, learn_content
+from ledgerline.llm.main_text import PageTree, extract_main_text, learn_content
 
 TEXT = "The river rose by two metres overnight, and the lower town was cut off. Boats were sent at noon."
 SURROUNDED = f"""<!doctype html><html><head><title>T</title><style>p{{}}</style></head><body>
@@ -33,6 +33,13 @@ def test_articles_without_surroundings(spark):
     assert extract_main_text(frame.limit(0), learn_content(frame.limit(0))).collect() == []
 
 
+def test_head_without_end_tag():
+    head = "<html><head><meta charset=utf-8><title>T</title><script>var a;</script>\n"
+    for body in ("<body><p>Seen.", "<p>Seen.</p>", "Seen.", "<head><body>Seen.", "</head><body>Seen.",
+                 "<svg><text>x</text></svg>Seen."):
+        assert [text for _, text in PageTree(head + body).blocks] == ["Seen."]
+
+
 def test_sample_pages(spark):
     pages = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "pages.parquet"))
     source = {r.page_id: r.html for r in pages.collect()}
