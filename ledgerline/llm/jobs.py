@@ -8,7 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm.decontamination import find_leaks
+from ledgerline.llm.filter_audit import audit_filters
+from ledgerline.llm.fingerprints import fingerprint_groups
 from ledgerline.llm.language_id import identify_languages, learn_languages
+from ledgerline.llm.lexical_search import rank_documents
 from ledgerline.llm.main_text import extract_main_text, learn_content
 from ledgerline.llm.near_duplicates import near_duplicates
 from ledgerline.llm.packing import pack
@@ -95,3 +98,18 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Main text of every crawled page, by a model trained on pages that mark theirs."""
     pages = read_table(spark, tables_dir, "pages")
     return extract_main_text(pages, learn_content(pages))
+
+
+def fingerprint_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SimHash fingerprint of every document and its group of documents with close ones."""
+    return fingerprint_groups(read_table(spark, tables_dir, "documents"))
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five document filters remove, alone and in every order, per language."""
+    return audit_filters(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
+
+
+def benchmark_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that rank highest for each benchmark question."""
+    return rank_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
