@@ -1,8 +1,7 @@
-"""Per-series forecasting models, run inside Spark tasks on one series each.
+"""Per-series forecasting models, run inside Spark tasks.
 
-Each model takes one entity's monthly series as NumPy arrays and returns
-``h`` forecasts, or ``None`` when the fit fails or is not finite. The
-methods follow published recipes: ARIMA by Hannan and Rissanen (1982)
+Models take monthly series as NumPy arrays and return ``h`` forecasts, or
+``None`` when the fit fails or is not finite. The methods follow published recipes: ARIMA by Hannan and Rissanen (1982)
 two-stage least squares, an additive piecewise-linear trend with yearly
 Fourier seasonality after Taylor and Letham (2018), and gradient-boosted
 regression trees after Friedman (2001).
@@ -22,17 +21,18 @@ def _lstsq(X: np.ndarray, y: np.ndarray) -> np.ndarray:
     return np.linalg.lstsq(X, y, rcond=None)[0]
 
 
-def arima_212(y: np.ndarray, h: int) -> np.ndarray | None:
+def arima_212(y: np.ndarray, h: int, long_order: int = 4) -> np.ndarray | None:
     """ARIMA(2,1,2) with drift: first difference, then Hannan-Rissanen.
 
-    A long autoregression estimates the innovations; the ARMA(2,2)
-    coefficients then come from one least-squares regression on lagged
-    values and lagged innovations. Future innovations are zero.
+    An autoregression of ``long_order`` lags estimates the innovations; the
+    ARMA(2,2) coefficients then come from one least-squares regression on
+    lagged values and lagged innovations. Future innovations are zero.
+    Shorter series than ``long_order + 9`` values give None.
     """
     y = np.asarray(y, dtype=float)
     x = np.diff(y)
     n = x.size
-    p_long = min(8, max(3, n // 4))
+    p_long = long_order
     if n < p_long + 8:
         return None
     scale = np.std(x) or 1.0
@@ -93,7 +93,7 @@ def trend_seasonal(t: np.ndarray, month: np.ndarray, y: np.ndarray, h: int,
     ts = (t - t0) / span
     y_scale = np.mean(np.abs(y)) or 1.0
     ys = y / y_scale
-    cps = np.linspace(0, 0.8, n_changepoints + 2)[1:-1] if n >= 8 else np.array([])
+    cps = np.linspace(0, 0.8, n_changepoints + 2)[1:-1]
 
     def design(tt, mm):
         hinge = [np.maximum(0.0, tt - c) for c in cps]
@@ -110,131 +110,150 @@ def trend_seasonal(t: np.ndarray, month: np.ndarray, y: np.ndarray, h: int,
     return _finite(design((ft - t0) / span, fm) @ beta * y_scale)
 
 
-class _Tree:
-    """A regression tree of bounded depth fitted to gradients by exact greedy splits.
+class BoostedTrees:
+    """Least-squares gradient boosting of many small models at once.
 
-    Rows are kept in a per-feature order computed once per model, and a
-    node is a row mask, so no node sorts again. Splits are learned from
-    the sampled rows while every row is routed along, which yields the
-    tree's predictions on the training rows as it grows.
+    Model ``s`` learns from the first ``counts[s]`` rows of ``X[s]`` and ``y[s]``.
+    Trees with the same number are grown together in stacked arrays, so the cost of
+    a step is shared by all models. Rows and columns are sampled by tree number,
+    row number and row count alone: a model comes out the same in any company.
+
+    Each tree has ``2 ** depth`` leaves and its splits in heap order. A node that no
+    split improves sends everything left.
     """
 
-    def __init__(self, depth: int):
-        self.depth = depth
-
-    def fit(self, X: np.ndarray, g: np.ndarray, mask: np.ndarray, features: np.ndarray,
-            order: np.ndarray) -> "_Tree":
-        self._nodes: list = []
-        self.train_pred = np.zeros(X.shape[0])
-        self._grow(X, g, mask, np.ones(X.shape[0], dtype=bool), features,
-                   order[:, features], 0, int(mask.sum()), float(g[mask].sum()))
-        return self
-
-    def _grow(self, X, g, mask, route, features, order, d, cnt, total) -> int:
-        node = len(self._nodes)
-        self._nodes.append(None)
-        split = None
-        if d < self.depth and cnt >= 2:
-            # Rows of this node in each feature's order, scored for every split.
-            inside = mask[order]
-            rows = order.T[inside.T].reshape(order.shape[1], cnt).T
-            xs = X[rows, features[None, :]]
-            csum = np.cumsum(g[rows], axis=0)[:-1]
-            left_n = np.arange(1, cnt)[:, None]
-            gain = csum ** 2 / left_n + (total - csum) ** 2 / (cnt - left_n)
-            gain[xs[1:] <= xs[:-1]] = -np.inf
-            i, j = np.unravel_index(int(np.argmax(gain)), gain.shape)
-            if np.isfinite(gain[i, j]) and gain[i, j] > total ** 2 / cnt + 1e-12:
-                split = (int(features[j]), (xs[i, j] + xs[i + 1, j]) / 2.0, i + 1,
-                         float(csum[i, j]))
-        if split is None:
-            value = total / max(cnt, 1)
-            self.train_pred[route] = value
-            self._nodes[node] = (None, value, None, None)
-            return node
-        f, thr, n_left, s_left = split
-        goes_left = X[:, f] <= thr
-        left = self._grow(X, g, mask & goes_left, route & goes_left, features, order, d + 1,
-                          n_left, s_left)
-        right = self._grow(X, g, mask & ~goes_left, route & ~goes_left, features, order,
-                           d + 1, cnt - n_left, total - s_left)
-        self._nodes[node] = (f, thr, left, right)
+    def __init__(self, X: np.ndarray, y: np.ndarray, counts: np.ndarray, n_trees: int = 300, depth: int = 3,
+                 learning_rate: float = 0.05, row_sample: float = 0.9, col_sample: float = 0.9,
+                 seed: int = 42):
+        models, rows, columns = X.shape
+        used = np.arange(rows) < counts[:, None]
+        X = np.where(used[:, :, None], X, np.inf)
+        y = np.where(used, y, 0.0)
+        self.depth, self.rate = depth, learning_rate
+        self.base = np.cumsum(y, axis=1)[:, -1] / counts
+        self.feature = np.zeros((n_trees, models, 2 ** depth - 1), np.int64)
+        self.cut = np.full((n_trees, models, 2 ** depth - 1), np.inf)
+        self.value = np.zeros((n_trees, models, 2 ** depth))
+
+        self._order = np.argsort(X, axis=1, kind="stable")
+        ranked = np.take_along_axis(X, self._order, axis=1)
+        self._apart, self._between = ranked[:, 1:] > ranked[:, :-1], (ranked[:, 1:] + ranked[:, :-1]) / 2
+        sampled = self._sampled_rows(counts, rows, n_trees, row_sample, seed)
+        drawn = np.random.default_rng(seed).random((n_trees, columns)).argsort(axis=1)
+        drawn = np.sort(drawn[:, :max(1, round(col_sample * columns))], axis=1)
+        fitted = np.repeat(self.base[:, None], rows, axis=1)
+        for tree in range(n_trees):
+            weight = sampled[:, :, tree]
+            leaf = self._grow(tree, X, (y - fitted) * weight, weight, drawn[tree])
+            fitted += learning_rate * np.take_along_axis(self.value[tree], leaf, axis=1)
+
+    @staticmethod
+    def _sampled_rows(counts: np.ndarray, rows: int, n_trees: int, share: float, seed: int) -> np.ndarray:
+        draws = np.random.default_rng(seed).random((rows, n_trees))
+        sampled = np.zeros((len(counts), rows, n_trees))
+        for n in np.unique(counts):
+            rank = draws[:n].argsort(axis=0).argsort(axis=0)
+            sampled[counts == n, :n] = rank < max(1, round(share * n))
+        return sampled
+
+    def _grow(self, tree: int, X: np.ndarray, residual: np.ndarray, weight: np.ndarray, columns: np.ndarray
+              ) -> np.ndarray:
+        """Grow one tree of every model; returns the leaf of each row."""
+        models = np.arange(len(X))[:, None]
+        order = self._order[:, :, columns]
+        apart, between = self._apart[:, None, :, columns], self._between[:, :, columns]
+        residuals = np.take_along_axis(residual[:, :, None], order, axis=1)[:, None]
+        weights = np.take_along_axis(weight[:, :, None], order, axis=1)[:, None]
+        node = np.zeros(residual.shape, np.int64)
+        for level in range(self.depth):
+            nodes = 1 << level
+            inside = (np.take_along_axis(node[:, :, None], order, axis=1)[:, None]
+                      == np.arange(nodes)[None, :, None, None])
+            total = np.cumsum(residuals * inside, axis=2)
+            count = np.cumsum(weights * inside, axis=2)
+            left, total = total[:, :, :-1], total[:, :, -1:]
+            n_left, count = count[:, :, :-1], count[:, :, -1:]
+            n_right = count - n_left
+            splits = apart & (n_left > 0) & (n_right > 0)
+            gain = left ** 2 / np.maximum(n_left, 1) + (total - left) ** 2 / np.maximum(n_right, 1)
+            gain = np.where(splits, gain - total ** 2 / np.maximum(count, 1), -np.inf)
+            gain = gain.reshape(len(X), nodes, -1)
+            best = gain.argmax(axis=2)
+            row, column = np.divmod(best, len(columns))
+            better = np.take_along_axis(gain, best[:, :, None], axis=2)[:, :, 0] > 1e-12
+            here = slice(nodes - 1, 2 * nodes - 1)
+            self.feature[tree, :, here] = columns[column]
+            self.cut[tree, :, here] = np.where(better, between[models, row, column], np.inf)
+            at = nodes - 1 + node
+            value = X[models, np.arange(X.shape[1]), self.feature[tree][models, at]]
+            node = 2 * node + (value > self.cut[tree][models, at])
+        leaves = self.value.shape[2]
+        place = (models * leaves + node).ravel()
+        sums = np.bincount(place, residual.ravel(), len(X) * leaves)
+        counts = np.bincount(place, weight.ravel(), len(X) * leaves)
+        self.value[tree] = (sums / np.maximum(counts, 1)).reshape(len(X), leaves)
         return node
 
-    def predict_row(self, x) -> float:
-        n = self._nodes[0]
-        while n[0] is not None:
-            n = self._nodes[n[2] if x[n[0]] <= n[1] else n[3]]
-        return n[1]
-
-
-def boosted_trees(X: np.ndarray, y: np.ndarray, n_trees: int = 300, depth: int = 3,
-                  learning_rate: float = 0.05, row_sample: float = 0.9,
-                  col_sample: float = 0.9, seed: int = 42):
-    """Least-squares gradient boosting; returns a predict function."""
-    rng = np.random.default_rng(seed)
-    n, p = X.shape
-    base = float(y.mean())
-    pred = np.full(n, base)
-    trees = []
-    n_rows = max(1, int(round(row_sample * n)))
-    n_cols = max(1, int(round(col_sample * p)))
-    order = np.argsort(X, axis=0, kind="mergesort")
-    for _ in range(n_trees):
-        rows = rng.choice(n, n_rows, replace=False)
-        cols = np.sort(rng.choice(p, n_cols, replace=False))
-        mask = np.zeros(n, dtype=bool)
-        mask[rows] = True
-        tree = _Tree(depth).fit(X, y - pred, mask, cols, order)
-        pred = pred + learning_rate * tree.train_pred
-        trees.append(tree)
-
-    def predict(Z: np.ndarray) -> np.ndarray:
-        rows = [list(map(float, z)) for z in np.asarray(Z)]
-        return np.asarray([base + learning_rate * sum(t.predict_row(r) for t in trees)
-                           for r in rows])
-
-    return predict
+    def predict(self, rows: np.ndarray) -> np.ndarray:
+        """One prediction per model, from one row each. A missing value goes right at every split."""
+        models = np.arange(len(rows))
+        trees = np.arange(len(self.value))[:, None]
+        node = np.zeros((len(self.value), len(rows)), np.int64)
+        for level in range(self.depth):
+            at = (1 << level) - 1 + node
+            cut = self.cut[trees, models, at]
+            value = rows[models, self.feature[trees, models, at]]
+            node = 2 * node + ((value > cut) | (np.isnan(value) & np.isfinite(cut)))
+        return self.base + self.rate * np.cumsum(self.value[trees, models, node], axis=0)[-1]
 
 
 LAGS = (1, 2, 3, 12)
 MIN_TRAINING_ROWS = 18
 
 
-def lag_rows(mi: np.ndarray, y: np.ndarray, drivers: np.ndarray) -> tuple[np.ndarray, ...]:
+def lag_rows(mi: np.ndarray, y: np.ndarray, drivers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Training rows: lags of the calendar month k back, month, drivers; complete only."""
-    pos = {int(m): i for i, m in enumerate(mi)}
-    feats, target = [], []
-    for i, m in enumerate(mi):
-        lags = [y[pos[int(m) - k]] if int(m) - k in pos else np.nan for k in LAGS]
-        row = lags + [float((int(m) - 1) % 12 + 1)] + list(drivers[i])
-        if np.all(np.isfinite(row)) and np.isfinite(y[i]):
-            feats.append(row)
-            target.append(y[i])
-    return np.asarray(feats, dtype=float).reshape(-1, len(LAGS) + 1 + drivers.shape[1]), \
-        np.asarray(target, dtype=float)
-
-
-def boosted_forecast(mi: np.ndarray, y: np.ndarray, drivers: np.ndarray, h: int,
-                     seed: int = 42) -> np.ndarray | None:
-    """Recursive multi-step forecast; predictions feed later lags, drivers held flat.
-
-    A lag that falls on a missing month stays missing and takes the trees' right
-    branches. A driver without a last value keeps the latest one it has.
+    at = mi - mi[0] + max(LAGS)
+    by_month = np.full(at[-1] + 1, np.nan)
+    by_month[at] = y
+    X = np.column_stack([*(by_month[at - k] for k in LAGS), mi % 12 + 1, drivers]).astype(float)
+    complete = np.isfinite(X).all(axis=1) & np.isfinite(y)
+    return X[complete], np.asarray(y, dtype=float)[complete]
+
+
+def boosted_forecasts(series: list[tuple[np.ndarray, np.ndarray, np.ndarray]], steps: list[int]
+                      ) -> list[np.ndarray | None]:
+    """Recursive forecasts of many series, each of (month numbers, values, drivers), fitted together.
+
+    Predictions feed later lags, drivers are held flat. A series with fewer than 18
+    complete rows gives None. A lag that falls on a missing month stays missing. A
+    driver without a last value keeps the latest one it has.
     """
-    X, target = lag_rows(mi, y, drivers)
-    if target.size < MIN_TRAINING_ROWS:
-        return None
-    model = boosted_trees(X, target, seed=seed)
-    hist = {int(m): float(v) for m, v in zip(mi, y)}
-    last_m = int(mi[-1])
-    last_d = [next((v for v in column[::-1] if np.isfinite(v)), np.nan) for column in drivers.T]
-    out = []
-    for s in range(1, h + 1):
-        m = last_m + s
-        lags = [hist.get(m - k, np.nan) for k in LAGS]
-        row = np.asarray([lags + [float((m - 1) % 12 + 1)] + last_d], dtype=float)
-        v = float(model(row)[0])
-        hist[m] = v
-        out.append(v)
-    return _finite(out)
+    rows = [lag_rows(*one) for one in series]
+    fit = [i for i, (_, target) in enumerate(rows) if len(target) >= MIN_TRAINING_ROWS]
+    out: list[np.ndarray | None] = [None] * len(series)
+    if not fit:
+        return out
+    counts = np.array([len(rows[i][1]) for i in fit])
+    X = np.zeros((len(fit), counts.max(), rows[fit[0]][0].shape[1]))
+    y = np.zeros(X.shape[:2])
+    for k, i in enumerate(fit):
+        X[k, :counts[k]], y[k, :counts[k]] = rows[i]
+    trees = BoostedTrees(X, y, counts)
+
+    ahead = max(steps[i] for i in fit)
+    known = np.full((len(fit), max(LAGS) + ahead), np.nan)
+    for k, i in enumerate(fit):
+        mi, values, _ = series[i]
+        recent = mi > mi[-1] - max(LAGS)
+        known[k, mi[recent] - mi[-1] + max(LAGS) - 1] = values[recent]
+    last = np.array([series[i][0][-1] for i in fit])
+    drivers = np.array([[next((v for v in column[::-1] if np.isfinite(v)), np.nan) for column in series[i][2].T]
+                        for i in fit], dtype=float).reshape(len(fit), -1)
+    for step in range(ahead):
+        now = max(LAGS) + step
+        known[:, now] = trees.predict(np.column_stack([*(known[:, now - k] for k in LAGS),
+                                                       (last + step + 1) % 12 + 1, drivers]))
+    for k, i in enumerate(fit):
+        out[i] = _finite(known[k, max(LAGS):max(LAGS) + steps[i]])
+    return out

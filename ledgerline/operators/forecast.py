@@ -6,14 +6,14 @@ Predictions of any model share one long layout, one row per
 ``h`` months after the series from all of it. Scoring, inverse-error
 weights, the blend and the bands are DataFrame aggregates over that
 layout, so simple stand-in models (built from window functions) and the
-fitted model families (one ``applyInPandas`` task per series) go through
-the same code. A series is one entity's actual track: at most its horizon
-of months, so a group never grows with the number of entities.
+fitted model families go through the same code. A series is one column of
+one track: at most its horizon of months, so it travels as one row.
 """
 
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -30,6 +30,7 @@ STANDIN_MODELS = ("naive", "seasonal")
 MODEL_FAMILIES = ("arima", "trend_seasonal", "boosted")
 EPS = 1e-6
 Z80, Z95 = 1.28, 1.96
+SERIES = ("entity_id",)
 
 # The model code runs inside Python workers, which receive it by value
 # and so need no installed copy of this package.
@@ -128,47 +129,51 @@ def standin_predictions(series: DataFrame, h: int = 6) -> DataFrame:
     return hold.select(*cols).unionByName(refit.select(*cols))
 
 
-def score(series: DataFrame, predictions: DataFrame, h: int = 6) -> DataFrame:
-    """WAPE of each model on the holdout; only models with all ``h`` steps are scored."""
+def score(series: DataFrame, predictions: DataFrame, h: int = 6, keys=SERIES) -> DataFrame:
+    """WAPE of each model on the holdout; only models with all ``h`` steps are scored.
+
+    ``keys`` name a forecast. Those that ``series`` lacks, as a cut-off, tell apart
+    forecasts of the same series.
+    """
+    own = [k for k in keys if k in series.columns]
     hold = predictions.filter(F.col("phase") == "holdout").join(
-        series.select("entity_id", "date", "y"), ["entity_id", "date"])
-    agg = hold.groupBy("entity_id", "model").agg(
+        series.select(*own, "date", "y"), [*own, "date"])
+    agg = hold.groupBy(*keys, "model").agg(
         F.count("yhat").alias("_k"),
         F.sum(F.abs(F.col("y") - F.col("yhat"))).alias("_err"),
         F.sum(F.abs("y")).alias("_tot"))
     return agg.filter(F.col("_k") == h).select(
-        "entity_id", "model", F.try_divide("_err", F.when(F.col("_tot") != 0, F.col("_tot")))
+        *keys, "model", F.try_divide("_err", F.when(F.col("_tot") != 0, F.col("_tot")))
         .alias("wape"))
 
 
-def weights(scores: DataFrame) -> DataFrame:
-    """Inverse-error weights over each entity's scored models, summing to one."""
+def weights(scores: DataFrame, keys=SERIES) -> DataFrame:
+    """Inverse-error weights over each forecast's scored models, summing to one."""
     s = scores.filter(F.col("wape").isNotNull())
     inv = 1.0 / (F.col("wape") + EPS)
-    return s.select("entity_id", "model", "wape",
-                    (inv / F.sum(inv).over(Window.partitionBy("entity_id"))).alias("weight"))
+    return s.select(*keys, "model", "wape",
+                    (inv / F.sum(inv).over(Window.partitionBy(*keys))).alias("weight"))
 
 
-def unweighted_entities(series: DataFrame, w: DataFrame) -> DataFrame:
-    """Entities with a series but no weighted model."""
-    return (series.select("entity_id").dropDuplicates()
-            .join(w.select("entity_id"), "entity_id", "left_anti"))
+def without_forecast(series: DataFrame, forecasts: DataFrame, keys=SERIES) -> DataFrame:
+    """Series that have no row among the forecasts, whatever the reason."""
+    return series.select(*keys).dropDuplicates().join(forecasts.select(*keys), list(keys), "left_anti")
 
 
-def blend(predictions: DataFrame, w: DataFrame) -> DataFrame:
-    """Weighted mean of the refit predictions per entity and step, renormalised
+def blend(predictions: DataFrame, w: DataFrame, keys=SERIES) -> DataFrame:
+    """Weighted mean of the refit predictions per series and step, renormalised
     over the models with a value at that step."""
     r = (predictions.filter((F.col("phase") == "refit") & F.col("yhat").isNotNull())
-         .join(w.select("entity_id", "model", "weight"), ["entity_id", "model"]))
-    return r.groupBy("entity_id", "step").agg(
+         .join(w.select(*keys, "model", "weight"), [*keys, "model"]))
+    return r.groupBy(*keys, "step").agg(
         F.first("date").alias("date"),
         (F.sum(F.col("weight") * F.col("yhat")) / F.sum("weight")).alias("yhat"),
         F.count("yhat").cast("int").alias("models"),
         F.stddev_pop("yhat").alias("_d"))
 
 
-def bands(series: DataFrame, predictions: DataFrame, w: DataFrame, model_order
-          ) -> DataFrame:
+def bands(series: DataFrame, predictions: DataFrame, w: DataFrame, model_order,
+          keys=SERIES) -> DataFrame:
     """80% and 95% bands around the blend from residual spread and model spread.
 
     σ is the population spread of the best-scored model's holdout
@@ -176,18 +181,19 @@ def bands(series: DataFrame, predictions: DataFrame, w: DataFrame, model_order
     spread of the models' refit values at the step.
     """
     rank = F.array_position(F.array(*[F.lit(m) for m in model_order]), F.col("model"))
-    best = (w.withColumn("_rank", rank).groupBy("entity_id")
+    own = [k for k in keys if k in series.columns]
+    best = (w.withColumn("_rank", rank).groupBy(*keys)
             .agg(F.min_by("model", F.struct("wape", "_rank")).alias("model")))
     resid = (predictions.filter(F.col("phase") == "holdout")
-             .join(best, ["entity_id", "model"])
-             .join(series.select("entity_id", "date", "y"), ["entity_id", "date"])
-             .groupBy("entity_id")
+             .join(best, [*keys, "model"])
+             .join(series.select(*own, "date", "y"), [*own, "date"])
+             .groupBy(*keys)
              .agg(F.stddev_pop(F.col("y") - F.col("yhat")).alias("sigma")))
-    b = blend(predictions, w).join(resid, "entity_id", "left")
+    b = blend(predictions, w, keys).join(resid, list(keys), "left")
     d = F.coalesce(F.col("_d"), F.lit(0.0))
     sig = F.coalesce(F.col("sigma"), F.lit(0.0))
     core = sig * F.sqrt(F.col("step").cast("double")) + d
-    return b.select("entity_id", "step", "date", "yhat", "models",
+    return b.select(*keys, "step", "date", "yhat", "models",
                     (F.col("yhat") - Z80 * core).alias("lo80"),
                     (F.col("yhat") + Z80 * core).alias("hi80"),
                     (F.col("yhat") - Z95 * core).alias("lo95"),
@@ -200,80 +206,126 @@ def period_label(date: Column | str) -> Column:
 
 # ------------------------------------------------------------ fitted models
 
-def _fit(model: str, pdf: pd.DataFrame, h: int) -> np.ndarray | None:
-    y = pdf["y"].to_numpy(dtype=float)
-    mi = pdf["mi"].to_numpy(dtype=np.int64)
-    try:
-        if model == "arima":
-            return series_models.arima_212(y, h)
-        if model == "trend_seasonal":
-            return series_models.trend_seasonal(mi.astype(float), (mi % 12 + 1).astype(float),
-                                                y, h)
-        if model == "boosted":
-            drivers = pdf[list(DRIVER_COLUMNS)].to_numpy(dtype=float)
-            return series_models.boosted_forecast(mi, y, drivers, h)
-    except (np.linalg.LinAlgError, ValueError, FloatingPointError):
-        return None
-    raise ValueError(f"unknown model {model!r}")
-
-
-def _model_rows(models: tuple[str, ...], h: int, backtest: bool):
-    def per_series(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("mi").reset_index(drop=True)
-        eid = int(pdf["entity_id"].iloc[0])
-        last_date = pd.Timestamp(pdf["date"].iloc[-1])
-        out = []
-        for model in models:
-            phases = [("refit", pdf)]
-            if backtest and len(pdf) > h:
-                phases.insert(0, ("holdout", pdf.iloc[:-h]))
-            for phase, part in phases:
-                # A month missing from the series still takes a step.
-                steps = np.arange(h) if phase == "refit" else (
-                    pdf["mi"].to_numpy()[-h:] - int(part["mi"].iloc[-1]) - 1).astype(int)
-                f = _fit(model, part, int(steps[-1]) + 1)
-                if f is None:
-                    out.append((eid, model, phase, None, None, None))
-                    continue
-                if phase == "holdout":
-                    dates = list(pdf["date"].iloc[-h:])
-                else:
-                    dates = [(last_date + pd.DateOffset(months=s)).date() for s in range(1, h + 1)]
-                out += [(eid, model, phase, s + 1, dates[s], float(f[steps[s]])) for s in range(h)]
-        return pd.DataFrame(out, columns=["entity_id", "model", "phase", "step", "date", "yhat"])
-
-    return per_series
+#: Series whose trees are grown together in a task.
+STACK = 64
 
 
-def model_predictions(series: DataFrame, h: int = 6, models=MODEL_FAMILIES,
-                      backtest: bool = True) -> DataFrame:
-    """Holdout and refit predictions of the fitted model families, one task per series.
+def _forecasts(model: str, series: list[tuple], steps: list[int]) -> list[np.ndarray | None]:
+    """Forecasts of one model family for many series; a failed fit gives None."""
+    if model == "boosted":
+        return series_models.boosted_forecasts(series, steps)
 
-    A fit that fails or is not finite leaves one row with a null step for
-    that model and phase, so failures can be reported.
+    def one(mi: np.ndarray, y: np.ndarray, h: int) -> np.ndarray | None:
+        try:
+            if model == "arima":
+                return series_models.arima_212(y, h)
+            return series_models.trend_seasonal(mi.astype(float), mi % 12 + 1.0, y, h)
+        except (np.linalg.LinAlgError, ValueError, FloatingPointError):
+            return None
+    return [one(mi, y, h) for (mi, y, _), h in zip(series, steps)]
+
+
+def _predict(series: list[tuple], cuts: list[list[int]], models: tuple[str, ...], h: int, backtest: bool
+             ) -> Iterator[tuple]:
+    """(series number, cut, model, phase, step, month number, yhat) of every forecast.
+
+    A cut is the last month a forecast may know. It predicts the ``h`` months after
+    the cut from all known ones, and the last ``h`` known ones from those before
+    them. Fits that learn from the same months, as the holdout of one cut and the
+    forecast of an earlier one often do, are made once.
+    """
+    wanted: dict[tuple[int, int], int] = {}
+    uses = []
+    for i, (mi, _, _) in enumerate(series):
+        for cut in cuts[i]:
+            known = int(np.searchsorted(mi, cut, side="right"))
+            targets = [("refit", known, cut + 1 + np.arange(h))]
+            if backtest and known > h:
+                targets.append(("holdout", known - h, mi[known - h:known]))
+            for phase, n, months in targets if known else ():
+                ahead = months - mi[n - 1]
+                wanted[i, n] = max(wanted.get((i, n), 0), int(ahead[-1]))
+                uses.append((i, cut, phase, n, months, ahead))
+    parts = [tuple(column[:n] for column in series[i]) for i, n in wanted]
+    for model in models:
+        fits = dict(zip(wanted, _forecasts(model, parts, list(wanted.values()))))
+        for i, cut, phase, n, months, ahead in uses:
+            if fits[i, n] is None:
+                yield i, cut, model, phase, None, None, None
+            else:
+                for step, (month, yhat) in enumerate(zip(months, fits[i, n][ahead - 1]), 1):
+                    yield i, cut, model, phase, step, int(month), float(yhat)
+
+
+def _fit_rows(keys: tuple[str, ...], drivers: tuple[str, ...], models: tuple[str, ...], h: int, backtest: bool):
+    def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for at in range(0, len(batch), STACK):
+                rows = batch.iloc[at:at + STACK].reset_index(drop=True)
+                series = [(np.asarray(r.mi, dtype=np.int64), np.asarray(r.y, dtype=float),
+                           np.array([getattr(r, f"driver_{k}") for k in range(len(drivers))], dtype=float)
+                           .reshape(len(drivers), len(r.mi)).T) for r in rows.itertuples()]
+                found = pd.DataFrame(_predict(series, rows["cuts"].tolist(), models, h, backtest),
+                                     columns=["series", "cut", "model", "phase", "step", "mi", "yhat"])
+                found[list(keys)] = rows.loc[found["series"], list(keys)].to_numpy()
+                whole = found[["step", "mi"]].astype("Int32")
+                yield found.assign(step=whole["step"], mi=whole["mi"])[
+                    [*keys, "cut", "model", "phase", "step", "mi", "yhat"]].astype(rows.dtypes[list(keys)].to_dict())
+    return fit
+
+
+def predictions_at(series: DataFrame, cuts: DataFrame | None = None, h: int = 6, models=MODEL_FAMILIES,
+                   backtest: bool = True, keys=SERIES) -> DataFrame:
+    """Predictions of the fitted model families for every series, at one or more cut-offs.
+
+    ``series`` holds ``keys``, ``mi``, ``y`` and driver columns. ``cuts`` lists
+    (keys, cut) with the month numbers after which nothing is known; without it,
+    each series is cut after its last month. Returns the keys, ``cut``, ``model``,
+    ``phase``, ``step``, ``date`` and ``yhat``; a fit that fails or is not finite
+    leaves one row with a null step.
+
+    A series travels as one row. Series are small but costly to fit, so their
+    partitions are pinned: adaptive coalescing would pack them into one task.
     """
-    cols = ["entity_id", "date", "y", "mi"] + [c for c in DRIVER_COLUMNS if c in series.columns]
-    # Series are tiny in bytes but costly to fit, so the partition count is
-    # pinned to the cluster's parallelism: adaptive coalescing would
-    # otherwise pack every series into one task.
+    drivers = tuple(c for c in series.columns if c not in (*keys, "date", "mi", "y"))
+    rows = series.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("mi", "y", *drivers))).alias("m"))
+    if cuts is None:
+        rows = rows.withColumn("cuts", F.array(F.element_at("m", -1)["mi"]))
+    else:
+        rows = rows.join(cuts.groupBy(*keys).agg(F.sort_array(F.collect_set("cut")).alias("cuts")), list(keys))
     spark = series.sparkSession
-    n = max(spark.sparkContext.defaultParallelism * 2,
-            int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return (series.select(*cols).repartition(n, "entity_id").groupBy("entity_id")
-            .applyInPandas(_model_rows(tuple(models), h, backtest), PREDICTION_SCHEMA))
+    n = max(spark.sparkContext.defaultParallelism * 2, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    rows = rows.repartition(n, *keys).select(
+        *keys, "cuts", F.col("m.mi").alias("mi"), F.col("m.y").alias("y"),
+        *[F.col("m")[c].alias(f"driver_{k}") for k, c in enumerate(drivers)])
+    names = ", ".join(f"{k} {series.schema[k].dataType.simpleString()}" for k in keys)
+    found = rows.mapInPandas(_fit_rows(tuple(keys), drivers, tuple(models), h, backtest),
+                             f"{names}, cut int, model string, phase string, step int, mi int, yhat double")
+    month = F.make_date(F.floor(F.col("mi") / 12).cast("int"), F.col("mi") % 12 + 1, F.lit(1))
+    return found.select(*keys, "cut", "model", "phase", "step", month.alias("date"), "yhat")
 
 
-def materialized_predictions(series: DataFrame, h: int = 6, models=MODEL_FAMILIES
-                             ) -> DataFrame:
-    """Model predictions computed once and checkpointed to the shared folder.
+def model_predictions(series: DataFrame, h: int = 6, models=MODEL_FAMILIES,
+                      backtest: bool = True) -> DataFrame:
+    """Holdout and refit predictions of the fitted model families after each entity's last month."""
+    return predictions_at(series, None, h, models, backtest).drop("cut")
 
-    Scoring, blending and the bands all read the predictions; the
-    checkpoint keeps the fits from running once per reader and cuts the
-    lineage, so a lost executor does not refit every series.
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Keep a frame in the shared checkpoint folder.
+
+    Scoring, blending and the bands all read the predictions; this keeps the fits
+    from running once per reader, and a lost executor does not refit every series.
     """
     from ledgerline.sources.tables import work_dir
-    work_dir(series.sparkSession)
-    return model_predictions(series, h, models).checkpoint()
+    work_dir(df.sparkSession)
+    return df.checkpoint()
+
+
+def materialized_predictions(series: DataFrame, h: int = 6, models=MODEL_FAMILIES
+                             ) -> DataFrame:
+    """Model predictions computed once."""
+    return checkpointed(model_predictions(series, h, models))
 
 
 def single_model_forecast(series: DataFrame, model: str, h: int = 6) -> DataFrame:
@@ -299,6 +351,81 @@ def ensemble(series: DataFrame, predictions: DataFrame, h: int, model_order
                       "lo80", "hi80", "lo95", "hi95", "models"), w)
 
 
+# ------------------------------------------------------------ any column, any track, any time
+
+METRIC = ("entity_id", "scenario", "target")
+
+
+def _family(model: str) -> Column:
+    """Short name of a model family in reports."""
+    return F.when(F.col(model) == "trend_seasonal", "seasonal").otherwise(F.col(model)).alias("model")
+
+
+def metric_series(gold: DataFrame, targets, tracks, drivers=DRIVER_COLUMNS) -> DataFrame:
+    """Non-null months of each target column of the chosen tracks, one series per entity, track and target.
+
+    A column that is missing or not numeric fails.
+    """
+    numeric = {f.name for f in gold.schema.fields if f.dataType.typeName() == "double"}
+    unknown = [c for c in (*targets, *drivers) if c not in numeric]
+    if unknown:
+        raise ValueError(f"no numeric columns {unknown}")
+    rows = distinct_gold(gold.where(F.col("scenario").isin(list(tracks))))
+    values = F.array(*[F.struct(F.lit(t).alias("target"), F.col(t).alias("y")) for t in dict.fromkeys(targets)])
+    return (rows.select("entity_id", "scenario", "date", month_number("date").alias("mi"), F.inline(values),
+                        *[F.col(d).alias(f"driver_{d}") for d in drivers])
+            .where(F.col("y").isNotNull() & ~F.isnan("y")))
+
+
+def forecast_metrics(series: DataFrame, h: int = 6) -> DataFrame:
+    """Each model's forecast of every series beside the weighted blend of them.
+
+    Models that fail on the holdout or on the whole series are left out; the weights
+    of the others sum to one. Rows of the blend carry no weight.
+    """
+    p = checkpointed(predictions_at(series, None, h, keys=METRIC).drop("cut")).where("step is not null")
+    refit = p.where("phase = 'refit'")
+    whole = refit.select(*METRIC, "model").dropDuplicates()
+    w = weights(score(series, p, h, METRIC).join(whole, [*METRIC, "model"], "left_semi"), METRIC)
+    own = refit.join(w, [*METRIC, "model"]).select(*METRIC, "model", "step", "date", "yhat", "weight")
+    mixed = blend(p, w, METRIC).select(*METRIC, F.lit("blend").alias("model"), "step", "date", "yhat",
+                                       F.lit(None).cast("double").alias("weight"))
+    return own.unionByName(mixed).select(*METRIC, _family("model"), "step",
+                                         period_label("date").alias("period"), "yhat", "weight")
+
+
+def holdout_bias(series: DataFrame, h: int = 6) -> DataFrame:
+    """How far each model family runs high or low over the last ``h`` months of each series."""
+    p = predictions_at(series, None, h).where("phase = 'holdout' and step is not null")
+    miss = F.col("yhat") - F.col("y")
+    sums = p.join(series.select("entity_id", "date", "y"), ["entity_id", "date"]).groupBy(
+        "entity_id", _family("model")).agg(
+        F.sum("y").alias("actual"), F.sum("yhat").alias("predicted"), F.sum(miss).alias("miss"),
+        F.sum(F.abs(miss)).alias("off"), F.sum(F.abs("y")).alias("size"))
+    return sums.select("entity_id", "model", "actual", "predicted",
+                       *[F.try_divide(c, F.when(F.col("size") != 0, F.col("size"))).alias(n)
+                         for c, n in (("miss", "bias"), ("off", "wape"))])
+
+
+def outlooks_as_of(gold: DataFrame, h: int = 6, label: str = ACTUAL_LABEL) -> DataFrame:
+    """Every entity's outlook as it stood at the end of each quarter, beside what followed.
+
+    A forecast knows the actuals dated up to the quarter's last month. Neighbouring
+    quarters share their fits: see :func:`predictions_at`.
+    """
+    series = checkpointed(actual_series(gold, label, with_drivers=True))
+    quarters = gold.where(F.col("scenario") == label).select(
+        "entity_id", (F.year("date") * 12 + F.quarter("date") * 3 - 1).alias("cut")).distinct()
+    keys = ("entity_id", "cut")
+    p = checkpointed(predictions_at(series, quarters, h)).where("step is not null")
+    b = bands(series, p, weights(score(series, p, h, keys), keys), MODEL_FAMILIES, keys)
+    quarter = F.concat(F.floor(F.col("cut") / 12).cast("string"), F.lit("-Q"),
+                       F.floor(F.col("cut") % 12 / 3 + 1).cast("string"))
+    return b.join(series.select("entity_id", "date", F.col("y").alias("actual")), ["entity_id", "date"],
+                  "left").select("entity_id", quarter.alias("quarter"), "step", period_label("date").alias("period"),
+                                 "yhat", "lo80", "hi80", "actual", (F.col("yhat") - F.col("actual")).alias("error"))
+
+
 # Semantics of the stand-in pipeline as SQL, for checking the operators.
 _SERIES_SQL = """
 s AS (SELECT entity_id, date, revenue AS y, year(date) * 12 + month(date) - 1 AS mi,

@@ -79,18 +79,18 @@ def test_arima_follows_a_drift():
     assert np.allclose(f, 1000 + 10 * np.arange(48, 54), rtol=0.02)
 
 
-def test_boosted_needs_history_and_is_deterministic():
-    mi = np.arange(20) + 24000
-    y = 100 + np.arange(20, dtype=float)
-    drivers = np.ones((20, 3))
-    assert M.boosted_forecast(mi, y, drivers, 6) is None
-    mi = np.arange(36) + 24000
-    y = 100 + 5 * np.sin(np.arange(36)) + np.arange(36, dtype=float)
-    drivers = np.column_stack([np.arange(36.0)] * 3)
-    a = M.boosted_forecast(mi, y, drivers, 6)
-    b = M.boosted_forecast(mi, y, drivers, 6)
-    assert a is not None and np.array_equal(a, b)
-    assert np.all(np.abs(a - y[-12:].mean()) < 30)
+def test_boosted_needs_history_and_does_not_depend_on_its_company():
+    """Made-up series: one too short, the others of unlike lengths."""
+    def series(n, level):
+        t = np.arange(n)
+        return t + 24000, level + 5 * np.sin(t) + t, np.column_stack([t * 1.0] * 3)
+
+    short, first, second = series(20, 100), series(36, 100), series(31, 9000)
+    together = M.boosted_forecasts([short, first, second], [6, 6, 3])
+    assert together[0] is None and len(together[2]) == 3
+    alone = M.boosted_forecasts([first], [9])[0]
+    assert np.array_equal(together[1], alone[:6])
+    assert np.all(np.abs(alone - first[1][-12:].mean()) < 30)
 
 
 def test_ensemble_forecast_laws(spark, sf0001):
@@ -131,3 +131,53 @@ def test_seasonal_job_recovers_constructed_series(spark):
         base, slope = (500.0, 7.0) if r["entity_id"] == 1 else (2000.0, -3.0)
         expected = base + slope * t + pattern[t % 12]
         assert abs(r["yhat"] - expected) <= 1e-6 * abs(expected)
+
+
+def _gold(spark, rows):
+    """Made-up actuals of (entity, month number from 2023-01, revenue)."""
+    rows = [(e, dt.date(2023 + t // 12, t % 12 + 1, 1), y) for e, t, y in rows]
+    return spark.createDataFrame(rows, "entity_id long, date date, revenue double").select(
+        "*", F.lit("Reported actuals").alias("scenario"), F.lit("actual").alias("mode"),
+        F.concat(F.year("date"), F.lit("-Q"), F.quarter("date")).alias("quarter"),
+        *[F.lit(1.0).alias(c) for c in FC.DRIVER_COLUMNS])
+
+
+PATTERN = [3.0, -1.0, 4.0, 1.0, -5.0, 9.0, 2.0, -6.0, 5.0, 3.0, -5.0, 8.0]
+
+
+def test_bias_of_an_exact_pattern_is_zero_across_a_missing_month(spark):
+    gold = _gold(spark, [(1, t, 900.0 + 7 * t + PATTERN[t % 12]) for t in range(36) if t != 32])
+    out = {r["model"]: r for r in FC.holdout_bias(FC.actual_series(gold, with_drivers=True)).collect()}
+    assert abs(out["seasonal"]["bias"]) < 1e-6 and out["seasonal"]["wape"] < 1e-6
+    assert all(abs(r["bias"]) <= r["wape"] + 1e-12 for r in out.values())
+    months = [t for t in range(36) if t != 32][-6:]
+    assert out["seasonal"]["actual"] == pytest.approx(sum(900.0 + 7 * t + PATTERN[t % 12] for t in months))
+
+
+def test_metric_forecasts_blend_between_models_and_name_series_without_one(spark, sf0001):
+    out = jobs.forecast_metric(spark, sf0001, targets=("operating_income", "cash"), h=3).toPandas()
+    assert set(out["target"]) == {"operating_income", "cash"}
+    for _, g in out.groupby(["entity_id", "scenario", "target", "step"]):
+        own, blend = g[g["model"] != "blend"], g[g["model"] == "blend"]["yhat"].item()
+        assert own["weight"].sum() == pytest.approx(1)
+        slack = 1e-9 * abs(blend)
+        assert own["yhat"].min() - slack <= blend <= own["yhat"].max() + slack
+    with pytest.raises(ValueError, match="no numeric"):
+        jobs.forecast_metric(spark, sf0001, targets=("quarter",))
+
+
+def test_later_rows_never_change_an_earlier_outlook(spark):
+    """Made-up revenue with a gap; the second table lacks the last five months."""
+    rng = np.random.default_rng(3)
+    rows = [(e, t, float(1000 * e + 10 * t + rng.normal(0, 5))) for e in (1, 2) for t in range(33) if t != 20]
+    def outlooks(kept):
+        return {(r["entity_id"], r["quarter"], r["step"]): r for r in FC.outlooks_as_of(_gold(spark, kept)).collect()}
+    full, early = outlooks(rows), outlooks([r for r in rows if r[1] < 28])
+    shared = [k for k in early if k[1] <= "2025-Q1"]
+    assert shared and all(full[k][c] == early[k][c] for k in shared for c in ("period", "yhat", "lo80", "hi80"))
+    assert full[1, "2024-Q1", 6]["period"] == "2024-09" and full[1, "2024-Q1", 6]["actual"] is None
+    assert full[1, "2024-Q2", 1]["error"] == full[1, "2024-Q2", 1]["yhat"] - full[1, "2024-Q2", 1]["actual"]
+    series = FC.actual_series(_gold(spark, rows), with_drivers=True)
+    last, _ = FC.ensemble(series, FC.materialized_predictions(series), 6, FC.MODEL_FAMILIES)
+    for r in last.collect():
+        assert r["yhat"] == pytest.approx(full[r["entity_id"], "2025-Q3", r["step"]]["yhat"], rel=1e-12)
