@@ -8,12 +8,14 @@ left behind.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.sources.schemas import GOLD_KEY, gold_columns, gold_schema
-from ledgerline.sources.tables import distinct_gold
+from ledgerline.sources.tables import distinct_gold, work_dir
 
 # CSV dialect of the staging copy: RFC 4180 quoting (a quote inside text
 # is doubled), nothing trimmed, null as an empty unquoted field and the
@@ -36,6 +38,17 @@ CSV_READ_OPTIONS = dict(CSV_OPTIONS, nullValue="\u0000", emptyValue="", multiLin
                         mode="FAILFAST")
 
 
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate table under the shared checkpoint folder and read it back.
+
+    Later steps read only the columns they need, and a lost executor costs a
+    re-read instead of everything that led to the table.
+    """
+    path = work_dir(df.sparkSession, "stages", f"{name}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_gold(gold: DataFrame, path: str) -> None:
     """Overwrite the gold table at ``path``, partitioned by track, repeats dropped.
 
@@ -110,7 +123,6 @@ def row_counts(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
 
 def write_report(spark: SparkSession, name: str, df: DataFrame) -> str:
     """Overwrite a side report table under the shared work folder; return its path."""
-    from ledgerline.sources.tables import work_dir
     path = work_dir(spark, "reports", name)
     df.write.mode("overwrite").parquet(path)
     return path
