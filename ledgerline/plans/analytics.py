@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.operators import kpis, views
+from ledgerline.operators import kpis, levers, risk, views
 from ledgerline.sources.tables import read_table
 
 
@@ -107,3 +107,19 @@ def compare_scenarios(spark: SparkSession, tables_dir: str) -> DataFrame:
 def top_scenarios(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     from ledgerline.operators import scenarios
     return scenarios.top_scenarios(_gold(spark, tables_dir), k)
+
+
+def cost_levers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return levers.cost_levers(_gold(spark, tables_dir))
+
+
+def scenario_sensitivity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return levers.scenario_sensitivity(_gold(spark, tables_dir), read_table(spark, tables_dir, "scenario_knobs"))
+
+
+def revenue_at_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return risk.revenue_at_risk(read_table(spark, tables_dir, "entities"), read_table(spark, tables_dir, "geo_drivers"))
+
+
+def funding_runway(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return risk.funding_runway(_gold(spark, tables_dir))
