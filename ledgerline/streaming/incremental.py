@@ -4,14 +4,13 @@ Both jobs are Structured Streaming queries whose micro-batches write with
 ``foreachBatch`` into Parquet tables keyed by the batch id, so a batch
 that is replayed after a stop overwrites its own output instead of
 adding to it. The query's checkpoint folder records which batches were
-committed; together they give exactly-once results across restarts.
+committed, with their state; together they give exactly-once results across
+restarts.
 
-Event factors: every received event row is kept in a ledger partitioned
-by entity bucket and batch. A batch recomputes the factors of the
-buckets it touched from the whole ledger of those buckets, with the same
-operator as the batch job, so late events are applied to their own
-months and resent events count once. The factors table is overwritten
-bucket by bucket (dynamic partition overwrite).
+Event factors: the query's keyed state holds the events of every group of entity,
+track, kind and member. A batch brings its new events to the groups they belong
+to, and writes those groups' months anew. Late events change the months they are
+dated in, resent ones count once, and groups without news cost nothing.
 
 Answers: ids already answered are kept in the query's keyed state, so a
 batch holds new questions only. Their evidence is looked up in tables
@@ -20,22 +19,28 @@ computed once when the stream starts.
 
 from __future__ import annotations
 
+import math
+import sys
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ledgerline.operators import narrative
-from ledgerline.operators.planning import apply_events
-
-# Entity buckets of the ledger and factor tables. A batch recomputes only
-# the buckets it touches, so more buckets mean less recomputation per
-# batch on a large ledger (at the cost of more, smaller partitions).
-BUCKETS = 256
+from ledgerline.operators.planning import EVENT_GROUP
 
+# State functions run in Python workers, which receive them by value.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-def _bucket(col: str = "entity_id", buckets: int = BUCKETS):
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
+FACTORS = "entity_id long, track string, kind string, member string, date date, factor double, notes string"
+HELD = ("event_id", "period", "magnitude", "persistent", "note")
+STATE = ("event_id array<long>, period array<date>, magnitude array<double>, persistent array<boolean>, "
+         "note array<string>")
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -52,28 +57,24 @@ def _overwrite_partitions(df: DataFrame, path: str, *cols: str) -> None:
      .partitionBy(*cols).parquet(path))
 
 
-def event_factors_batch(entities: DataFrame, ledger_path: str, factors_path: str):
-    """foreachBatch handler that folds a batch of events into the factors table."""
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        rows = batch.withColumn("bucket", _bucket()).withColumn("batch_id", F.lit(batch_id))
-        _overwrite_partitions(rows, ledger_path, "bucket", "batch_id")
-        touched = rows.select("bucket").distinct()
-        # The touched bucket ids are at most BUCKETS rows, so broadcasting
-        # them is bounded; the semi join prunes ledger partitions.
-        ledger = (spark.read.parquet(ledger_path)
-                  .join(F.broadcast(touched), "bucket", "left_semi")
-                  .drop("bucket", "batch_id"))
-        ent = entities.withColumn("bucket", _bucket()).join(F.broadcast(touched), "bucket",
-                                                           "left_semi")
-        factors = apply_events(ledger, ent.drop("bucket")).withColumn("bucket", _bucket())
-        # Events of unknown entities alone produce no factors to write.
-        if factors.isEmpty():
-            return
-        _overwrite_partitions(factors, factors_path, "bucket")
+def _group_months(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Add a group's new events to its state and return all its months."""
+    new = pd.concat(list(batches), ignore_index=True)
+    events = new[list(HELD)]
+    if state.exists:
+        events = pd.concat([pd.DataFrame(dict(zip(HELD, state.get))), events], ignore_index=True)
+    events = events.drop_duplicates("event_id").sort_values("event_id")
+    state.update(tuple(events[c].tolist() for c in HELD))
 
-    return handle
+    start, horizon = new["start_month"].iloc[0], int(new["horizon_months"].iloc[0])
+    months = [(pd.Timestamp(start) + pd.DateOffset(months=t)).date() for t in range(horizon)]
+    rows = list(events.itertuples(index=False))
+    factors = [math.prod(1 + e.magnitude for e in rows if e.period == m or (e.persistent and e.period < m))
+               for m in months]
+    notes = ["; ".join(e.note for e in rows if e.period == m and e.note) for m in months]
+    yield pd.DataFrame({"entity_id": key[0], "track": key[1], "kind": key[2],
+                        "member": None if pd.isna(key[3]) else key[3],
+                        "date": months, "factor": factors, "notes": notes})
 
 
 def event_stream(spark: SparkSession, inbox: str, files_per_batch: int = 1) -> DataFrame:
@@ -92,23 +93,31 @@ def question_stream(spark: SparkSession, inbox: str, files_per_batch: int = 1) -
 
 def start_event_factors(events: DataFrame, entities: DataFrame, out_dir: str,
                         checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
-    """Start the stream that keeps ``<out_dir>/factors`` equal to the batch result."""
-    writer = (events.writeStream
-              .foreachBatch(event_factors_batch(entities, f"{out_dir}/ledger",
-                                                f"{out_dir}/factors"))
-              .option("checkpointLocation", checkpoint_dir))
+    """Start the stream that keeps ``<out_dir>/factors`` equal to the batch result.
+
+    Each batch adds the months of the groups it changed; the latest ones count.
+    """
+    spans = (entities.where("start_month is not null and horizon_months > 0")
+             .select("entity_id", "start_month", "horizon_months").dropDuplicates(["entity_id"]))
+    months = (events.join(spans, "entity_id").groupBy(*EVENT_GROUP)
+              .applyInPandasWithState(_group_months, FACTORS, STATE, "update", GroupStateTimeout.NoTimeout))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        _overwrite_partitions(batch.withColumn("batch_id", F.lit(batch_id)), f"{out_dir}/factors", "batch_id")
+
+    writer = months.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
 def read_event_factors(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Current months of every event group: those of the last batch that changed it."""
     path = f"{out_dir}/factors"
-    cols = ["entity_id", "track", "kind", "member", "date", "factor", "notes"]
     if not _exists(spark, path):
-        return spark.createDataFrame([], "entity_id long, track string, kind string, "
-                                         "member string, date date, factor double, "
-                                         "notes string")
-    return spark.read.parquet(path).select(*cols)
+        return spark.createDataFrame([], FACTORS)
+    latest = F.max("batch_id").over(Window.partitionBy(*EVENT_GROUP))
+    return (spark.read.parquet(path).withColumn("latest", latest).where("batch_id = latest")
+            .select(*EVENT_GROUP, "date", "factor", "notes"))
 
 
 def answers_batch(evidence_path: str, answers_path: str):

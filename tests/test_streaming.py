@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -50,3 +51,32 @@ def test_answers_each_question_once(spark, sf0001):
     got = inc.read_answers(spark, f"{run}/out")
     assert got.count() == qs.count()
     assert_same(got, answer_questions(qs, gold).toPandas())
+
+
+def test_a_batch_rewrites_its_own_groups_only_and_a_stop_within_it_changes_nothing(spark, odd, monkeypatch):
+    run = tempfile.mkdtemp(prefix="events-stream-")
+    events = read_table(spark, odd, "plan_events").dropDuplicates(["event_id"])
+    entities = read_table(spark, odd, "entities")
+    late = events.join(entities, "entity_id", "left_semi").orderBy("event_id").limit(1).cache()
+
+    def drain():
+        inc.start_event_factors(inc.event_stream(spark, f"{run}/inbox", 99), entities, f"{run}/out",
+                                f"{run}/ckpt").awaitTermination()
+
+    events.join(late, "event_id", "left_anti").coalesce(1).write.parquet(f"{run}/inbox")
+    drain()
+    late.coalesce(1).write.mode("append").parquet(f"{run}/inbox")
+    write = inc._overwrite_partitions
+
+    def write_and_stop(*args):
+        write(*args)
+        raise RuntimeError("stopped")
+    with monkeypatch.context() as m:
+        m.setattr(inc, "_overwrite_partitions", write_and_stop)
+        with pytest.raises(Exception, match="stopped"):
+            drain()
+    drain()
+    written = spark.read.parquet(f"{run}/out/factors")
+    last = written.where(F.col("batch_id") == written.agg(F.max("batch_id")).first()[0])
+    assert last.select("entity_id", "track", "kind", "member").distinct().count() == 1
+    assert_same(inc.read_event_factors(spark, f"{run}/out"), apply_events(events, entities).toPandas())
