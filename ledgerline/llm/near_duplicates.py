@@ -25,7 +25,7 @@ SHINGLE_WORDS = 5
 BANDS, BAND_ROWS = 32, 4
 SAMPLES = BANDS * BAND_ROWS
 SKETCH_BITS = 512
-NEIGHBOURS = 3
+NEIGHBOURS = 1
 BLOCK_ROWS = 2048
 #: Pairs of true similarity 0.75 fall under this estimate about twice in a million.
 LEAST_ESTIMATE = 0.55
@@ -123,28 +123,38 @@ def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                              ["id", "shingles"])
 
 
+def _alike_sets(a: np.ndarray, b: np.ndarray, hundredths: int) -> bool:
+    """Whether the intersection of two sorted sets reaches so many hundredths of their union."""
+    if len(a) > len(b):
+        a, b = b, a
+    if 100 * len(a) < hundredths * len(b):
+        return False
+    common = int((b[np.minimum(np.searchsorted(b, a), len(b) - 1)] == a).sum())
+    return 100 * common >= hundredths * (len(a) + len(b) - common)
+
+
 def _confirm(threshold: float):
     """Keep pairs whose full sets reach the similarity, in whole numbers of hundredths."""
     hundredths = round(100 * threshold)
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            left, right = batch.column(2), batch.column(3)
-            linked = np.zeros(batch.num_rows, dtype=bool)
-            for i in range(batch.num_rows):
-                a = np.frombuffer(left[i].as_buffer(), np.uint64)
-                b = np.frombuffer(right[i].as_buffer(), np.uint64)
-                common = len(np.intersect1d(a, b, assume_unique=True))
-                linked[i] = 100 * common >= hundredths * (len(a) + len(b) - common)
-            yield batch.select([0, 1]).filter(pa.array(linked))
+            linked = [_alike_sets(np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64),
+                                  hundredths) for a, b in zip(batch.column(2), batch.column(3))]
+            yield batch.select([0, 1]).filter(pa.array(linked, pa.bool_()))
     return confirm
 
 
-def _may_link(left: Column, right: Column, threshold: float) -> Column:
-    """Whether two odd sketches differ in few enough bits for the wanted similarity."""
+def _most_differing(threshold: float) -> int:
+    """In how many bits two odd sketches may differ for the wanted similarity."""
     least = LEAST_ESTIMATE + threshold - 0.75
-    most = SKETCH_BITS / 2 * (1 - math.exp((least - 1) * 4 * SAMPLES / SKETCH_BITS))
-    return sum(F.bit_count(left[i].bitwiseXOR(right[i])) for i in range(SKETCH_BITS // 64)) <= math.floor(most)
+    return math.floor(SKETCH_BITS / 2 * (1 - math.exp((least - 1) * 4 * SAMPLES / SKETCH_BITS)))
+
+
+def _may_link(left: Column, right: Column, threshold: float) -> Column:
+    """Whether two odd sketches allow the wanted similarity."""
+    differing = sum(F.bit_count(left[i].bitwiseXOR(right[i])) for i in range(SKETCH_BITS // 64))
+    return differing <= _most_differing(threshold)
 
 
 def shared_bands(signatures: DataFrame) -> DataFrame:
@@ -162,12 +172,12 @@ def _ordered(pairs: DataFrame) -> DataFrame:
 
 
 def candidate_pairs(bands: DataFrame) -> DataFrame:
-    """Pairs worth comparing, a bounded number per document and band.
+    """A few pairs per document and band, which link most families.
 
     Documents sharing a band are ordered by their later bands, so that the most
     alike stand next to each other. Each is paired with the band's smallest
-    doc_id and with the three before it. That is every pair of a band of up to
-    four; for larger ones see :func:`pairs_between_groups`.
+    doc_id and with the one before it. That is every pair of a band of two; for
+    larger ones see :func:`links_between_groups`.
     """
     order = Window.partitionBy("band").orderBy("rank", "doc_id")
     others = [F.min("doc_id").over(Window.partitionBy("band")),
@@ -176,17 +186,19 @@ def candidate_pairs(bands: DataFrame) -> DataFrame:
                     .select("doc_id", F.explode("others").alias("other")))
 
 
-def pairs_between_groups(bands: DataFrame, groups: DataFrame, threshold: float) -> DataFrame:
-    """All pairs of different groups that share a band and whose sketches allow a link.
+CELL = ("band", "block", "outer_block")
+MEMBER = ("doc_id", "component", "is_outer", "sketch", "keys")
+
+
+def _cells(bands: DataFrame, groups: DataFrame) -> DataFrame:
+    """Members of every band that more than one group shares, dealt to cells of at most about 2 x 2,048.
 
     Of two documents in different groups, at least one is outside the band's
-    largest group. So the documents outside it are compared with all of the band,
-    in blocks of about 2,048 by 2,048 that are tasks' keys of their own. A band that
-    one group fills costs nothing. ``groups`` holds (document, group); a document
-    without a row is its own.
+    largest group. So only documents outside it, the outer ones, need to meet all of
+    the band: every cell brings a block of them together with a block of the band.
     """
     rows = (bands.join(groups.toDF("doc_id", "component"), "doc_id", "left")
-            .select("band", "doc_id", "sketch", F.coalesce("component", "doc_id").alias("component")))
+            .withColumn("component", F.coalesce("component", "doc_id")))
     sizes = (rows.groupBy("band", "component").agg(F.count("*").alias("n")).groupBy("band")
              .agg(F.max(F.struct("n", "component")).alias("largest"), F.sum("n").alias("n"))
              .where(F.col("n") > F.col("largest.n"))
@@ -195,18 +207,105 @@ def pairs_between_groups(bands: DataFrame, groups: DataFrame, threshold: float)
                      F.ceil((F.col("n") - F.col("largest.n")) / BLOCK_ROWS).alias("outer_blocks")))
     rows = staged(rows.join(sizes, "band"), "mixed-bands")
 
-    def cells(part: DataFrame, own: str, own_blocks: str, across: str, across_blocks: str) -> DataFrame:
-        return (part.withColumn(own, F.pmod(F.xxhash64("doc_id"), own_blocks))
-                .withColumn(across, F.explode(F.sequence(F.lit(0).cast("long"), F.col(across_blocks) - 1))))
+    def deal(part: DataFrame, own: str, across: str, outer: bool) -> DataFrame:
+        return (part.withColumn(own, F.pmod(F.xxhash64("doc_id"), f"{own}s"))
+                .withColumn(across, F.explode(F.sequence(F.lit(0).cast("long"), F.col(f"{across}s") - 1)))
+                .withColumn("is_outer", F.lit(outer)).select(*CELL, "largest", *MEMBER))
+    return deal(rows, "block", "outer_block", False).union(
+        deal(rows.where("component <> largest"), "outer_block", "block", True))
 
-    every = cells(rows, "block", "blocks", "outer_block", "outer_blocks")
-    outer = cells(rows.where("component <> largest"), "outer_block", "outer_blocks", "block", "blocks").select(
-        "band", "block", "outer_block", F.col("doc_id").alias("other"), F.col("component").alias("other_component"),
-        F.col("sketch").alias("other_sketch"))
-    return _ordered(every.join(outer, ["band", "block", "outer_block"])
-                    .where(F.col("component") != F.col("other_component"))
-                    .where((F.col("component") == F.col("largest")) | (F.col("doc_id") < F.col("other")))
-                    .where(_may_link(F.col("sketch"), F.col("other_sketch"), threshold)))
+
+def _pairs_in_cell(cell: dict[str, np.ndarray], band: int, largest: int, most: int) -> np.ndarray:
+    """Places of members of different groups whose sketches allow a link, the most alike first.
+
+    A pair that shares several bands is taken in the first of them only.
+    """
+    ids, component, keys = (cell[c] for c in ("doc_id", "component", "keys"))
+    sketch = cell["sketch"].view(np.uint64)
+    outer, every = np.flatnonzero(cell["is_outer"]), np.flatnonzero(~cell["is_outer"])
+    found = [np.empty((3, 0), np.int64)]
+    for at in range(0, len(every), 128):
+        some = every[at:at + 128]
+        differing = np.zeros((len(some), len(outer)), np.int64)
+        for word in range(sketch.shape[1]):
+            differing += np.bitwise_count(sketch[some, None, word] ^ sketch[None, outer, word])
+        near = (differing <= most) & (component[some, None] != component[outer])
+        near &= (component[some, None] == largest) | (ids[some, None] < ids[outer])
+        i, j = np.nonzero(near)
+        shared = (keys[some[i]] == keys[outer[j]]).argmax(axis=1)
+        first = keys[some[i], shared] == band
+        found.append(np.stack([some[i], outer[j], differing[i, j]])[:, first])
+    pairs = np.concatenate(found, axis=1)
+    return pairs[:2, np.argsort(pairs[2], kind="stable")]
+
+
+def _members(rows: pa.StructArray | pa.Table) -> dict[str, np.ndarray]:
+    """Columns of a cell's members; sketches and band keys as one row of numbers each."""
+    columns = (dict(zip((f.name for f in rows.type), rows.flatten())) if isinstance(rows, pa.StructArray)
+               else {c: rows[c].combine_chunks() for c in MEMBER})
+    out = {c: columns[c].to_numpy(zero_copy_only=False) for c in ("doc_id", "component", "is_outer")}
+    return out | {c: columns[c].flatten().to_numpy().reshape(len(rows) if isinstance(rows, pa.StructArray)
+                                                             else rows.num_rows, -1) for c in ("sketch", "keys")}
+
+
+def _find_meeting(most: int):
+    """Keep the members of each cell that have a partner to be compared with in full."""
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                members = batch.column("members")[row].values
+                band, largest = batch.column("band")[row].as_py(), batch.column("largest")[row].as_py()
+                pairs = _pairs_in_cell(_members(members), band, largest, most)
+                if pairs.size:
+                    kept = members.take(pa.array(np.unique(pairs)))
+                    same = [pa.repeat(batch.column(c)[row], len(kept)) for c in (*CELL, "largest")]
+                    yield pa.RecordBatch.from_arrays([*same, *kept.flatten()], [*CELL, "largest", *MEMBER])
+    return find
+
+
+def _link_cell(most: int, threshold: float):
+    """Links between the groups of a cell, confirmed on full sets; linked groups are not compared again."""
+    hundredths = round(100 * threshold)
+
+    def link(rows: pa.Table) -> pa.Table:
+        cell = _members(rows)
+        sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in rows["shingles"].combine_chunks()]
+        group = {c: c for c in cell["component"].tolist()}
+
+        def root(c: int) -> int:
+            while group[c] != c:
+                group[c] = c = group[group[c]]
+            return c
+
+        links = []
+        pairs = _pairs_in_cell(cell, rows["band"][0].as_py(), rows["largest"][0].as_py(), most)
+        component = cell["component"].tolist()
+        for i, j in pairs.T.tolist():
+            one, other = root(component[i]), root(component[j])
+            if one != other and _alike_sets(sets[i], sets[j], hundredths):
+                group[one] = other
+                links.append((int(cell["doc_id"][i]), int(cell["doc_id"][j])))
+        return pa.table({"a": pa.array([a for a, _ in links], pa.int64()),
+                         "b": pa.array([b for _, b in links], pa.int64())})
+    return link
+
+
+def links_between_groups(bands: DataFrame, groups: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """Links that join different groups with a band in common.
+
+    ``bands`` holds a row per document and band with ``sketch`` and ``keys``, all the
+    document's bands; ``groups`` (document, group). Every pair of different groups is
+    compared within a task, by sketches and then by full sets, which only documents
+    with a possible partner are sent with. What leaves a task is at most one link per
+    document, however many pairs it looked at.
+    """
+    most = _most_differing(threshold)
+    cells = _cells(bands, groups).groupBy(*CELL, "largest").agg(F.collect_list(F.struct(*MEMBER)).alias("members"))
+    names = "band long, block long, outer_block long, largest long, doc_id long, component long, is_outer boolean"
+    meeting = staged(cells.mapInArrow(_find_meeting(most), f"{names}, sketch array<long>, keys array<long>"), "meeting")
+    full = _staged_sets(texts, meeting.select("doc_id").distinct())
+    return staged(meeting.join(full.withColumnRenamed("id", "doc_id"), "doc_id").groupBy(*CELL)
+                  .applyInArrow(_link_cell(most, threshold), "a long, b long"), "links-between-groups")
 
 
 def _alike(pairs: DataFrame, signatures: DataFrame, threshold: float) -> DataFrame:
@@ -216,11 +315,14 @@ def _alike(pairs: DataFrame, signatures: DataFrame, threshold: float) -> DataFra
             .where(_may_link(F.col("sketch_a"), F.col("sketch_b"), threshold)).select("a", "b"))
 
 
+def _staged_sets(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    return staged(rows_with_ids(texts, wanted, "doc_id").dropDuplicates(["doc_id"])
+                  .mapInArrow(_full_sets, "id long, shingles binary"), "full-sets")
+
+
 def _links(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
     """Pairs confirmed on the full shingle sets of their texts."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    full = staged(rows_with_ids(texts, wanted, "doc_id").dropDuplicates(["doc_id"])
-                  .mapInArrow(_full_sets, "id long, shingles binary"), "full-sets")
+    full = _staged_sets(texts, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
     return staged(pairs.join(full.toDF("a", "set_a"), "a").join(full.toDF("b", "set_b"), "b")
                   .select("a", "b", "set_a", "set_b")
                   .mapInArrow(_confirm(threshold), "a long, b long"), "confirmed")
@@ -253,10 +355,10 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.75) -> DataFrame:
     bands = staged(shared_bands(firsts), "shared-bands")
     judged = staged(_alike(candidate_pairs(bands), firsts, threshold), "pairs")
     groups = connected_components(_links(judged, texts, threshold), "a", "b")
-    crowded = bands.where(F.col("sharers") > NEIGHBOURS + 1).join(firsts.select("doc_id", "sketch"), "doc_id")
-    pairs = staged(pairs_between_groups(crowded, groups, threshold).join(judged, ["a", "b"], "left_anti"), "pairs")
-    if not pairs.isEmpty():
-        links = _links(pairs, texts, threshold)
+    crowded = (bands.where(F.col("sharers") > NEIGHBOURS + 1).select("doc_id", "band")
+               .join(firsts.select("doc_id", "sketch", F.col("bands").alias("keys")), "doc_id"))
+    links = links_between_groups(crowded, groups, texts, threshold)
+    if not links.isEmpty():
         groups = connected_components(groups.toDF("a", "b").unionByName(links), "a", "b")
     groups = groups.toDF("first_id", "component")
     return (signed.select("doc_id", "n_shingles", "set_a", "set_b")

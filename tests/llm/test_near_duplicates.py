@@ -4,7 +4,8 @@ import os
 import random
 import re
 
-from ledgerline.llm.near_duplicates import near_duplicates, pairs_between_groups
+from ledgerline.llm import near_duplicates as near_duplicates_module
+from ledgerline.llm.near_duplicates import links_between_groups, near_duplicates
 
 
 def shingles(text):
@@ -71,22 +72,35 @@ def test_sample_documents(spark):
     assert result(part) == brute_force(sample)
 
 
-def test_a_document_left_out_meets_all_around_it(spark):
-    bands = spark.createDataFrame([(i, 7, i, [0] * 8) for i in range(1, 10)],
-                                  "doc_id long, band long, rank long, sketch array<long>")
-    groups = spark.createDataFrame([(i, 1) for i in range(1, 10) if i != 4], "node long, component long")
-    got = {(r.a, r.b) for r in pairs_between_groups(bands, groups, 0.75).collect()}
-    assert got == {(min(i, 4), max(i, 4)) for i in range(1, 10) if i != 4}
+BAND = "doc_id long, band long, sketch array<long>, keys array<long>"
+
+
+def between_groups(spark, sketches, groups, texts):
+    """Links over made-up documents, numbered from 1, that all share one band."""
+    bands = spark.createDataFrame([(i, 7, s, [5 + i, 7, 7]) for i, s in enumerate(sketches, 1)], BAND)
+    links = links_between_groups(bands, spark.createDataFrame(groups, "node long, component long"),
+                                 spark.createDataFrame(list(enumerate(texts, 1)), "doc_id long, text string"), 0.75)
+    return [tuple(sorted(r)) for r in links.collect()]
+
+
+def test_a_document_left_out_meets_all_around_it(spark, monkeypatch):
+    """The fourth is like the last only, whatever block each falls into."""
+    texts = [f"{i} {i} {i} {i} {i}" for i in range(9)]
+    texts[3] = texts[8]
+    for rows in (2048, 2):
+        monkeypatch.setattr(near_duplicates_module, "BLOCK_ROWS", rows)
+        assert between_groups(spark, [[0] * 8] * 9, [(i, 1) for i in range(1, 10) if i != 4], texts) == [(4, 9)]
 
 
 def test_groups_behind_an_unlinked_neighbour_meet(spark):
-    """Nine documents of one band, each alone: only the first and last are alike."""
+    """Nine documents, each alone: only the first and last are alike."""
     rng = random.Random(1)
     sketches = [[0] * 8, *[[rng.getrandbits(63) for _ in range(8)] for _ in range(7)], [0] * 8]
-    bands = spark.createDataFrame([(i, 7, i, s) for i, s in enumerate(sketches, 1)],
-                                  "doc_id long, band long, rank long, sketch array<long>")
-    nobody = spark.createDataFrame([], "node long, component long")
-    assert [(r.a, r.b) for r in pairs_between_groups(bands, nobody, 0.75).collect()] == [(1, 9)]
+    assert between_groups(spark, sketches, [], ["a b c d e"] * 9) == [(1, 9)]
+
+
+def test_one_link_per_document_leaves_a_band_of_copies(spark):
+    assert len(between_groups(spark, [[0] * 8] * 200, [], ["a b c d e"] * 200)) == 199
 
 
 def test_copies_that_resemble_only_their_original(spark):
