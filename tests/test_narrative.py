@@ -86,8 +86,9 @@ def test_evidence_matches_the_bridges_stated_in_sql(spark, request, folder):
     for section, sql in (("revenue_bridge", V.REVENUE_BRIDGE_TOTALS_SQL),
                          ("comp_bridge", V.COMP_BRIDGE_TOTALS_SQL),
                          ("top_geos", V.TOP_CONTRIBUTORS_SQL)):
+        # Effects near zero are the rounding left by sums of billions.
         assert_same(ev.where(F.col(section).isNotNull()).select(*keys, f"{section}.*"),
-                    duck(tables, sql))
+                    duck(tables, sql), rel=1e-7, abs_=1e-4)
 
 
 def test_a_missing_figure_leaves_the_rest_of_the_answer(spark, sf0001):
