@@ -8,6 +8,8 @@ have the same counterpart in the document.
 
 Names are told by their capitals, which a copy in other case does not keep. So
 every text is also read in lower case, where names are words like all others.
+Questions too short, or with too few literal words, for such windows are looked up
+word for word.
 """
 
 from __future__ import annotations
@@ -24,6 +26,8 @@ from ledgerline.llm.words import WordSlice, range_hashes, window_hashes, word_sl
 
 WINDOW_WORDS = 8
 LEAST_LITERALS = 4
+#: How a text is read; of a pair found in several ways, the highest counts.
+PLAIN, LOWER, WRITTEN = 0, 1, 2
 BLOCK_WINDOWS = 4_000_000
 
 #: Units of measure and money that count as interchangeable.
@@ -45,26 +49,34 @@ _unit_ends = np.cumsum([len(u) + 1 for u in UNITS]) - 1
 _UNIT_HASHES = np.sort(range_hashes(_unit_bytes, _unit_ends - [len(u) for u in UNITS], _unit_ends))
 
 
-def template_words(part: WordSlice) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Template hash, kind (0 literal, 1 number, 2 name, 3 unit), start and end of every word."""
+def template_words(part: WordSlice, plain: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Template hash, kind (0 literal, 1 number, 2 name, 3 unit), start and end of every word.
+
+    Only words after a number are units. If ``plain``, all words are literals.
+    """
     data, starts, ends = part.data, part.starts.copy(), part.ends.copy()
     for _ in range(3):
         ends -= _PUNCTUATION[data[ends - 1]] & (ends - starts > 1)
         starts += _PUNCTUATION[data[starts]] & (ends - starts > 1)
+    if plain:
+        return range_hashes(data, starts, ends, lower=True), np.zeros(len(starts), int), starts, ends
     digits, letters = (np.r_[0, np.cumsum(kind[data], dtype=np.int32)] for kind in (_DIGIT, _LETTER))
     hashes = range_hashes(data, starts, ends, lower=True)
     first, second = data[starts], data[np.minimum(starts + 1, len(data) - 1)]
     capital = ((first >= 65) & (first <= 90)) | ((first == 0xC3) & (second >= 0x80) & (second <= 0x9E))
     inside = np.r_[False, ~_SENTENCE_END[data[part.ends[:-1] - 1]]] if len(starts) else np.empty(0, bool)
-    inside[part.bounds[:-1][part.bounds[:-1] < len(starts)]] = False
+    number = (digits[ends] > digits[starts]) & (letters[ends] == letters[starts])
+    counted = np.r_[False, number[:-1]] if len(starts) else np.empty(0, bool)
+    first_words = part.bounds[:-1][part.bounds[:-1] < len(starts)]
+    inside[first_words] = counted[first_words] = False
     kinds = np.where(capital & inside, 2, 0)
-    kinds[np.isin(hashes, _UNIT_HASHES)] = 3
-    kinds[(digits[ends] > digits[starts]) & (letters[ends] == letters[starts])] = 1
+    kinds[counted & np.isin(hashes, _UNIT_HASHES)] = 3
+    kinds[number] = 1
     return np.where(kinds > 0, _PLACEHOLDERS[kinds], hashes), kinds, starts, ends
 
 
-def _template_windows(known: np.ndarray | None):
-    """Windows of each text, as written and in lower case; with ``known`` (sorted hashes), only those among them."""
+def _window_finder(known: np.ndarray | None, sizes: dict[int, list[int]]):
+    """Windows of each text by reading and size; with ``known`` (sorted hashes), only those among them."""
     likely = None
     if known is not None:
         likely = np.zeros(1 << 22, bool)
@@ -74,47 +86,68 @@ def _template_windows(known: np.ndarray | None):
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
                 ids, texts = batch.slice(at, 1000).columns
-                yield from read(ids, texts, True)
-                yield from read(ids, pc.utf8_lower(texts), False)
+                for reading in sizes:
+                    yield from read(ids, texts if reading == WRITTEN else pc.utf8_lower(texts), reading)
 
-    def read(ids: pa.Array, texts: pa.Array, cased: bool) -> Iterator[pa.RecordBatch]:
+    def read(ids: pa.Array, texts: pa.Array, reading: int) -> Iterator[pa.RecordBatch]:
         for part in word_slices(texts, hashed=False):
-            if len(part.starts) < WINDOW_WORDS:
+            if not len(part.starts):
                 continue
-            words, kinds, starts, ends = template_words(part)
-            windows = window_hashes(words, WINDOW_WORDS)
+            words, kinds, starts, ends = template_words(part, reading == PLAIN)
             rows = np.repeat(np.arange(part.rows), np.diff(part.bounds))
-            good = rows[:len(windows)] == rows[WINDOW_WORDS - 1:]
-            if likely is not None:
-                good &= likely[windows >> np.uint64(42)]
-            at = np.flatnonzero(good)
-            if known is not None and len(at):
-                near = np.minimum(np.searchsorted(known, windows[at]), len(known) - 1)
-                at = at[known[near] == windows[at]]
             literals = np.r_[0, np.cumsum(kinds == 0)]
-            at = at[literals[at + WINDOW_WORDS] - literals[at] >= LEAST_LITERALS]
-            if not len(at):
-                continue
-            text = part.data.tobytes()
-            slots = [[text[starts[w]:ends[w]].decode("utf-8", "replace").lower()
-                      for w in range(a, a + WINDOW_WORDS) if kinds[w]] for a in at]
-            yield pa.RecordBatch.from_arrays(
-                [ids.take(pa.array(part.first_row + rows[at])), pa.array(np.full(len(at), cased)),
-                 pa.array((at - part.bounds[rows[at]]).astype(np.int32)),
-                 pa.array(windows[at].view(np.int64)), pa.array(slots, pa.list_(pa.string()))],
-                ["id", "cased", "place", "words", "slots"])
+            for size in sizes[reading]:
+                windows = window_hashes(words, size)
+                good = rows[:len(windows)] == rows[size - 1:]
+                if likely is not None:
+                    good &= likely[windows >> np.uint64(42)]
+                at = np.flatnonzero(good)
+                if known is not None and len(at):
+                    near = np.minimum(np.searchsorted(known, windows[at]), len(known) - 1)
+                    at = at[known[near] == windows[at]]
+                if reading != PLAIN:
+                    at = at[literals[at + size] - literals[at] >= LEAST_LITERALS]
+                if not len(at):
+                    continue
+                text = part.data.tobytes()
+                slots = [[text[starts[w]:ends[w]].decode("utf-8", "replace").lower()
+                          for w in range(a, a + size) if kinds[w]] for a in at]
+                yield pa.RecordBatch.from_arrays(
+                    [ids.take(pa.array(part.first_row + rows[at])), pa.array(np.full(len(at), reading, np.int32)),
+                     pa.array((at - part.bounds[rows[at]]).astype(np.int32)),
+                     pa.array(windows[at].view(np.int64)), pa.array(slots, pa.list_(pa.string()))],
+                    ["id", "reading", "place", "words", "slots"])
     return find
 
 
-WINDOW_ROW = "id long, cased boolean, place int, words long, slots array<string>"
+WINDOW_ROW = "id long, reading int, place int, words long, slots array<string>"
+TEMPLATES = {WRITTEN: [WINDOW_WORDS], LOWER: [WINDOW_WORDS]}
 
 
-def _windows(texts: DataFrame, key: str, known: np.ndarray | None = None) -> DataFrame:
+def _windows(texts: DataFrame, key: str, sizes: dict[int, list[int]], known: np.ndarray | None = None) -> DataFrame:
     return texts.select(F.col(key).cast("long"), F.col("text").cast("string")).mapInArrow(
-        _template_windows(known), WINDOW_ROW)
+        _window_finder(known, sizes), WINDOW_ROW)
 
 
-def find_leaks(documents: DataFrame, benchmark: DataFrame, least_share: float = 0.5) -> DataFrame:
+def _item_windows(benchmark: DataFrame, least_words: int) -> tuple[DataFrame, dict[int, list[int]]]:
+    """Windows of all items, and the sizes to look for by reading.
+
+    Items without a template window have plain ones, of all their words if they have
+    fewer than a window takes.
+    """
+    templates = _windows(benchmark, "item_id", TEMPLATES)
+    length = F.size(F.regexp_extract_all(F.col("text"), F.lit(r"[^\x20\x09-\x0D]+"), F.lit(0)))
+    rest = (benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("string").alias("text"))
+            .join(templates.select(F.col("id").alias("item_id")).distinct(), "item_id", "left_anti")
+            .withColumn("size", F.least(length, F.lit(WINDOW_WORDS))).where(F.col("size") >= least_words))
+    plain = sorted(r.size for r in rest.select(F.col("size").alias("size")).distinct().collect())
+    for size in plain:
+        templates = templates.union(_windows(rest.where(F.col("size") == size), "item_id", {PLAIN: [size]}))
+    return templates, {**TEMPLATES, PLAIN: plain} if plain else TEMPLATES
+
+
+def find_leaks(documents: DataFrame, benchmark: DataFrame, least_share: float = 0.5,
+               least_words: int = 4) -> DataFrame:
     """Pairs of a document and a benchmark item whose question it holds.
 
     ``documents`` needs ``doc_id`` and ``text``, ``benchmark`` needs ``item_id`` and
@@ -124,34 +157,37 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, least_share: float =
     other case are found too, if they keep the names; a pair found as written and in
     lower case has the figures of the texts as written.
 
-    Windows with fewer than four literal words say too little and are not compared, so
-    items without any other window, null or empty ones among them, are never found.
-    The benchmark's window hashes go to every task in blocks of at most four million.
+    Windows with fewer than four literal words say too little and are not compared. Items
+    without any other window are found word for word, whatever their case and outer
+    punctuation. Those of fewer than ``least_words`` words, null or empty ones among them,
+    are ordinary phrases and never found. The benchmark's window hashes go to every task
+    in blocks of at most four million.
     """
-    items = _windows(benchmark, "item_id").select(
-        F.col("id").alias("item_id"), "cased", F.col("place").alias("item_place"), "words",
-        F.col("slots").alias("item_slots")).dropDuplicates(["item_id", "cased", "item_place"])
+    windows, sizes = _item_windows(benchmark, least_words)
+    items = windows.select(
+        F.col("id").alias("item_id"), "reading", F.col("place").alias("item_place"), "words",
+        F.col("slots").alias("item_slots")).dropDuplicates(["item_id", "reading", "item_place"])
     blocks = -(-items.count() // BLOCK_WINDOWS)
     hits = None
     for block in range(max(blocks, 1)):
         chosen = items.where(F.pmod("words", F.lit(max(blocks, 1))) == block).select("words").distinct()
         known = np.sort(np.array([r.words for r in chosen.toLocalIterator()], np.int64).view(np.uint64))
-        found = _windows(documents, "doc_id", known)
+        found = _windows(documents, "doc_id", sizes, known)
         hits = found if hits is None else hits.union(found)
 
-    sizes = items.groupBy("item_id", "cased").agg(F.count("*").alias("windows"))
-    pairs = hits.join(items, ["words", "cased"]).select(
-        F.col("id").alias("doc_id"), "item_id", "cased", "item_place", (F.col("place") - F.col("item_place")).alias("shift"),
+    totals = items.groupBy("item_id", "reading").agg(F.count("*").alias("windows"))
+    pairs = hits.join(items, ["words", "reading"]).select(
+        F.col("id").alias("doc_id"), "item_id", "reading", "item_place", (F.col("place") - F.col("item_place")).alias("shift"),
         F.arrays_zip(F.col("item_slots").alias("theirs"), F.col("slots").alias("ours")).alias("slots"))
-    placed = pairs.groupBy("doc_id", "item_id", "cased", "shift").agg(
+    placed = pairs.groupBy("doc_id", "item_id", "reading", "shift").agg(
         F.collect_set("item_place").alias("places"),
         F.array_distinct(F.flatten(F.collect_set("slots"))).alias("slots"))
     theirs = F.transform("slots", lambda s: s["theirs"])
     consistent = placed.where(F.size(F.array_distinct(theirs)) == F.size("slots"))
-    shares = (consistent.groupBy("doc_id", "item_id", "cased").agg(
+    shares = (consistent.groupBy("doc_id", "item_id", "reading").agg(
         F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("found"),
         F.min(F.forall("slots", lambda s: s["theirs"] == s["ours"])).alias("verbatim"))
-        .join(sizes, ["item_id", "cased"]).withColumn("share", F.col("found") / F.col("windows"))
+        .join(totals, ["item_id", "reading"]).withColumn("share", F.col("found") / F.col("windows"))
         .where(F.col("share") >= least_share))
-    return (shares.groupBy("doc_id", "item_id").agg(F.max_by(F.struct("share", "verbatim"), "cased").alias("best"))
+    return (shares.groupBy("doc_id", "item_id").agg(F.max_by(F.struct("share", "verbatim"), "reading").alias("best"))
             .select("doc_id", "item_id", "best.share", "best.verbatim"))
