@@ -80,9 +80,14 @@ def weigh(automaton: ahocorasick.Automaton, folded: str) -> float:
     """Sum of the terms' weights, those inside an exception left out."""
     if not len(automaton):
         return 0.0
-    hits = [(end - length + 1, end, weight) for end, (length, weight) in automaton.iter(folded)]
-    cancelled = [(start, end) for start, end, weight in hits if not weight]
-    return sum(w for s, e, w in hits if w and not any(a <= s and e <= b for a, b in cancelled))
+    hits = sorted((end - length + 1, -end, weight) for end, (length, weight) in automaton.iter(folded))
+    total, covered = 0.0, -1
+    for _, end, weight in hits:  # by start, longest first: an exception around a term comes before it
+        if not weight:
+            covered = max(covered, -end)
+        elif -end > covered:
+            total += weight
+    return total
 
 
 def density(weight: float, folded: str) -> float:
@@ -100,7 +105,7 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, sample: int) -> Dat
 
 
 def learn_lexicon(documents: DataFrame, labels: DataFrame, sample: int = 20_000, least_share: float = 0.01,
-                  least_odds: float = 12.0, most_terms: int = 20_000) -> Lexicon:
+                  least_odds: float = 12.0) -> Lexicon:
     """Learn terms that mark toxic documents.
 
     ``documents`` needs ``doc_id`` and ``text``, ``labels`` needs ``doc_id`` and ``toxic``
@@ -109,7 +114,8 @@ def learn_lexicon(documents: DataFrame, labels: DataFrame, sample: int = 20_000,
     documents, and three, have it and its odds of marking a toxic document are at least
     ``least_odds`` times the average; the shortest beginning of a word that qualifies
     stands for all longer ones. Words under a kept beginning that clean documents use
-    become exceptions. ``most_terms`` bounds the candidates.
+    become exceptions. All terms that often enough mark toxic documents are weighed; there
+    are at most 1 / ``least_share`` times as many as a toxic document of the sample has.
     """
     rows = labelled_sample(documents, labels, sample)
 
@@ -132,7 +138,7 @@ def learn_lexicon(documents: DataFrame, labels: DataFrame, sample: int = 20_000,
         found = (rows.where(F.col("toxic") == toxic).select("text").mapInArrow(tally, "term string, documents long")
                  .groupBy("term").agg(F.sum("documents").alias("documents"))
                  .where(F.col("documents") >= (least if known is None else 1)))
-        return Counter(dict(found.orderBy(F.desc("documents"), "term").limit(most_terms).collect()))
+        return Counter(dict(found.collect()))
 
     totals = dict(rows.groupBy("toxic").count().collect())
     least = max(3, least_share * totals.get(1, 0))

@@ -1,6 +1,8 @@
 """Lexicon scoring on made-up words, and held-out accuracy on the sample tables."""
 
 import os
+import random
+import time
 
 from pyspark.sql import functions as F
 
@@ -15,6 +17,25 @@ def test_folding_and_exceptions():
         assert weigh(automaton, fold(text)) == weight, text
 
 
+def test_scores_equal_a_comparison_of_all_hits():
+    draw = random.Random(5)
+    for _ in range(200):
+        weights = {"".join(draw.choices("ab ", k=draw.randint(1, 3))): float(draw.randint(1, 5)) for _ in range(4)}
+        exceptions = frozenset("".join(draw.choices("ab ", k=draw.randint(2, 5))) for _ in range(3)) - set(weights)
+        text = "".join(draw.choices("ab ", k=60))
+        spans = [(i, i + len(e)) for e in exceptions for i in range(60) if text.startswith(e, i)]
+        plain = sum(w for t, w in weights.items() for i in range(60) if text.startswith(t, i)
+                    and not any(a <= i and i + len(t) <= b for a, b in spans))
+        assert weigh(Lexicon(weights, exceptions).automaton(), text) == plain
+
+
+def test_many_exceptions_take_linear_time():
+    automaton = Lexicon({" zork": 2.0}, frozenset({" zorkmid "})).automaton()
+    started = time.process_time()
+    assert weigh(automaton, fold("zorkmid " * 50_000 + "zorks")) == 2
+    assert time.process_time() - started < 1
+
+
 def test_learned_terms_and_odd_rows(spark):
     rows = [(i, f"plain words number {chr(97 + i % 26)} zorkmid", 0) for i in range(60)]
     rows += [(100 + i, f"plain zork{chr(97 + i % 3)} words", 1) for i in range(20)] + [(200, None, 1), (201, "", None)]
