@@ -53,14 +53,9 @@ def trigram_slices(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarr
 
 
 def codewords(languages: int) -> np.ndarray:
-    """One row of -1 and 1 per language: all distinct splits for up to six, else random ones."""
-    if languages <= 6:
-        splits = np.arange(1, 1 << max(languages - 1, 0))
-        bits = (splits[None, :] >> np.arange(languages)[:, None]) & 1
-    else:
-        draws = np.random.default_rng(languages).random((languages, 12 * int(np.ceil(np.log2(languages)))))
-        bits = np.argsort(np.argsort(draws, axis=0), axis=0) < languages // 2
-    return np.where(bits, 1, -1)
+    """One row of -1 and 1 per language; every bit splits the languages into halves drawn at random."""
+    draws = np.random.default_rng(languages).random((languages, 12 * int(np.ceil(np.log2(languages)))))
+    return np.where(np.argsort(np.argsort(draws, axis=0), axis=0) < languages // 2, 1, -1)
 
 
 @dataclass(frozen=True)
