@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerline.operators import event_impact as E
 from ledgerline.operators import variance as V
 from ledgerline.sources.tables import read_table
 
@@ -50,3 +51,7 @@ def period_event_notes(spark: SparkSession, tables_dir: str,
 
 def bridge_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return V.bridge_reconciliation(_gold(spark, tables_dir))
+
+
+def event_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return E.event_impact(read_table(spark, tables_dir, "plan_events"), _gold(spark, tables_dir))
