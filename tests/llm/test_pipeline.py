@@ -1,4 +1,4 @@
-"""Every stage of the corpus pipeline on small made-up tables with odd rows."""
+"""Every stage of the corpus pipeline on small made-up tables with odd rows, and the stages in a row."""
 
 import random
 
@@ -52,3 +52,16 @@ def test_repeated_passages_are_cut_from_later_documents(spark, corpus):
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{corpus}/documents.parquet").collect()}
     expected = texts | {300: "", 301: "end", 303: prose(303)}
     assert after(spark, corpus, "repeated passages") == expected
+
+
+def test_stages_take_empty_tables(spark, corpus):
+    none = spark.read.parquet(f"{corpus}/documents.parquet").limit(0)
+    for stage in list(STAGES)[:-1]:
+        assert after(spark, corpus, stage, none) == {}
+    assert STAGES["packing"](spark, none, corpus).collect() == []
+
+
+def test_all_stages(spark, corpus):
+    pieces = P.run(spark, corpus).collect()
+    assert {p.doc_id for p in pieces} == {*range(60), 302, 303, 310, 311, 312, 313}
+    assert max(p.offset + p.length for p in pieces) <= P.SEQUENCE_TOKENS
